@@ -105,3 +105,118 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFra
     """Approximate distinct active users per UTC day."""
     return approx.approx_distinct_per_day(_events(spark, data_dir), "user_id")
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+VIEWS_PER_PAIR_SQL = """
+SELECT user_id, product_id, COUNT(*) AS views FROM shop_events
+WHERE event_type = 'view' AND user_id IS NOT NULL AND product_id IS NOT NULL
+GROUP BY user_id, product_id
+"""
+
+RATED_PURCHASES_SQL = f"""
+SELECT p.*, COALESCE(v.views, 0) AS views
+FROM shop_events p
+LEFT JOIN ({VIEWS_PER_PAIR_SQL}) v ON p.user_id = v.user_id AND p.product_id = v.product_id
+WHERE p.event_type = 'purchase'
+"""
+
+RATINGS_FROM_VIEWS_SQL = f"""
+SELECT event_time, user_id, product_id, CAST(views AS INTEGER) AS rating FROM ({RATED_PURCHASES_SQL}) r
+"""
+
+PROJECT_EVENTS_SQL = "SELECT event_time, user_id, event_type, product_id FROM shop_events"
+
+PURCHASE_EVENTS_SQL = "SELECT * FROM shop_events WHERE event_type = 'purchase'"
+
+PURCHASER_EVENTS_SQL = """
+SELECT * FROM shop_events
+WHERE user_id IN (SELECT user_id FROM shop_events WHERE event_type = 'purchase' AND user_id IS NOT NULL)
+"""
+
+PURCHASES_WITH_VIEWS_SQL = f"""
+SELECT event_time, user_id, product_id, category_id, source, CAST(views AS BIGINT) AS views
+FROM ({RATED_PURCHASES_SQL}) r
+"""
+
+RATING_DISTRIBUTION_SQL = f"""
+SELECT rating, COUNT(*) AS purchases FROM ({RATINGS_FROM_VIEWS_SQL}) r GROUP BY rating
+"""
+
+REPEAT_PURCHASE_PAIRS_SQL = f"""
+SELECT b.user_id, b.product_id, b.purchases, CAST(COALESCE(v.views, 0) AS BIGINT) AS views
+FROM (SELECT user_id, product_id, COUNT(*) AS purchases FROM shop_events
+      WHERE event_type = 'purchase' AND user_id IS NOT NULL AND product_id IS NOT NULL
+      GROUP BY user_id, product_id HAVING COUNT(*) >= 2) b
+LEFT JOIN ({VIEWS_PER_PAIR_SQL}) v ON b.user_id = v.user_id AND b.product_id = v.product_id
+"""
+
+TOP_VIEWED_PRODUCTS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY views DESC, product_id) AS INTEGER) AS rank, product_id, views, viewers
+FROM (SELECT product_id, COUNT(*) AS views, COUNT(DISTINCT user_id) AS viewers FROM shop_events
+      WHERE event_type = 'view' AND product_id IS NOT NULL GROUP BY product_id) p
+QUALIFY rank <= 20
+"""
+
+CATEGORY_SUMMARY_SQL = f"""
+SELECT category_id, COUNT(*) AS purchases, COUNT(DISTINCT user_id) AS buyers, AVG(views) AS mean_rating
+FROM ({RATED_PURCHASES_SQL}) r WHERE category_id IS NOT NULL GROUP BY category_id
+"""
+
+SOURCE_SUMMARY_SQL = """
+WITH v AS (SELECT source, user_id, product_id, COUNT(*) AS n FROM shop_events
+           WHERE event_type = 'view' AND user_id IS NOT NULL AND product_id IS NOT NULL
+           GROUP BY source, user_id, product_id),
+r AS (SELECT p.source, p.user_id, p.product_id, COALESCE(v.n, 0) AS rating FROM shop_events p
+      LEFT JOIN v ON p.source = v.source AND p.user_id = v.user_id AND p.product_id = v.product_id
+      WHERE p.event_type = 'purchase'),
+s AS (SELECT source, COUNT(*) AS purchases, COUNT(DISTINCT user_id) AS buyers,
+             COUNT(DISTINCT product_id) AS products, COUNT(*) FILTER (WHERE rating = 0) AS zero_rated,
+             SUM(rating) AS rating_sum FROM r GROUP BY source),
+t AS (SELECT source, COUNT(*) AS events FROM shop_events GROUP BY source)
+SELECT t.source, t.events, CAST(COALESCE(s.purchases, 0) AS BIGINT) AS purchases,
+       CAST(COALESCE(s.buyers, 0) AS BIGINT) AS buyers, CAST(COALESCE(s.products, 0) AS BIGINT) AS products,
+       CAST(COALESCE(s.zero_rated, 0) AS BIGINT) AS zero_rated, CAST(COALESCE(s.rating_sum, 0) AS BIGINT) AS rating_sum
+FROM t LEFT JOIN s ON t.source = s.source
+"""
+
+QUARANTINED_EVENTS_SQL = """
+SELECT *, CASE WHEN event_time IS NULL THEN 'no_time' WHEN user_id IS NULL THEN 'no_user'
+               WHEN product_id IS NULL THEN 'no_product' ELSE 'bad_type' END AS reason
+FROM shop_events
+WHERE event_time IS NULL OR user_id IS NULL OR product_id IS NULL OR event_type IS NULL
+   OR event_type NOT IN ('view', 'cart', 'remove_from_cart', 'purchase')
+"""
+
+EVENT_TYPE_PROFILE_SQL = "SELECT source, event_type, COUNT(*) AS n_rows FROM shop_events GROUP BY source, event_type"
+
+LATE_EVENT_REPORT_SQL = """
+WITH m AS (SELECT * FROM (VALUES ('Jan', 1), ('Feb', 2), ('Mar', 3), ('Apr', 4), ('May', 5), ('Jun', 6),
+                                 ('Jul', 7), ('Aug', 8), ('Sep', 9), ('Oct', 10), ('Nov', 11), ('Dec', 12)) t(label, month)),
+b AS (SELECT e.source, e.event_time,
+             make_timestamptz(2030, m.month, 1, 0, 0, 0, 'UTC') AS month_start,
+             make_timestamptz(CASE WHEN m.month = 12 THEN 2031 ELSE 2030 END,
+                              CASE WHEN m.month = 12 THEN 1 ELSE m.month + 1 END, 1, 0, 0, 0, 'UTC') AS month_end
+      FROM shop_events e LEFT JOIN m ON e.source = m.label)
+SELECT source, COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE event_time < month_start) AS before_month,
+       COUNT(*) FILTER (WHERE event_time >= month_end) AS after_month,
+       COUNT(*) FILTER (WHERE event_time IS NULL) AS null_time
+FROM b GROUP BY source
+"""
+
+DUPLICATE_EVENT_REPORT_SQL = """
+SELECT source, CAST(SUM(n) AS BIGINT) AS n_rows, COUNT(*) AS distinct_rows,
+       CAST(SUM(n) - COUNT(*) AS BIGINT) AS repeated_rows
+FROM (SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
+             user_session, source, COUNT(*) AS n
+      FROM shop_events GROUP BY ALL) d
+GROUP BY source
+"""
+
+VIEW_HEAVY_HITTERS_SQL = """
+SELECT product_id, COUNT(*) AS views FROM shop_events
+WHERE event_type = 'view' AND product_id IS NOT NULL GROUP BY product_id
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM shop_events WHERE event_type = 'view' AND product_id IS NOT NULL)
+"""

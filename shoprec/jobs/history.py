@@ -102,3 +102,89 @@ def mean_rating_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = time_sides(spark, data_dir)
     return evaluation.mean_rating_baseline(train, test)
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+UTC_DAY = "CAST(event_time AT TIME ZONE 'UTC' AS DATE)"
+
+FIRST_FOUR_RATINGS_SQL = """
+SELECT * FROM rating_history
+ORDER BY event_time NULLS LAST, user_id NULLS LAST, product_id NULLS LAST, rating NULLS LAST,
+         category_id NULLS LAST, batch_file NULLS LAST, landed_at NULLS LAST
+LIMIT 4
+"""
+
+RATING_DAYS_SQL = f"SELECT event_time, {UTC_DAY} AS day FROM rating_history"
+
+DAY_SLICE_SQL = f"SELECT * FROM rating_history WHERE {UTC_DAY} = DATE '2029-12-02'"
+
+COMPLETE_RATINGS_SQL = """
+SELECT * FROM rating_history
+WHERE event_time IS NOT NULL AND product_id IS NOT NULL AND category_id IS NOT NULL AND user_id IS NOT NULL
+  AND rating IS NOT NULL AND batch_file IS NOT NULL AND landed_at IS NOT NULL
+"""
+
+DATASET_SUMMARY_SQL = """
+SELECT COUNT(*) AS ratings,
+       COUNT(DISTINCT user_id) + MAX(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) AS users,
+       COUNT(DISTINCT product_id) + MAX(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END) AS items
+FROM rating_history
+"""
+
+DAY_COUNTS_SQL = f"""
+SELECT {UTC_DAY} AS day, COUNT(*) AS n_rows FROM rating_history
+WHERE event_time IS NOT NULL GROUP BY day ORDER BY day
+"""
+
+DAILY_RATING_SUMMARY_SQL = f"""
+SELECT {UTC_DAY} AS day, COUNT(*) AS ratings, COUNT(DISTINCT user_id) AS users,
+       COUNT(DISTINCT product_id) AS items, CAST(COALESCE(SUM(rating), 0) AS BIGINT) AS rating_sum,
+       COUNT(DISTINCT batch_file) AS files
+FROM rating_history WHERE event_time IS NOT NULL GROUP BY day
+"""
+
+HISTORY_FILE_AUDIT_SQL = f"""
+SELECT batch_file, COUNT(*) AS n_rows, MIN(day) AS first_day, MAX(day) AS last_day,
+       COUNT(DISTINCT day) AS days, MAX(landed_at) AS landed_at,
+       (epoch_us(MAX(landed_at)) - (CAST(MAX(day) - DATE '1970-01-01' AS BIGINT) + 1) * 86400000000)
+         / CAST(3600000000 AS DOUBLE) AS lag_hours
+FROM (SELECT *, {UTC_DAY} AS day FROM rating_history) r
+GROUP BY batch_file
+"""
+
+TIME_SIDES_SQL = """
+WITH usable AS (SELECT * FROM rating_history
+                WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND rating IS NOT NULL AND event_time IS NOT NULL),
+tr AS (SELECT * FROM usable WHERE event_time < TIMESTAMPTZ '2029-12-21 00:00:00+00:00'),
+te AS (SELECT * FROM usable WHERE event_time >= TIMESTAMPTZ '2029-12-21 00:00:00+00:00')
+"""
+
+COLD_START_REPORT_SQL = f"""
+{TIME_SIDES_SQL}
+SELECT COUNT(*) AS test_rows,
+       COUNT(*) FILTER (WHERE u.user_id IS NULL) AS cold_user_rows,
+       COUNT(*) FILTER (WHERE p.product_id IS NULL) AS cold_item_rows,
+       COUNT(*) FILTER (WHERE u.user_id IS NULL OR p.product_id IS NULL) AS cold_rows
+FROM te
+LEFT JOIN (SELECT DISTINCT user_id FROM tr) u ON te.user_id = u.user_id
+LEFT JOIN (SELECT DISTINCT product_id FROM tr) p ON te.product_id = p.product_id
+"""
+
+PAIR_LEAKAGE_REPORT_SQL = f"""
+{TIME_SIDES_SQL}
+SELECT COUNT(*) AS test_rows,
+       COUNT(*) FILTER (WHERE s.user_id IS NOT NULL) AS leaked_rows,
+       COUNT(DISTINCT CASE WHEN s.user_id IS NOT NULL THEN (te.user_id, te.product_id) END) AS leaked_pairs
+FROM te
+LEFT JOIN (SELECT DISTINCT user_id, product_id FROM tr) s ON te.user_id = s.user_id AND te.product_id = s.product_id
+"""
+
+MEAN_RATING_BASELINE_SQL = f"""
+{TIME_SIDES_SQL},
+g AS (SELECT AVG(rating) AS global_mean FROM tr),
+pm AS (SELECT product_id, AVG(rating) AS m FROM tr GROUP BY product_id)
+SELECT COUNT(*) AS scored, (SELECT global_mean FROM g) AS global_mean,
+       SQRT(AVG(POWER(te.rating - COALESCE(pm.m, (SELECT global_mean FROM g)), 2))) AS rmse
+FROM te LEFT JOIN pm ON te.product_id = pm.product_id
+"""

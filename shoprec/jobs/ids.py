@@ -54,3 +54,47 @@ def id_collisions_across_sources(spark: SparkSession, data_dir: str) -> DataFram
 def id_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, nulls and 32-bit fit of each id column."""
     return ids.id_range_check(_events(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+PURCHASE_MINIMA_SQL = """
+SELECT source, MIN(product_id) AS min_product_id, MIN(category_id) AS min_category_id, MIN(user_id) AS min_user_id
+FROM shop_events WHERE event_type = 'purchase' GROUP BY source
+"""
+
+SHIFTED_EVENT_IDS_SQL = """
+SELECT event_time, event_type,
+       user_id - (SELECT MIN(user_id) FROM shop_events) AS user_id,
+       product_id - (SELECT MIN(product_id) FROM shop_events) AS product_id
+FROM shop_events
+"""
+
+NARROWED_EVENT_IDS_SQL = """
+SELECT event_time, CAST(user_id AS INTEGER) AS user_id, CAST(product_id AS INTEGER) AS product_id FROM shop_events
+"""
+
+FIRST_SEEN_USER_NUMBERS_SQL = """
+SELECT user_id, CAST(ROW_NUMBER() OVER (ORDER BY first_seen ASC NULLS LAST, user_id) AS INTEGER) AS dense_id
+FROM (SELECT user_id, MIN(event_time) AS first_seen FROM shop_events WHERE user_id IS NOT NULL GROUP BY user_id) u
+"""
+
+SOURCE_USER_ID_MAP_SQL = """
+SELECT p.source, p.user_id, p.user_id - m.min_user AS shifted_user_id
+FROM (SELECT DISTINCT source, user_id FROM shop_events WHERE event_type = 'purchase' AND user_id IS NOT NULL) p
+JOIN (SELECT source, MIN(user_id) AS min_user FROM shop_events WHERE event_type = 'purchase' GROUP BY source) m
+  ON p.source = m.source
+"""
+
+ID_COLLISIONS_SQL = f"""
+SELECT shifted_user_id, COUNT(DISTINCT user_id) AS raw_users, COUNT(DISTINCT source) AS sources
+FROM ({SOURCE_USER_ID_MAP_SQL}) m GROUP BY shifted_user_id HAVING COUNT(DISTINCT user_id) >= 2
+"""
+
+ID_RANGE_CHECK_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, MIN({c}) AS min_value, MAX({c}) AS max_value,
+       COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count,
+       COALESCE(CAST(MAX({c}) AS HUGEINT) - CAST(MIN({c}) AS HUGEINT) <= 2147483647, false) AS fits_int
+FROM shop_events"""
+    for c in ("user_id", "product_id", "category_id")
+)

@@ -116,3 +116,53 @@ def ingest_monthly_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     _prepare(spark)
     return catalog.plan_ingest(tables.stored_files(spark, data_dir), tables.month_manifest(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+LOG_FILES_SQL = r"SELECT * FROM stored_files WHERE regexp_full_match(path, '.*\.csv(\.gz)?')"
+
+MANIFEST_NAMES_SQL = "SELECT DISTINCT trim(source, ' ' || chr(9) || chr(10) || chr(13)) AS source FROM month_manifest"
+
+MANIFEST_EVENTS_SQL = f"SELECT * FROM shop_events WHERE source IN ({MANIFEST_NAMES_SQL})"
+
+MONTHLY_RATINGS_SQL = """
+WITH p AS (SELECT * FROM shop_events WHERE event_type = 'purchase'),
+v AS (SELECT source, user_id, product_id, COUNT(*) AS n FROM shop_events
+      WHERE event_type = 'view' AND user_id IS NOT NULL AND product_id IS NOT NULL
+      GROUP BY source, user_id, product_id),
+m AS (SELECT source, MIN(product_id) AS mp, MIN(category_id) AS mc, MIN(user_id) AS mu FROM p GROUP BY source)
+SELECT p.source, p.event_time, p.product_id - m.mp AS product_id, p.category_id - m.mc AS category_id,
+       p.user_id - m.mu AS user_id, CAST(COALESCE(v.n, 0) AS INTEGER) AS rating
+FROM p
+LEFT JOIN v ON p.source = v.source AND p.user_id = v.user_id AND p.product_id = v.product_id
+JOIN m ON p.source = m.source
+"""
+
+MANIFEST_MONTHLY_RATINGS_SQL = f"SELECT * FROM ({MONTHLY_RATINGS_SQL}) r WHERE source IN ({MANIFEST_NAMES_SQL})"
+
+ALL_RATING_HISTORY_SQL = "SELECT * FROM rating_history"
+
+RATING_DAY_LIST_SQL = """
+SELECT DISTINCT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day FROM rating_history WHERE event_time IS NOT NULL
+"""
+
+TRAINING_RATINGS_SQL = """
+WITH v AS (SELECT user_id, product_id, COUNT(*) AS n FROM shop_events
+           WHERE event_type = 'view' AND user_id IS NOT NULL AND product_id IS NOT NULL
+           GROUP BY user_id, product_id)
+SELECT p.event_time,
+       CAST(p.user_id - (SELECT MIN(user_id) FROM shop_events) AS INTEGER) AS user_id,
+       CAST(p.product_id - (SELECT MIN(product_id) FROM shop_events) AS INTEGER) AS product_id,
+       CAST(COALESCE(v.n, 0) AS INTEGER) AS rating
+FROM shop_events p LEFT JOIN v ON p.user_id = v.user_id AND p.product_id = v.product_id
+WHERE p.event_type = 'purchase'
+"""
+
+INGEST_PLAN_SQL = f"""
+SELECT n.source, r.path AS raw_path,
+       CASE WHEN l.path IS NOT NULL THEN 'landed' WHEN r.path IS NOT NULL THEN 'ingest' ELSE 'missing' END AS action
+FROM ({MANIFEST_NAMES_SQL}) n
+LEFT JOIN stored_files r ON r.path = 'raw/' || n.source || '.csv.gz'
+LEFT JOIN stored_files l ON l.path = 'landed/' || n.source || '.csv'
+"""

@@ -28,7 +28,7 @@ def select_sources(events: DataFrame, names: DataFrame) -> DataFrame:
     The name list is bounded by the manifest (a few lines per run), so it is broadcast
     and the event scan is filtered without a shuffle.
     """
-    return events.join(F.broadcast(names), on="source", how="left_semi")
+    return events.join(F.broadcast(names), on="source", how="left_semi").select(*events.columns)
 
 
 def names_without_data(events: DataFrame, names: DataFrame) -> DataFrame:
