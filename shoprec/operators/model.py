@@ -35,11 +35,20 @@ class AlsSettings:
     rating_col: str = "rating"
 
 
+# Ratings per factor block below which more blocks only add scheduling overhead.
+ROWS_PER_BLOCK = 200_000
+
+
 def default_blocks(spark: SparkSession, cap: int = 64) -> int:
     """Factor blocks per side: one per core, capped to keep per-iteration shuffles small."""
     return max(1, min(cap, spark.sparkContext.defaultParallelism))
 
 
+def blocks_for_rows(spark: SparkSession, rows: int) -> int:
+    """Blocks for a fit of ``rows`` ratings: enough to spread the work, never more than the cores."""
+    return max(1, min(default_blocks(spark), -(-rows // ROWS_PER_BLOCK)))
+
+
 def als_estimator(spark: SparkSession, settings: AlsSettings, cold_start: str = "nan") -> ALS:
     blocks = settings.blocks or default_blocks(spark)
     return ALS(

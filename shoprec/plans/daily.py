@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.operators.model import AlsSettings, fit_als, rmse_value, save_model
+from shoprec.operators.model import AlsSettings, blocks_for_rows, fit_als, rmse_value, save_model
 from shoprec.operators.split import train_test_split, usable
 from shoprec.operators.summary import with_day
 
@@ -67,9 +68,11 @@ def fit_day(
     A day without training rows is skipped and reported with ``trained`` false.
     """
     train = day_rows.where(F.col("split") == "train")
-    if train.isEmpty():
+    n_train = train.count()
+    if n_train == 0:
         return day, None, False
     test = day_rows.where(F.col("split") == "test")
+    settings = replace(settings, blocks=settings.blocks or blocks_for_rows(spark, n_train))
     model = fit_als(train, settings)
     save_model(model, model_root, f"day={day.isoformat()}")
     rmse = rmse_value(model, test, settings)
@@ -84,7 +87,7 @@ def fit_days(
     days: Iterable[date],
     model_root: str,
     settings: AlsSettings = AlsSettings(),
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Refit the given days from a day-partitioned split table; one metrics row per day."""
     table = spark.read.parquet(split_table)
@@ -123,7 +126,7 @@ def daily_training_backfill(
     work_root: str,
     settings: AlsSettings = AlsSettings(),
     train_fraction: float = 0.8,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """For every day with ratings (the last included): counts, split sizes and a fresh model's error.
 

@@ -30,7 +30,7 @@ class DailyRetrainer:
         root: str,
         settings: AlsSettings = AlsSettings(),
         train_fraction: float = 0.8,
-        parallelism: int = 4,
+        parallelism: int = 8,
     ):
         self.spark = spark
         root = root.rstrip("/")
