@@ -142,3 +142,18 @@ def test_storage_listing_reads_no_content(spark, scratch):
     write(os.path.join(scratch, "x.csv"), "a\n")
     rows = catalog.list_storage(spark, scratch).collect()
     assert [r["size_bytes"] for r in rows] == [2]
+
+
+def test_ingest_lands_new_months_once(spark, scratch):
+    body = HEADER + "\n" + "2030-01-01 10:00:00 UTC,view,5,9,,,1.0,7,s,Jan\n"
+    os.makedirs(os.path.join(scratch, "raw"))
+    write(os.path.join(scratch, "raw", "Jan.csv.gz"), body, compress=True)
+    write(os.path.join(scratch, "raw", "Feb.csv.gz"), body.replace(",Jan", ",Feb"), compress=True)
+    write(os.path.join(scratch, "raw", "Mar.csv.gz.tmp"), "partial")
+    m = spark.createDataFrame([(1, "Jan"), (2, "Feb "), (3, "Mar")], "line_no int, source string")
+    plan, landed = ingest.ingest_new_months(spark, scratch, m)
+    assert sorted(landed) == ["Feb", "Jan"]
+    assert {r["source"]: r["action"] for r in plan.collect()} == {"Jan": "ingest", "Feb": "ingest", "Mar": "missing"}
+    again, landed_again = ingest.ingest_new_months(spark, scratch, m)
+    assert landed_again == [] and {r["action"] for r in again.collect()} == {"landed", "missing"}
+    assert ingest.read_landed(spark, os.path.join(scratch, "landed")).count() == 2
