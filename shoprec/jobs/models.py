@@ -94,7 +94,7 @@ def pair_split_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the default model when whole user-product pairs are held out, against the mean."""
     labelled = split.train_test_split(
         split.usable(_ratings(spark, data_dir)), 0.8, 42, key_columns=["user_id", "product_id"]
-    ).persist()
+    )
     train, test = split.side(labelled, "train"), split.side(labelled, "test")
     fitted = model.fit_als(train, SETTINGS)
     scored = model.predict(fitted, test, SETTINGS, drop_cold=True)

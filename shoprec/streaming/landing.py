@@ -47,7 +47,8 @@ def start_month_landing(
     The file sink commits each batch's files in its ``_spark_metadata`` log; readers of
     ``landed`` see only committed files, so a restart neither loses nor repeats rows.
     """
-    out = events.repartition(partitions, "source") if partitions else events
+    # A hash of the whole row spreads a month that holds most of a batch over all writers.
+    out = events.repartition(partitions, F.xxhash64(*events.columns)) if partitions else events
     writer = (
         out.writeStream.format("parquet")
         .outputMode("append")

@@ -36,12 +36,16 @@ def stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, STORED_FILES)
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The stored table read as a stream of its files.
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The stored table read as a stream of its files, at most ``files_per_batch`` per micro-batch.
 
     The file stream source takes a folder or a glob; a table stored as one file is
     named through a one-file glob (its last character as a character class).
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{path[:-1]}[{path[-1]}]")
+    )
