@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shoprec import tables
+from shoprec.operators.ids import purchase_offsets
 from shoprec.operators.summary import distinct_days
 from shoprec.plans import monthly, training
 from shoprec.schemas import MONTHLY_RATING_SCHEMA, RATING_HISTORY_SCHEMA
@@ -96,6 +97,16 @@ def upsert_month_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.read_month_table(spark, table)
 
 
+def restore_raw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ratings with their shifted ids mapped back to raw ids through the month minima."""
+    _prepare(spark)
+    events = tables.shop_events(spark, data_dir)
+    names = manifest.manifest_names(tables.month_manifest(spark, data_dir))
+    listed = manifest.select_sources(events, names)
+    offsets = purchase_offsets(listed, monthly.ID_COLUMNS, by=["source"])
+    return monthly.restore_raw_ids(monthly.monthly_ratings(listed), offsets)
+
+
 def prepare_training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training ratings from the whole log, written as tab-separated text, read back."""
     _prepare(spark)
@@ -166,3 +177,12 @@ FROM ({MANIFEST_NAMES_SQL}) n
 LEFT JOIN stored_files r ON r.path = 'raw/' || n.source || '.csv.gz'
 LEFT JOIN stored_files l ON l.path = 'landed/' || n.source || '.csv'
 """
+
+RAW_ID_MONTHLY_RATINGS_SQL = f"""
+WITH p AS (SELECT * FROM shop_events WHERE event_type = 'purchase' AND source IN ({MANIFEST_NAMES_SQL})),
+v AS (SELECT source, user_id, product_id, COUNT(*) AS n FROM shop_events
+      WHERE event_type = 'view' AND user_id IS NOT NULL AND product_id IS NOT NULL
+      GROUP BY source, user_id, product_id)
+SELECT p.source, p.event_time, p.product_id, p.category_id, p.user_id, CAST(COALESCE(v.n, 0) AS INTEGER) AS rating
+FROM p LEFT JOIN v ON p.source = v.source AND p.user_id = v.user_id AND p.product_id = v.product_id
+"""

@@ -88,5 +88,17 @@ def upsert_month_ratings(events: DataFrame, manifest: DataFrame, table: str) ->
     write_by_source(monthly_ratings(select_sources(events, names)), table)
 
 
+def restore_raw_ids(monthly: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Undo per-month shifting: add each month's minima back to its shifted ids.
+
+    ``offsets`` is :func:`shoprec.operators.ids.purchase_offsets` over the same events
+    (one row per month, so it is broadcast).  The result carries raw ids again, so users
+    of different months no longer share an id.
+    """
+    joined = monthly.join(F.broadcast(offsets), on="source", how="left")
+    restored = [(F.col(c) + F.col(f"min_{c}")).alias(c) for c in ID_COLUMNS]
+    return joined.select("source", "event_time", *restored, "rating")
+
+
 def read_month_table(spark: SparkSession, table: str) -> DataFrame:
     return read_by_source(spark, table, MONTHLY_RATING_SCHEMA)

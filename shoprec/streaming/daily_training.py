@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shoprec.operators.model import AlsSettings
 from shoprec.plans.daily import REPORT_SCHEMA, day_counts, fit_day, report, side_counts, split_by_day
@@ -74,6 +75,13 @@ class DailyRetrainer:
         query = start_day_landing(stream, self.landed, self.touched_log, self.checkpoint, on_days=self.refit)
         query.awaitTermination()
 
+    def start(self, files: str, every: str = "10 minutes", files_per_batch: int = 10) -> StreamingQuery:
+        """Keep watching ``files``: every ``every``, land what arrived and refit the days it touched."""
+        stream = file_stream(self.spark, files, RATING_HISTORY_SCHEMA, files_per_batch)
+        return start_day_landing(
+            stream, self.landed, self.touched_log, self.checkpoint, on_days=self.refit, processing_time=every
+        )
+
     def read_report(self) -> DataFrame:
         df = self.spark.read.parquet(self.reports)
         cols = [c.split(" ")[0] for c in REPORT_SCHEMA.split(", ")]

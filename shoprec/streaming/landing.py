@@ -93,8 +93,13 @@ def start_day_landing(
     checkpoint: str,
     on_days: Callable[[int, list], None] | None = None,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Land arriving rating files by day; ``on_days(batch_id, days)`` runs after each batch lands."""
+    """Land arriving rating files by day; ``on_days(batch_id, days)`` runs after each batch lands.
+
+    With ``processing_time`` the query keeps running on that schedule; otherwise it
+    processes what is present and stops (``available_now``).
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         days = land_day_batch(batch, batch_id, landed, touched_log)
@@ -102,7 +107,9 @@ def start_day_landing(
             on_days(batch_id, days)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
-    if available_now:
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
