@@ -6,12 +6,16 @@ returns a lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoprec import tables
 from shoprec.operators import approx, quality, ratings
 from shoprec.session import apply_job_conf, work_dir
 
+log = logging.getLogger(__name__)
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
@@ -78,6 +82,8 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check raw events: write clean and quarantined rows, return the quarantined ones with reasons."""
     root = work_dir(spark, "validated-events")
     quality.write_checked(_events(spark, data_dir), root)
+    per_reason = {r["reason"]: r["n_rows"] for r in quality.reason_counts(spark.read.parquet(root)).collect()}
+    log.info("rows per check result: %s", per_reason)
     return quality.read_quarantine(spark, root)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from shoprec import tables
 from shoprec.operators import approx, evaluation, split, summary
 from shoprec.session import apply_job_conf
 
+log = logging.getLogger(__name__)
+
 # Ratings before this UTC date train the model; later ones are scored ("later ratings").
 TIME_CUT = (2029, 12, 21)
 
@@ -30,8 +33,10 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first four ratings in a repeatable order (the schema travels with the DataFrame)."""
-    return summary.preview(_ratings(spark, data_dir), 4)
+    """The first four ratings in a repeatable order; the schema is logged."""
+    ratings = _ratings(spark, data_dir)
+    log.info("rating_history schema: %s", ratings.schema.simpleString())
+    return summary.preview(ratings, 4)
 
 
 def event_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ the block counts are explicit because they change the result.
 from __future__ import annotations
 
 import secrets
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,7 +39,7 @@ class AlsSettings:
 ROWS_PER_BLOCK = 200_000
 
 
-def default_blocks(spark: SparkSession, cap: int = 64) -> int:
+def default_blocks(spark: SparkSession, cap: int = 256) -> int:
     """Factor blocks per side: one per core, capped to keep per-iteration shuffles small."""
     return max(1, min(cap, spark.sparkContext.defaultParallelism))
 
@@ -75,9 +75,16 @@ def training_frame(ratings: DataFrame, settings: AlsSettings = AlsSettings()) ->
 
 
 def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings(), cold_start: str = "nan") -> ALSModel:
-    """Fit ALS on usable rows of ``train`` (an empty train set raises in MLlib)."""
+    """Fit ALS on usable rows of ``train`` (an empty train set raises in MLlib).
+
+    Without an explicit block count, the blocks are sized from the number of training
+    rows (one count job), so small fits are not split into more tasks than they need.
+    """
     spark = train.sparkSession
-    return als_estimator(spark, settings, cold_start).fit(training_frame(train, settings))
+    frame = training_frame(train, settings)
+    if settings.blocks is None:
+        settings = replace(settings, blocks=blocks_for_rows(spark, frame.count()))
+    return als_estimator(spark, settings, cold_start).fit(frame)
 
 
 def factors(model: ALSModel) -> DataFrame:

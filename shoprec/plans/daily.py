@@ -9,6 +9,7 @@ list of days and per-day metrics reach the driver.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -21,6 +22,8 @@ from shoprec.operators.model import AlsSettings, blocks_for_rows, fit_als, rmse_
 from shoprec.operators.split import train_test_split, usable
 from shoprec.operators.summary import with_day
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = (
     "day date, ratings bigint, users bigint, items bigint, train_rows bigint, "
     "test_rows bigint, rmse double, trained boolean"
@@ -97,6 +100,9 @@ def fit_days(
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(run, sorted(set(days))))
+    skipped = [d.isoformat() for d, _, trained in results if not trained]
+    if skipped:
+        log.warning("days without training rows, no model fitted: %s", skipped)
     return spark.createDataFrame(results, FIT_SCHEMA)
 
 

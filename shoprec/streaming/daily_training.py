@@ -10,6 +10,7 @@ replayed batch simply refits the same days again.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from shoprec.streaming.landing import file_stream, read_landed_days, start_day_l
 from shoprec.schemas import RATING_HISTORY_SCHEMA
 
 
+log = logging.getLogger(__name__)
+
+
 class DailyRetrainer:
     """Refits touched days from the landed table and keeps a per-day report table."""
 
@@ -58,6 +62,9 @@ class DailyRetrainer:
 
             with ThreadPoolExecutor(max_workers=max(1, self.parallelism)) as pool:
                 fits = list(pool.map(run, days))
+            skipped = [d.isoformat() for d, _, trained in fits if not trained]
+            if skipped:
+                log.warning("batch %s: days without training rows, no model fitted: %s", batch_id, skipped)
             fit_df = self.spark.createDataFrame(fits, "day date, rmse double, trained boolean")
             rows = report(day_counts(ratings), side_counts(split), fit_df)
             (

@@ -1,7 +1,6 @@
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from shoprec.operators import ratings
 from shoprec.operators.model import AlsSettings
