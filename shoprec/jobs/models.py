@@ -129,6 +129,9 @@ def grid_search_with_test_split(spark: SparkSession, data_dir: str) -> DataFrame
     if best is not None:
         number, reg, rank, _ = best
         test_rmse = model.rmse_value(models[number], test, SETTINGS)
+    for fitted in models.values():
+        fitted.userFactors.unpersist()
+        fitted.itemFactors.unpersist()
     labelled.unpersist()
     row = [
         (
