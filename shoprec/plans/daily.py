@@ -64,14 +64,21 @@ def model_path(model_root: str, day: date) -> str:
 
 
 def fit_day(
-    spark: SparkSession, day_rows: DataFrame, day: date, model_root: str, settings: AlsSettings
+    spark: SparkSession,
+    day_rows: DataFrame,
+    day: date,
+    model_root: str,
+    settings: AlsSettings,
+    n_train: int | None = None,
 ) -> tuple[date, float | None, bool]:
     """Fit one day's model on its train rows, save it under the day, score its test rows.
 
     A day without training rows is skipped and reported with ``trained`` false.
+    ``n_train``, when known, saves counting the day's training rows again.
     """
     train = day_rows.where(F.col("split") == "train")
-    n_train = train.count()
+    if n_train is None:
+        n_train = train.count()
     if n_train == 0:
         return day, None, False
     test = day_rows.where(F.col("split") == "test")
@@ -92,14 +99,22 @@ def fit_days(
     settings: AlsSettings = AlsSettings(),
     parallelism: int = 8,
 ) -> DataFrame:
-    """Refit the given days from a day-partitioned split table; one metrics row per day."""
+    """Refit the given days from a day-partitioned split table; one metrics row per day.
+
+    The training rows of every day are counted in one job up front (one small row per
+    day), so each day's fit starts without a count of its own.
+    """
     table = spark.read.parquet(split_table)
+    wanted = sorted(set(days))
+    per_day = side_counts(table.where(F.col("day").isin(wanted)))
+    n_train = {r["day"]: r["train_rows"] for r in per_day.select("day", "train_rows").collect()}
 
     def run(day: date):
-        return fit_day(spark, table.where(F.col("day") == F.lit(day)), day, model_root, settings)
+        rows = table.where(F.col("day") == F.lit(day))
+        return fit_day(spark, rows, day, model_root, settings, n_train.get(day, 0))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, sorted(set(days))))
+        results = list(pool.map(run, wanted))
     skipped = [d.isoformat() for d, _, trained in results if not trained]
     if skipped:
         log.warning("days without training rows, no model fitted: %s", skipped)

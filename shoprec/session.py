@@ -76,6 +76,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the settings the jobs' semantics depend on (UTC days, dynamic partition overwrite)."""
+    """Pin the session time zone to UTC, as the stored timestamps and day boundaries are UTC.
+
+    Day arithmetic does not depend on it; it only fixes how timestamps are shown and
+    written.  Writes that replace partitions ask for dynamic overwrite themselves.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

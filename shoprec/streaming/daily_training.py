@@ -57,8 +57,12 @@ class DailyRetrainer:
         split = split_by_day(ratings, self.train_fraction, self.settings.seed).persist()
         try:
 
+            sides = side_counts(split)
+            n_train = {r["day"]: r["train_rows"] for r in sides.select("day", "train_rows").collect()}
+
             def run(day):
-                return fit_day(self.spark, split.where(F.col("day") == F.lit(day)), day, self.models, self.settings)
+                rows = split.where(F.col("day") == F.lit(day))
+                return fit_day(self.spark, rows, day, self.models, self.settings, n_train.get(day, 0))
 
             with ThreadPoolExecutor(max_workers=max(1, self.parallelism)) as pool:
                 fits = list(pool.map(run, days))
@@ -66,7 +70,7 @@ class DailyRetrainer:
             if skipped:
                 log.warning("batch %s: days without training rows, no model fitted: %s", batch_id, skipped)
             fit_df = self.spark.createDataFrame(fits, "day date, rmse double, trained boolean")
-            rows = report(day_counts(ratings), side_counts(split), fit_df)
+            rows = report(day_counts(ratings), sides, fit_df)
             (
                 rows.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
