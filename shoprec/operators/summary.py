@@ -40,15 +40,18 @@ def day_slice(ratings: DataFrame, day, time_col: str = "event_time") -> DataFram
     return ratings.where(utc_day(time_col) == F.lit(day).cast("date"))
 
 
-def distinct_days(ratings: DataFrame, time_col: str = "event_time") -> DataFrame:
-    """Observed UTC days with their row counts, in date order."""
-    return (
-        ratings.select(utc_day(time_col).alias("day"))
-        .where(F.col("day").isNotNull())
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .orderBy("day")
-    )
+def distinct_days(ratings: DataFrame, time_col: str = "event_time", order_col: str | None = None) -> DataFrame:
+    """Observed UTC days with their row counts, in date order.
+
+    With ``order_col`` (e.g. a file name and row position, or an arrival time) the days
+    come in order of their first appearance by that column instead, ties by date.
+    """
+    days = ratings.select(utc_day(time_col).alias("day"), *([F.col(order_col).alias("_o")] if order_col else []))
+    days = days.where(F.col("day").isNotNull())
+    if order_col is None:
+        return days.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows")).orderBy("day")
+    per_day = days.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"), F.min("_o").alias("_first"))
+    return per_day.orderBy(F.col("_first").asc_nulls_last(), "day").drop("_first")
 
 
 def preview(ratings: DataFrame, n: int = 4, order: Sequence[str] = PREVIEW_ORDER) -> DataFrame:

@@ -85,3 +85,17 @@ def test_approximations_within_bounds(spark, sf001):
     for row in approx.approx_quantiles(ratings).collect():
         ranks = [i + 1 for i, v in enumerate(values) if v == row["rating"]]
         assert min(ranks) - 0.01 * n <= row["p"] * n <= max(ranks) + 0.01 * n
+
+
+def test_days_in_first_appearance_order(spark):
+    from datetime import datetime, timezone
+
+    rows = [
+        (datetime(2030, 1, 3, tzinfo=timezone.utc), 1),
+        (datetime(2030, 1, 1, tzinfo=timezone.utc), 2),
+        (datetime(2030, 1, 3, tzinfo=timezone.utc), 3),
+        (None, 0),
+    ]
+    df = spark.createDataFrame(rows, "event_time timestamp, line int")
+    assert [r["day"].day for r in summary.distinct_days(df, order_col="line").collect()] == [3, 1]
+    assert [(r["day"].day, r["n_rows"]) for r in summary.distinct_days(df).collect()] == [(1, 1), (3, 2)]
