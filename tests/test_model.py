@@ -91,3 +91,15 @@ def test_top_products_match_brute_force(spark, low_rank):
         assert scores == sorted(scores, reverse=True)
         # Float32 scoring: compare the top-10 score values, not the order of near-ties.
         assert all(abs(a - b) <= 1e-4 * max(1.0, abs(b)) for a, b in zip(scores, exact))
+
+
+def test_rmse_agrees_with_the_regression_evaluator(spark, low_rank):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    labelled = split.train_test_split(low_rank, 0.7)
+    train, test = split.side(labelled, "train"), split.side(labelled, "test")
+    fitted = model.fit_als(train, AlsSettings(blocks=2))
+    mine = model.rmse_report(fitted, test).first()["rmse"]
+    scored = model.predict(fitted, test, drop_cold=True)
+    theirs = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(scored)
+    assert abs(mine - theirs) < 1e-9
