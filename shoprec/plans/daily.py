@@ -97,7 +97,7 @@ def fit_days(
     days: Iterable[date],
     model_root: str,
     settings: AlsSettings = AlsSettings(),
-    parallelism: int = 8,
+    parallelism: int = 16,
 ) -> DataFrame:
     """Refit the given days from a day-partitioned split table; one metrics row per day.
 
@@ -147,7 +147,7 @@ def daily_training_backfill(
     work_root: str,
     settings: AlsSettings = AlsSettings(),
     train_fraction: float = 0.8,
-    parallelism: int = 8,
+    parallelism: int = 16,
 ) -> DataFrame:
     """For every day with ratings (the last included): counts, split sizes and a fresh model's error.
 

@@ -35,7 +35,7 @@ class DailyRetrainer:
         root: str,
         settings: AlsSettings = AlsSettings(),
         train_fraction: float = 0.8,
-        parallelism: int = 8,
+        parallelism: int = 16,
     ):
         self.spark = spark
         root = root.rstrip("/")
