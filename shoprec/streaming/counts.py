@@ -5,7 +5,8 @@ the state store, which is checkpointed with the query's offsets.  Every micro-ba
 emits only the keys it changed; ``foreachBatch`` writes them, tagged with the batch
 id, into a changelog table partitioned by batch id.  Writing a batch again (after a
 failure or restart) overwrites the same partition, so the changelog is exactly once.
-The current value of a key is its row with the highest batch id.
+The current value of a key is its row with the highest batch id; :func:`compact`
+writes snapshots of the current values so that reads stay bounded over time.
 
 No watermark is set: the counts accept rows however late they arrive, so their state
 grows with the number of distinct keys.  On large clusters configure the RocksDB
@@ -18,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from shoprec.functions import exact_type, utc_day
@@ -59,18 +61,63 @@ def start_running_count(
 
 
 def latest_counts(
-    spark: SparkSession, changelog: str, keys: Sequence[str], count_name: str = "n", schema: str | None = None
+    spark: SparkSession,
+    changelog: str,
+    keys: Sequence[str],
+    count_name: str = "n",
+    schema: str | None = None,
+    snapshots: str | None = None,
 ) -> DataFrame:
     """Current count per key: the value from the key's latest batch.
 
     ``max_by`` keeps one value per key in the partial aggregate, so this is a single
-    shuffle of the changelog with no per-key collection of rows.
+    shuffle with no per-key collection of rows.  With ``snapshots`` (see
+    :func:`compact`), only the newest snapshot and the batches after it are read, so the
+    read stays bounded however long the stream has run.
     """
     reader = spark.read.schema(schema) if schema else spark.read
-    log = reader.parquet(changelog)
+    log = reader.parquet(changelog).select(*keys, count_name, "batch_id")
+    upto = newest_snapshot(spark, snapshots) if snapshots else None
+    if upto is not None:
+        base = spark.read.parquet(f"{snapshots}/upto={upto}").select(*keys, count_name, F.lit(upto).cast("long").alias("batch_id"))
+        log = base.unionByName(log.where(F.col("batch_id") > F.lit(upto)))
     return log.groupBy(*keys).agg(F.max_by(count_name, "batch_id").alias(count_name))
 
 
+def newest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    """The batch id the newest snapshot covers, or None when there is none yet."""
+    spark.catalog.refreshByPath(snapshots)
+    try:
+        folders = spark.read.format("binaryFile").load(snapshots).select("upto")
+    except AnalysisException:
+        return None
+    return folders.select(F.max("upto")).first()[0]
+
+
+def compact(
+    spark: SparkSession, changelog: str, snapshots: str, keys: Sequence[str], count_name: str = "n"
+) -> int | None:
+    """Write every key's current value, as of the newest committed batch, as a new snapshot.
+
+    The snapshot goes to a new folder ``snapshots/upto=<batch id>``; nothing is
+    deleted.  Returns the batch id it covers.
+    """
+    log = spark.read.parquet(changelog)
+    upto = log.select(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current = log.where(F.col("batch_id") <= F.lit(upto)).select(*keys, count_name, "batch_id")
+    previous = newest_snapshot(spark, snapshots)
+    if previous is not None:
+        base = spark.read.parquet(f"{snapshots}/upto={previous}").select(
+            *keys, count_name, F.lit(previous).cast("long").alias("batch_id")
+        )
+        current = base.unionByName(current.where(F.col("batch_id") > F.lit(previous)))
+    snapshot = current.groupBy(*keys).agg(F.max_by(count_name, "batch_id").alias(count_name))
+    snapshot.write.mode("errorifexists").parquet(f"{snapshots}/upto={upto}")
+    return upto
+
+
 def view_stream(events: DataFrame) -> DataFrame:
     """Views with both ids present."""
     return events.where(exact_type(VIEW) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).select(

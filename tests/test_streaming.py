@@ -99,3 +99,26 @@ def test_day_landing_is_exactly_once_and_retraining_matches_the_backfill(spark,
         if a["rmse"] is not None:
             assert abs(a["rmse"] - b["rmse"]) < 1e-6
     assert [r["trained"] for r in streamed][-1] is False
+
+
+def test_compacted_counts_equal_the_full_changelog(spark, scratch):
+    events = edge_events(spark)
+    incoming = os.path.join(scratch, "in")
+    out = os.path.join(scratch, "out")
+    snapshots = os.path.join(scratch, "snapshots")
+
+    def run():
+        stream = landing.file_stream(spark, incoming, EVENT_SCHEMA, files_per_batch=1)
+        counts.start_running_count(counts.view_stream(stream), ["user_id", "product_id"], f"{out}/log", f"{out}/ck", "views").awaitTermination()
+
+    drop_file(events.where("price <= 5"), incoming, "a", 1_000)
+    run()
+    assert counts.compact(spark, f"{out}/log", snapshots, ["user_id", "product_id"], "views") == 0
+    drop_file(events.where("price > 5"), incoming, "b", 2_000)
+    run()
+    keys = ["user_id", "product_id"]
+    full = counts.latest_counts(spark, f"{out}/log", keys, "views")
+    bounded = counts.latest_counts(spark, f"{out}/log", keys, "views", snapshots=snapshots)
+    assert sorted(full.collect()) == sorted(bounded.collect()) == sorted(ratings.view_counts(events).collect())
+    assert counts.compact(spark, f"{out}/log", snapshots, keys, "views") == 1
+    assert sorted(counts.latest_counts(spark, f"{out}/log", keys, "views", snapshots=snapshots).collect()) == sorted(full.collect())
