@@ -8,6 +8,7 @@ which a replayed batch overwrites (day landing).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from shoprec.operators.summary import with_day
 from shoprec.schemas import RATING_HISTORY_SCHEMA
 
+log = logging.getLogger(__name__)
+
 
 def file_stream(
     spark: SparkSession,
@@ -81,7 +84,9 @@ def land_day_batch(batch: DataFrame, batch_id: int, landed: str, touched_log: st
             .partitionBy("batch_id")
             .parquet(touched_log)
         )
-        return [r["day"] for r in touched.select("day").collect()]
+        days = [r["day"] for r in touched.select("day").collect()]
+        log.info("batch %s touched days %s", batch_id, sorted(str(d) for d in days))
+        return days
     finally:
         rows.unpersist()
 

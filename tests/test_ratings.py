@@ -76,3 +76,20 @@ def test_rating_plan_stays_in_the_jvm_and_pushes_the_type_filter(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,purchase)]" in plan
     assert "partial_count" in plan
+
+
+def test_training_ratings_refuse_overflow_before_writing(spark, scratch):
+    import os
+
+    import pytest
+
+    from shoprec.plans.training import prepare_training_ratings
+
+    events = events_from(
+        spark,
+        [("2030-01-01 00:00:00", "view", 1, 1, "Jan"), ("2030-01-01 00:00:00", "purchase", 1, 1 + 2_147_483_648, "Jan")],
+    )
+    target = os.path.join(scratch, "ratings")
+    with pytest.raises(ValueError):
+        prepare_training_ratings(events, target)
+    assert not os.path.exists(target)
