@@ -113,7 +113,7 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFra
 
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+# Answer SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 VIEWS_PER_PAIR_SQL = """
 SELECT user_id, product_id, COUNT(*) AS views FROM shop_events

@@ -109,7 +109,7 @@ def mean_rating_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+# Answer SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 UTC_DAY = "CAST(event_time AT TIME ZONE 'UTC' AS DATE)"
 

@@ -56,7 +56,7 @@ def id_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.id_range_check(_events(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+# Answer SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 PURCHASE_MINIMA_SQL = """
 SELECT source, MIN(product_id) AS min_product_id, MIN(category_id) AS min_category_id, MIN(user_id) AS min_user_id

@@ -129,7 +129,7 @@ def ingest_monthly_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+# Answer SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 LOG_FILES_SQL = r"SELECT * FROM stored_files WHERE regexp_full_match(path, '.*\.csv(\.gz)?')"
 

@@ -66,7 +66,7 @@ def stream_month_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select(*events.columns)
 
 
-# Reference SQL (DuckDB, tables as views under their names): the final state of each stream.
+# Answer SQL (DuckDB, tables as views under their names): the final state of each stream.
 
 FINAL_VIEW_COUNTS_SQL = """
 SELECT user_id, product_id, COUNT(*) AS views FROM shop_events

@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with the rows DuckDB gives for reference SQL over the same tables."""
+"""Compare a Spark DataFrame with the rows DuckDB gives for answer SQL over the same tables."""
 
 import math
 from datetime import datetime, timezone
