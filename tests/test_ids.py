@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,21 @@ def test_file_order_numbering_is_a_bijection(spark, sf001):
 def test_collisions_across_sources(spark):
     got = ids.id_collisions_across_sources(edge_events(spark)).collect()
     assert [(r["shifted_user_id"], r["raw_users"], r["sources"]) for r in got] == [(0, 2, 2)]
+
+
+def test_file_order_numbering_matches_row_numbers_of_the_file(spark, sf001):
+    import duckdb
+
+    from shoprec.jobs import ids as id_jobs
+
+    path = os.path.join(sf001, "shop_events.parquet")
+    want = dict(
+        duckdb.sql(
+            f"""SELECT user_id, CAST(ROW_NUMBER() OVER (ORDER BY first_row) AS INTEGER)
+                FROM (SELECT user_id, MIN(file_row_number) AS first_row
+                      FROM read_parquet('{path}', file_row_number = true)
+                      WHERE user_id IS NOT NULL GROUP BY user_id) u"""
+        ).fetchall()
+    )
+    got = {r["user_id"]: r["dense_id"] for r in id_jobs.dense_ids_file_order(spark, sf001).collect()}
+    assert got == want
