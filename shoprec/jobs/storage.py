@@ -86,6 +86,16 @@ def monthly_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged
 
 
+def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest's months written one folder each, then merged into one table with a single header."""
+    _prepare(spark)
+    events = tables.shop_events(spark, data_dir)
+    names = manifest.manifest_names(tables.month_manifest(spark, data_dir))
+    root = work_dir(spark, "merge-sources")
+    delimited.write_by_source(monthly.monthly_ratings(manifest.select_sources(events, names)), f"{root}/by_source")
+    return monthly.merge_sources(spark, f"{root}/by_source", names, f"{root}/merged")
+
+
 def upsert_month_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the manifest's months into the merged table twice; each load replaces its months."""
     _prepare(spark)

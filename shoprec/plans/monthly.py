@@ -73,15 +73,25 @@ def monthly_preprocess(
     ratings = monthly_ratings(select_sources(events, names))
     write_by_source(ratings, outputs.by_source)
     # The merged table and the day list are built from the written months, not recomputed.
-    written = read_by_source(spark, outputs.by_source, MONTHLY_RATING_SCHEMA).join(
-        F.broadcast(names), on="source", how="left_semi"
-    )
-    write_merged(written, outputs.merged, mode="overwrite")
-    merged = read_merged(spark, outputs.merged, MONTHLY_RATING_SCHEMA)
+    merged = merge_sources(spark, outputs.by_source, names, outputs.merged)
     write_lines(day_list(merged), "day", outputs.days)
     return merged, missing
 
 
+def merge_sources(spark: SparkSession, by_source: str, names: DataFrame, merged: str, mode: str = "overwrite") -> DataFrame:
+    """Union the named months' folders into one merged table with a single header; return it.
+
+    Only months named in ``names`` are merged, so a stale month folder left by an
+    earlier run never leaks in; repeated rows of a month are kept.  Overwrite (the
+    default) makes a rerun replace the merged table instead of appending to it.
+    """
+    written = read_by_source(spark, by_source, MONTHLY_RATING_SCHEMA).join(
+        F.broadcast(names), on="source", how="left_semi"
+    )
+    write_merged(written, merged, mode=mode)
+    return read_merged(spark, merged, MONTHLY_RATING_SCHEMA)
+
+
 def upsert_month_ratings(events: DataFrame, manifest: DataFrame, table: str) -> None:
     """Load the manifest's months into a source-partitioned table, replacing each month's rows."""
     names = manifest_names(manifest)
