@@ -61,6 +61,13 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validation RMSE per trial of the fixed regularisation x rank grid."""
     train, validation = _holdout(spark, data_dir)
     trials, _ = tuning.run_grid(train, validation, SETTINGS)
+    return trials.select(*tuning.TRIAL_COLUMNS)
+
+
+def grid_trial_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds spent fitting and scoring each grid trial, with its validation RMSE."""
+    train, validation = _holdout(spark, data_dir)
+    trials, _ = tuning.run_grid(train, validation, SETTINGS)
     return trials
 
 
@@ -124,7 +131,7 @@ def grid_search_with_test_split(spark: SparkSession, data_dir: str) -> DataFrame
     ).persist()
     train, validation, test = (split.side(labelled, s) for s in ("train", "validation", "test"))
     trials, models = tuning.run_grid(train, validation, SETTINGS, keep_models=True)
-    best = tuning.best_of([tuple(r) for r in trials.collect()])
+    best = tuning.best_of([tuple(r) for r in trials.select(*tuning.TRIAL_COLUMNS).collect()])
     test_rmse = None
     if best is not None:
         number, reg, rank, _ = best
