@@ -62,7 +62,9 @@ def test_grid_order_and_every_rank_tried(spark, low_rank):
     trials, models = tuning.run_grid(
         split.side(labelled, "train"), split.side(labelled, "test"), AlsSettings(blocks=2), [0.1], [2, 4], keep_models=True
     )
-    assert [r["rank"] for r in trials.orderBy("trial").collect()] == [2, 4]
+    rows = trials.orderBy("trial").collect()
+    assert [r["rank"] for r in rows] == [2, 4]
+    assert all(r["fit_seconds"] > 0 and r["score_seconds"] > 0 for r in rows)
     assert {len(m.userFactors.first()["features"]) for m in models.values()} == {2, 4}
 
 
