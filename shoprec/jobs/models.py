@@ -159,6 +159,11 @@ def train_and_store_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_store(spark, _ratings(spark, data_dir), work_dir(spark, "models"))
 
 
+def next_day_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's fresh model scored on the following day's ratings."""
+    return daily.next_day_validation(spark, _ratings(spark, data_dir), work_dir(spark, "next-day"), SETTINGS)
+
+
 def daily_training_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh untuned model per day of ratings, with per-day counts and error."""
     return daily.daily_training_backfill(spark, _ratings(spark, data_dir), work_dir(spark, "daily"), SETTINGS)

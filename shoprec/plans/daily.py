@@ -18,7 +18,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.operators.model import AlsSettings, blocks_for_rows, fit_als, rmse_value, save_model
+from shoprec.operators.model import AlsSettings, blocks_for_rows, fit_als, rmse_report, rmse_value, save_model
 from shoprec.operators.split import train_test_split, usable
 from shoprec.operators.summary import with_day
 
@@ -161,3 +161,43 @@ def daily_training_backfill(
     fits = fit_days(spark, split_table, days, f"{root}/models", settings, parallelism)
     sides = side_counts(spark.read.parquet(split_table))
     return report(counts, sides, fits)
+
+
+NEXT_DAY_SCHEMA = "day date, next_day date, train_rows bigint, test_rows bigint, scored bigint, rmse double"
+
+
+def next_day_validation(
+    spark: SparkSession,
+    ratings: DataFrame,
+    work_root: str,
+    settings: AlsSettings = AlsSettings(),
+    parallelism: int = 16,
+) -> DataFrame:
+    """For every day with usable ratings: a fresh model fitted on all of that day's rows,
+    scored on the next calendar day's rows (the honest check for daily retraining).
+
+    ``scored`` counts next-day rows whose user and product the day's model knows; ``rmse``
+    is over those rows and null when there are none.
+    """
+    table = f"{work_root.rstrip('/')}/usable"
+    rows = with_day(usable(ratings)).where(F.col("day").isNotNull())
+    rows.select("day", "user_id", "product_id", "rating").write.mode("overwrite").partitionBy("day").parquet(table)
+    landed = spark.read.parquet(table)
+    sizes = {r["day"]: r["n"] for r in landed.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def run(day: date):
+        following = date.fromordinal(day.toordinal() + 1)
+        n_train = sizes[day]
+        test = landed.where(F.col("day") == F.lit(following))
+        model = fit_als(
+            landed.where(F.col("day") == F.lit(day)),
+            replace(settings, blocks=settings.blocks or blocks_for_rows(spark, n_train)),
+        )
+        report = rmse_report(model, test, settings).first()
+        model.userFactors.unpersist()
+        model.itemFactors.unpersist()
+        return day, following, n_train, sizes.get(following, 0), report["scored"], report["rmse"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, sorted(sizes)))
+    return spark.createDataFrame(results, NEXT_DAY_SCHEMA)

@@ -112,3 +112,20 @@ def test_events_to_model_uses_prepared_ratings(spark, small):
     prepared = storage.prepare_training_ratings(spark, small)
     assert out["ratings"] == prepared.count()
     assert out["model_path"].endswith("/model")
+
+
+def test_next_day_validation_counts(spark, small):
+    report = {r["day"]: r for r in models.next_day_validation(spark, small).collect()}
+    con = duckdb_for(small)
+    sizes = dict(
+        con.execute(
+            "SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) d, COUNT(*) FROM rating_history "
+            "WHERE event_time IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL AND rating IS NOT NULL GROUP BY d"
+        ).fetchall()
+    )
+    assert set(report) == set(sizes)
+    for day, row in report.items():
+        assert row["train_rows"] == sizes[day]
+        assert row["test_rows"] == sizes.get(row["next_day"], 0)
+        assert row["scored"] <= row["test_rows"]
+        assert (row["rmse"] is None) == (row["scored"] == 0)
