@@ -96,9 +96,17 @@ def read_delimited(
 
 
 def read_events(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """Raw monthly event logs (``.csv``, ``.tsv``, optionally gzipped) as typed events."""
-    df = read_delimited(spark, paths, EVENT_SCHEMA)
-    return df.select(*columns) if columns else df
+    """Raw monthly event logs (``.csv``, ``.tsv``, optionally gzipped) as typed events.
+
+    With ``columns``, only those are required in the header and only those are parsed.
+    """
+    if not columns:
+        return read_delimited(spark, paths, EVENT_SCHEMA)
+    by_name = {f.name: f for f in EVENT_SCHEMA.fields}
+    unknown = [c for c in columns if c not in by_name]
+    if unknown:
+        raise ValueError(f"not event columns: {unknown}")
+    return read_delimited(spark, paths, StructType([by_name[c] for c in columns]))
 
 
 def read_ratings(spark: SparkSession, paths: str | Sequence[str], schema: StructType = RATING_HISTORY_SCHEMA) -> DataFrame:
@@ -167,7 +175,7 @@ def write_merged(
     The data parts are written in parallel without headers; the header line is written
     once into ``_header`` inside the table folder (hidden from Spark readers), so the
     concatenation ``_header/*`` then ``part-*`` is one valid file with one header.
-    ``mode='append'`` adds parts and leaves the header as it is; the default overwrite
+    ``mode='append'`` adds parts under the same header line; the default overwrite
     replaces the table.
     """
     if mode not in ("overwrite", "append"):

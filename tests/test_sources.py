@@ -157,3 +157,11 @@ def test_ingest_lands_new_months_once(spark, scratch):
     again, landed_again = ingest.ingest_new_months(spark, scratch, m)
     assert landed_again == [] and {r["action"] for r in again.collect()} == {"landed", "missing"}
     assert ingest.read_landed(spark, os.path.join(scratch, "landed")).count() == 2
+
+
+def test_column_subset_needs_only_those_columns(spark, scratch):
+    path = write(os.path.join(scratch, "few.csv"), "user_id,event_type,x\n7,view,1\n")
+    rows = delimited.read_events(spark, [path], ["event_type", "user_id"]).collect()
+    assert [tuple(r) for r in rows] == [("view", 7)]
+    with pytest.raises(ValueError):
+        delimited.read_events(spark, [path], ["event_time"])
