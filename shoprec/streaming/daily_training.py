@@ -11,14 +11,13 @@ replayed batch simply refits the same days again.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoprec.operators.model import AlsSettings
-from shoprec.plans.daily import REPORT_SCHEMA, day_counts, fit_day, report, side_counts, split_by_day
+from shoprec.plans.daily import REPORT_SCHEMA, day_counts, fit_days, report, side_counts, split_by_day, write_split_table
 from shoprec.streaming.landing import file_stream, read_landed_days, start_day_landing
 from shoprec.schemas import RATING_HISTORY_SCHEMA
 
@@ -44,41 +43,33 @@ class DailyRetrainer:
         self.checkpoint = f"{root}/checkpoint"
         self.models = f"{root}/models"
         self.reports = f"{root}/reports"
+        self.split_table = f"{root}/split"
         self.settings = settings
         self.train_fraction = train_fraction
         self.parallelism = parallelism
 
     def refit(self, batch_id: int, days: list) -> None:
+        """Refit every touched day from all of its landed rows and replace its report row.
+
+        The touched days' labelled rows are first written to a day-partitioned split
+        table (replacing those days), so each day's fit reads only its own partition,
+        exactly as the backfill does.
+        """
         days = sorted({d for d in days if d is not None})
         if not days:
             return
-        landed = read_landed_days(self.spark, self.landed).where(F.col("day").isin(days))
-        ratings = landed.drop("day")
-        split = split_by_day(ratings, self.train_fraction, self.settings.seed).persist()
-        try:
-
-            sides = side_counts(split)
-            n_train = {r["day"]: r["train_rows"] for r in sides.select("day", "train_rows").collect()}
-
-            def run(day):
-                rows = split.where(F.col("day") == F.lit(day))
-                return fit_day(self.spark, rows, day, self.models, self.settings, n_train.get(day, 0))
-
-            with ThreadPoolExecutor(max_workers=max(1, self.parallelism)) as pool:
-                fits = list(pool.map(run, days))
-            skipped = [d.isoformat() for d, _, trained in fits if not trained]
-            if skipped:
-                log.warning("batch %s: days without training rows, no model fitted: %s", batch_id, skipped)
-            fit_df = self.spark.createDataFrame(fits, "day date, rmse double, trained boolean")
-            rows = report(day_counts(ratings), sides, fit_df)
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day")
-                .parquet(self.reports)
-            )
-        finally:
-            split.unpersist()
+        ratings = read_landed_days(self.spark, self.landed).where(F.col("day").isin(days)).drop("day")
+        write_split_table(split_by_day(ratings, self.train_fraction, self.settings.seed), self.split_table)
+        fits = fit_days(self.spark, self.split_table, days, self.models, self.settings, self.parallelism)
+        split = self.spark.read.parquet(self.split_table).where(F.col("day").isin(days))
+        rows = report(day_counts(ratings), side_counts(split), fits)
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(self.reports)
+        )
+        log.info("batch %s: refitted days %s", batch_id, [d.isoformat() for d in days])
 
     def run_available(self, files: str, files_per_batch: int = 1) -> None:
         """Process every file now present under ``files`` (oldest first), then stop."""
