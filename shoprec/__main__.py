@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoprec.jobs import events, history, ids, models, storage, streams
 from shoprec.session import ensure_checkpoint_dir
@@ -27,8 +27,9 @@ def available_jobs() -> dict:
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                params = list(inspect.signature(fn).parameters)
-                if params[:2] == ["spark", "data_dir"]:
+                signature = inspect.signature(fn)
+                returns_frame = signature.return_annotation in ("DataFrame", DataFrame)
+                if list(signature.parameters)[:2] == ["spark", "data_dir"] and returns_frame:
                     found[name] = fn
     return found
 
