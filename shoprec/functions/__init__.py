@@ -1,6 +1,7 @@
 """Column expressions shared by the operators; all are built-in Spark expressions."""
 
 from shoprec.functions.columns import (
+    day_from_text,
     exact_type,
     narrow_to_int,
     split_draw,
@@ -8,4 +9,4 @@ from shoprec.functions.columns import (
     utc_instant,
 )
 
-__all__ = ["exact_type", "narrow_to_int", "split_draw", "utc_day", "utc_instant"]
+__all__ = ["day_from_text", "exact_type", "narrow_to_int", "split_draw", "utc_day", "utc_instant"]

@@ -30,6 +30,13 @@ def utc_day(column: str | Column = "event_time") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def day_from_text(column: str | Column) -> Column:
+    """The day of a timestamp kept as text ('2019-10-01 10:00:00 UTC'): the part before the
+    first space, as a date (null when it is not a date)."""
+    c = F.col(column) if isinstance(column, str) else column
+    return F.try_to_date(F.substring_index(c, " ", 1), "yyyy-MM-dd")
+
+
 def utc_instant(year: int, month: int, day: int = 1) -> Column:
     """A timestamp literal for midnight UTC of the given date."""
     return F.lit(datetime(year, month, day, tzinfo=timezone.utc))

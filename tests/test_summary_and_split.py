@@ -99,3 +99,11 @@ def test_days_in_first_appearance_order(spark):
     df = spark.createDataFrame(rows, "event_time timestamp, line int")
     assert [r["day"].day for r in summary.distinct_days(df, order_col="line").collect()] == [3, 1]
     assert [(r["day"].day, r["n_rows"]) for r in summary.distinct_days(df).collect()] == [(1, 1), (3, 2)]
+
+
+def test_day_from_text(spark):
+    from shoprec.functions import day_from_text
+
+    df = spark.createDataFrame([("2019-10-01 10:00:00 UTC",), ("junk",), (None,)], "t string")
+    got = [r["d"] for r in df.select(day_from_text("t").alias("d")).collect()]
+    assert got == [date(2019, 10, 1), None, None]
