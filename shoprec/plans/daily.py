@@ -155,9 +155,11 @@ def daily_training_backfill(
     """
     root = work_root.rstrip("/")
     split_table = f"{root}/split"
-    write_split_table(split_by_day(ratings, train_fraction, settings.seed), split_table)
     counts = day_counts(ratings)
     days = [r["day"] for r in counts.select("day").collect()]
+    if not days:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    write_split_table(split_by_day(ratings, train_fraction, settings.seed), split_table)
     fits = fit_days(spark, split_table, days, f"{root}/models", settings, parallelism)
     sides = side_counts(spark.read.parquet(split_table))
     return report(counts, sides, fits)
@@ -182,8 +184,10 @@ def next_day_validation(
     table = f"{work_root.rstrip('/')}/usable"
     rows = with_day(usable(ratings)).where(F.col("day").isNotNull())
     rows.select("day", "user_id", "product_id", "rating").write.mode("overwrite").partitionBy("day").parquet(table)
+    sizes = {r["day"]: r["n"] for r in rows.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not sizes:
+        return spark.createDataFrame([], NEXT_DAY_SCHEMA)
     landed = spark.read.parquet(table)
-    sizes = {r["day"]: r["n"] for r in landed.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def run(day: date):
         following = date.fromordinal(day.toordinal() + 1)

@@ -122,3 +122,11 @@ def test_compacted_counts_equal_the_full_changelog(spark, scratch):
     assert sorted(full.collect()) == sorted(bounded.collect()) == sorted(ratings.view_counts(events).collect())
     assert counts.compact(spark, f"{out}/log", snapshots, keys, "views") == 1
     assert sorted(counts.latest_counts(spark, f"{out}/log", keys, "views", snapshots=snapshots).collect()) == sorted(full.collect())
+
+
+def test_daily_jobs_on_empty_ratings(spark, scratch):
+    from shoprec.plans.daily import next_day_validation
+
+    empty = spark.createDataFrame([], RATING_HISTORY_SCHEMA)
+    assert daily_training_backfill(spark, empty, os.path.join(scratch, "a")).count() == 0
+    assert next_day_validation(spark, empty, os.path.join(scratch, "b")).count() == 0
