@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
@@ -149,14 +150,20 @@ def write_by_source(
 def read_by_source(spark: SparkSession, path: str, schema: StructType, partition_col: str = "source") -> DataFrame:
     """Read back a :func:`write_by_source` folder; the partition folder names give ``partition_col``."""
     data_fields = StructType([f for f in schema.fields if f.name != partition_col])
-    raw = (
-        spark.read.options(**_TEXT_OPTIONS)
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("sep", COMMA)
-        .option("basePath", path)
-        .csv(path)
-    )
+    try:
+        raw = (
+            spark.read.options(**_TEXT_OPTIONS)
+            .option("header", "true")
+            .option("enforceSchema", "false")
+            .option("sep", COMMA)
+            .option("basePath", path)
+            .csv(path)
+        )
+    except AnalysisException:
+        # A write of no rows leaves no partition folders: the table is empty.
+        return spark.createDataFrame([], schema)
+    if partition_col not in raw.columns:
+        return spark.createDataFrame([], schema)
     typed = [_typed(f.name, f) for f in data_fields.fields]
     return raw.select(F.col(partition_col).cast("string").alias(partition_col), *typed).select(
         *[f.name for f in schema.fields]

@@ -165,3 +165,14 @@ def test_column_subset_needs_only_those_columns(spark, scratch):
     assert [tuple(r) for r in rows] == [("view", 7)]
     with pytest.raises(ValueError):
         delimited.read_events(spark, [path], ["event_time"])
+
+
+def test_monthly_jobs_on_an_empty_log(spark, scratch):
+    from shoprec.plans import monthly
+
+    empty = spark.createDataFrame([], EVENT_SCHEMA)
+    names = spark.createDataFrame([(1, "Jan")], "line_no int, source string")
+    merged, missing = monthly.monthly_preprocess(spark, empty, names, os.path.join(scratch, "m"))
+    assert merged.count() == 0 and missing == ["Jan"]
+    monthly.upsert_month_ratings(empty, names, os.path.join(scratch, "u"))
+    assert monthly.read_month_table(spark, os.path.join(scratch, "u")).count() == 0
