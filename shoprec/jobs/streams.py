@@ -31,7 +31,9 @@ def stream_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "views",
     )
     query.awaitTermination()
-    return counts.latest_counts(spark, f"{root}/changelog", ["user_id", "product_id"], "views")
+    return counts.latest_counts(
+        spark, f"{root}/changelog", ["user_id", "product_id"], "views", "user_id bigint, product_id bigint, views bigint, batch_id bigint"
+    )
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,9 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_rows",
     )
     query.awaitTermination()
-    return counts.latest_counts(spark, f"{root}/changelog", ["day", "event_type"], "n_rows")
+    return counts.latest_counts(
+        spark, f"{root}/changelog", ["day", "event_type"], "n_rows", "day date, event_type string, n_rows bigint, batch_id bigint"
+    )
 
 
 def stream_ratings_from_events(spark: SparkSession, data_dir: str) -> DataFrame:

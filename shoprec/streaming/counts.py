@@ -76,7 +76,13 @@ def latest_counts(
     read stays bounded however long the stream has run.
     """
     reader = spark.read.schema(schema) if schema else spark.read
-    log = reader.parquet(changelog).select(*keys, count_name, "batch_id")
+    try:
+        log = reader.parquet(changelog).select(*keys, count_name, "batch_id")
+    except AnalysisException:
+        if schema is None:
+            raise
+        # No batch has been written yet: every count is still empty.
+        log = spark.createDataFrame([], schema).select(*keys, count_name, "batch_id")
     upto = newest_snapshot(spark, snapshots) if snapshots else None
     if upto is not None:
         base = spark.read.parquet(f"{snapshots}/upto={upto}").select(*keys, count_name, F.lit(upto).cast("long").alias("batch_id"))

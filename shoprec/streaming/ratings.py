@@ -14,6 +14,7 @@ its batch commits, and nothing is rewritten that did not change.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,11 @@ class StreamingRatings:
 
     def ratings(self) -> DataFrame:
         """One row per landed purchase with its pair's current view count (0 when none)."""
-        purchases = self.spark.read.parquet(self.purchases)
+        try:
+            purchases = self.spark.read.parquet(self.purchases)
+        except AnalysisException:
+            # Nothing has landed yet.
+            purchases = self.spark.createDataFrame([], "event_time timestamp, user_id bigint, product_id bigint")
         counts = latest_counts(self.spark, self.changelog, PAIR, "views", CHANGELOG_SCHEMA)
         rated = purchases.join(counts, on=PAIR, how="left")
         return rated.select(

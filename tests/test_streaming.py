@@ -130,3 +130,11 @@ def test_daily_jobs_on_empty_ratings(spark, scratch):
     empty = spark.createDataFrame([], RATING_HISTORY_SCHEMA)
     assert daily_training_backfill(spark, empty, os.path.join(scratch, "a")).count() == 0
     assert next_day_validation(spark, empty, os.path.join(scratch, "b")).count() == 0
+
+
+def test_streams_with_no_input_yet(spark, scratch):
+    live = StreamingRatings(spark, os.path.join(scratch, "live"))
+    assert live.ratings().count() == 0
+    assert counts.latest_counts(
+        spark, os.path.join(scratch, "none"), ["user_id", "product_id"], "views", "user_id bigint, product_id bigint, views bigint, batch_id bigint"
+    ).count() == 0
