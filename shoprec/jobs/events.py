@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoprec import tables
 from shoprec.operators import approx, quality, ratings
@@ -82,7 +83,10 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check raw events: write clean and quarantined rows, return the quarantined ones with reasons."""
     root = work_dir(spark, "validated-events")
     quality.write_checked(_events(spark, data_dir), root)
-    per_reason = {r["reason"]: r["n_rows"] for r in quality.reason_counts(spark.read.parquet(root)).collect()}
+    checked = quality.read_clean(spark, root).withColumn("reason", F.lit(None).cast("string")).unionByName(
+        quality.read_quarantine(spark, root)
+    )
+    per_reason = {r["reason"]: r["n_rows"] for r in quality.reason_counts(checked).collect()}
     log.info("rows per check result: %s", per_reason)
     return quality.read_quarantine(spark, root)
 

@@ -25,17 +25,29 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.rating_history(spark, data_dir)
 
 
+def _fit_or_none(train: DataFrame):
+    """The default model fitted on ``train``, or None when there is nothing to learn from."""
+    return None if split.usable(train).isEmpty() else model.fit_als(train, SETTINGS)
+
+
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and item factors of the default model fitted on all usable ratings."""
-    fitted = model.fit_als(split.usable(_ratings(spark, data_dir)), SETTINGS)
+    fitted = _fit_or_none(split.usable(_ratings(spark, data_dir)))
+    if fitted is None:
+        return spark.createDataFrame([], "side string, id int, features array<float>")
     return model.factors(fitted)
 
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later ratings scored by a model fitted on earlier ones (NaN for unseen users or products)."""
     train, test = time_sides(spark, data_dir)
-    fitted = model.fit_als(train, SETTINGS)
-    scored = model.predict(fitted, test.select("event_time", "user_id", "product_id", "rating"), SETTINGS)
+    rows = test.select("event_time", "user_id", "product_id", "rating")
+    fitted = _fit_or_none(train)
+    if fitted is None:
+        # Nothing was learned, so no user or product is known: every prediction is NaN.
+        scored = model.training_frame(rows, SETTINGS).withColumn("prediction", F.lit(float("nan")).cast("float"))
+    else:
+        scored = model.predict(fitted, rows, SETTINGS)
     return scored.select(
         "event_time",
         "user_id",
@@ -48,7 +60,13 @@ def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored and dropped later ratings and the RMSE over the scored ones."""
     train, test = time_sides(spark, data_dir)
-    fitted = model.fit_als(train, SETTINGS)
+    fitted = _fit_or_none(train)
+    if fitted is None:
+        return test.agg(
+            F.lit(0).cast("long").alias("scored"),
+            F.count(F.lit(1)).alias("dropped"),
+            F.lit(None).cast("double").alias("rmse"),
+        )
     return model.rmse_report(fitted, test, SETTINGS)
 
 
@@ -79,7 +97,9 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the default model, save it as 'model' (replacing an earlier copy) and read it back."""
     rows = split.usable(_ratings(spark, data_dir))
-    fitted = model.fit_als(rows, SETTINGS)
+    fitted = _fit_or_none(rows)
+    if fitted is None:
+        return spark.createDataFrame([(None, 0, 0)], "model_path string, users bigint, items bigint")
     folder = work_dir(spark, "models")
     model.save_model(fitted, folder, "model")
     path = model.save_model(fitted, folder, "model")  # a second save replaces the first
@@ -93,7 +113,9 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every known user, the ten products with the highest predicted rating."""
-    fitted = model.fit_als(split.usable(_ratings(spark, data_dir)), SETTINGS)
+    fitted = _fit_or_none(split.usable(_ratings(spark, data_dir)))
+    if fitted is None:
+        return spark.createDataFrame([], "user_id int, rank int, product_id int, score float")
     return model.recommend_top(fitted, 10, SETTINGS)
 
 
@@ -103,8 +125,11 @@ def pair_split_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         split.usable(_ratings(spark, data_dir)), 0.8, 42, key_columns=["user_id", "product_id"]
     )
     train, test = split.side(labelled, "train"), split.side(labelled, "test")
-    fitted = model.fit_als(train, SETTINGS)
-    scored = model.predict(fitted, test, SETTINGS, drop_cold=True)
+    fitted = _fit_or_none(train)
+    if fitted is None:
+        scored = test.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("float"))
+    else:
+        scored = model.predict(fitted, test, SETTINGS, drop_cold=True)
     model_err = F.pow(F.col("rating").cast("double") - F.col("prediction").cast("double"), 2)
     mean = train.select(F.avg(F.col("rating").cast("double"))).scalar()
     mean_err = F.pow(F.col("rating").cast("double") - mean, 2)

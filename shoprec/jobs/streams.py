@@ -66,8 +66,7 @@ def stream_month_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _stream(spark, data_dir)
     query = landing.start_month_landing(events, f"{root}/landed", f"{root}/checkpoint")
     query.awaitTermination()
-    landed = spark.read.parquet(f"{root}/landed")
-    return landed.select(*events.columns)
+    return landing.read_landed_months(spark, f"{root}/landed", events.schema)
 
 
 # Answer SQL (DuckDB, tables as views under their names): the final state of each stream.

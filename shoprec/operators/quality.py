@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoprec.functions import utc_instant
-from shoprec.schemas import KNOWN_EVENT_TYPES
+from shoprec.schemas import EVENT_SCHEMA, KNOWN_EVENT_TYPES
 
 # Month labels of the export files and the calendar month each stands for.
 MONTH_LABELS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -52,12 +54,20 @@ def write_checked(events: DataFrame, path: str) -> None:
     checked.write.mode("overwrite").partitionBy("table").parquet(path)
 
 
+def _read_part(spark, path: str, table: str) -> DataFrame:
+    try:
+        return spark.read.parquet(f"{path.rstrip('/')}/table={table}")
+    except AnalysisException:
+        # No row went to this table, so the write left no folder for it.
+        return spark.createDataFrame([], StructType([*EVENT_SCHEMA.fields, StructField("reason", StringType())]))
+
+
 def read_clean(spark, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path.rstrip('/')}/table=clean").drop("reason")
+    return _read_part(spark, path, "clean").drop("reason")
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path.rstrip('/')}/table=quarantine")
+    return _read_part(spark, path, "quarantine")
 
 
 def reason_counts(checked: DataFrame) -> DataFrame:

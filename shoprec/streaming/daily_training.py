@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -85,6 +86,10 @@ class DailyRetrainer:
         )
 
     def read_report(self) -> DataFrame:
-        df = self.spark.read.parquet(self.reports)
+        """One row per day refitted so far (empty before the first batch)."""
+        try:
+            df = self.spark.read.parquet(self.reports)
+        except AnalysisException:
+            return self.spark.createDataFrame([], REPORT_SCHEMA)
         cols = [c.split(" ")[0] for c in REPORT_SCHEMA.split(", ")]
         return df.select(*cols)

@@ -11,10 +11,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from shoprec.operators.summary import with_day
 from shoprec.schemas import RATING_HISTORY_SCHEMA
@@ -119,10 +120,21 @@ def start_day_landing(
     return writer.start()
 
 
+def read_landed_months(spark: SparkSession, landed: str, schema: StructType) -> DataFrame:
+    """The events landed so far, through the file sink's commit log, in ``schema``'s columns."""
+    try:
+        return spark.read.parquet(landed).select(*schema.names)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_landed_days(spark: SparkSession, landed: str) -> DataFrame:
     """The landed ratings with their ``day`` (the batch id folders are dropped)."""
-    df = spark.read.option("basePath", landed).parquet(landed)
     cols = [f.name for f in RATING_HISTORY_SCHEMA.fields] + ["day"]
+    try:
+        df = spark.read.option("basePath", landed).parquet(landed)
+    except AnalysisException:
+        return spark.createDataFrame([], StructType([*RATING_HISTORY_SCHEMA.fields, StructField("day", DateType())]))
     return df.select(*cols)
 
 
