@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result.
 
     python -m shoprec ratings_from_views /data/shop /data/out/ratings
-    spark-submit --py-files shoprec.zip -m shoprec monthly_preprocess /data/shop /data/out/monthly --format csv
+    spark-submit --py-files shoprec.zip shoprec/__main__.py monthly_preprocess /data/shop /data/out/monthly --format csv
 
 The job reads the stored tables under the data folder; the result is written to the
 output folder (Parquet by default).  Jobs that keep their own outputs (models, landed
