@@ -96,8 +96,8 @@ def factors(model: ALSModel) -> DataFrame:
 
 def predict(model: ALSModel, rows: DataFrame, settings: AlsSettings = AlsSettings(), drop_cold: bool = False) -> DataFrame:
     """Score rows; an unseen user or product gives NaN, or is dropped when ``drop_cold``."""
-    model.setColdStartStrategy("drop" if drop_cold else "nan")
-    return model.transform(training_frame(rows, settings))
+    strategy = {model.coldStartStrategy: "drop" if drop_cold else "nan"}
+    return model.transform(training_frame(rows, settings), strategy)
 
 
 def rmse_report(model: ALSModel, rows: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
