@@ -96,6 +96,27 @@ def read_delimited(
     return raw.select(*[_typed(f.name, f) for f in schema.fields])
 
 
+def read_mixed_headers(spark: SparkSession, paths: Sequence[str], schema: StructType, sep: str | None = None) -> DataFrame:
+    """Read files whose headers list the columns in different orders, binding each by name.
+
+    Files are grouped by their header line (one small read per file, only control data
+    reaches the driver); each group is read as one scan and the groups are unioned.
+    """
+    path_list = list(paths)
+    sep = sep or separator_for(path_list)
+    groups: dict[str, list[str]] = {}
+    for path in path_list:
+        first = spark.read.text(path).limit(1).collect()
+        groups.setdefault(first[0]["value"] if first else "", []).append(path)
+    parts = [read_delimited(spark, group, schema, sep) for header, group in groups.items() if header]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def read_events(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Raw monthly event logs (``.csv``, ``.tsv``, optionally gzipped) as typed events.
 

@@ -176,3 +176,13 @@ def test_monthly_jobs_on_an_empty_log(spark, scratch):
     assert merged.count() == 0 and missing == ["Jan"]
     monthly.upsert_month_ratings(empty, names, os.path.join(scratch, "u"))
     assert monthly.read_month_table(spark, os.path.join(scratch, "u")).count() == 0
+
+
+def test_files_with_different_column_orders(spark, scratch):
+    a = write(os.path.join(scratch, "a.csv"), "user_id,event_type\n7,view\n")
+    b = write(os.path.join(scratch, "b.csv"), "event_type,user_id\npurchase,8\n")
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    schema = StructType([StructField("event_type", StringType()), StructField("user_id", LongType())])
+    rows = sorted(tuple(r) for r in delimited.read_mixed_headers(spark, [a, b], schema).collect())
+    assert rows == [("purchase", 8), ("view", 7)]
