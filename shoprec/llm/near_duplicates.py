@@ -6,9 +6,11 @@ so two texts share a sketch only if they agree on those passages and on their or
 chance follows the edit similarity, not just the common vocabulary.  Texts that share a
 sketch are aligned, and linked if the aligned shingles make up 0.8 of all.
 
-Exact copies are put together first.  Within a group of texts with equal sketches, all are
-aligned with one of them, and only what doesn't match goes on to the next comparison: large
-groups of copies cost one comparison for each text, not one for each pair.
+Exact copies are put together first.  Of the texts that share a sketch, all are compared with
+the one that has most in common with others, their hub.  Texts that this leaves unconnected
+gather round new hubs for as long as that finds links.  A pair shares about ten sketches, most
+of them with few other texts, so it meets in several ways; yet a large group of copies costs a
+comparison for each text and hub, not one for each pair.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ SHINGLE, SIMILARITY = 5, 0.8
 # 32 sketches of 5 shingles: texts of similarity 0.8 share none with a chance of 3 in a million.
 SKETCHES, MINIMA = 32, 5
 PLACE_BITS = np.uint64(24)
+# Texts are only aligned if so many of their smallest shingles agree; a pair of similarity 0.8
+# has 26 of 32 in the mean, and fewer than 15 with a chance of 2 in a million.
+LEAST_AGREEING = 15
 
 
 def labelled_shingles(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +65,14 @@ def labelled_shingles(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     return hashes, begins
 
 
-def order_sketches(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """(text, SKETCHES): each the hash of a text's MINIMA smallest shingles in text order."""
+def order_sketches(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables (text, SKETCHES): the hash of a text's MINIMA smallest shingles in text order, and a byte of the smallest alone."""
     n_texts = len(begins)
     text = np.repeat(np.arange(n_texts), np.diff(np.append(begins, len(hashes))))
     place = (np.arange(len(hashes)) - begins[text]).astype(np.uint64)
     low = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
     none = np.uint64(0xFFFFFFFFFFFFFFFF)
-    keys = np.empty((n_texts, SKETCHES), np.uint64)
+    keys, outline = np.empty((n_texts, SKETCHES), np.uint64), np.empty((n_texts, SKETCHES), np.uint8)
     with np.errstate(over="ignore"):
         for s in range(SKETCHES):
             ranked = (hashes ^ (MIX * np.uint64(2 * s + 1))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -77,6 +82,8 @@ def order_sketches(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
             places = np.full((n_texts, MINIMA), none)
             for m in range(MINIMA):
                 least = np.minimum.reduceat(ranked, begins)
+                if m == 0:
+                    outline[:, s] = (least >> PLACE_BITS) & np.uint64(255)
                 found = least != none
                 places[found, m] = least[found] & low
                 ranked[begins[found] + places[found, m].astype(np.int64)] = none
@@ -88,7 +95,7 @@ def order_sketches(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
                 key = (key ^ np.where(there, hashes[at], none)) * MIX
                 key ^= key >> np.uint64(29)
             keys[:, s] = key
-    return keys
+    return keys, outline
 
 
 def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -105,13 +112,14 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ids = batch.column(0)
         for rows, offsets, words in word_hashes(batch.column(1)):
             hashes, begins = labelled_shingles(words, offsets)
-            keys = order_sketches(hashes, begins)
+            keys, outline = order_sketches(hashes, begins)
             with np.errstate(over="ignore"):
                 place = np.arange(len(hashes)).astype(np.uint64) - np.repeat(begins, np.diff(np.append(begins, len(hashes)))).astype(np.uint64)
                 exact = [np.add.reduceat((hashes ^ (place * c)) * (hashes | np.uint64(1)), begins) for c in (MIX, np.uint64(0xC2B2AE3D27D4EB4F))]
-            lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * SKETCHES, pa.array(keys.ravel().view(np.int64)))
+            ends = np.arange(len(rows) + 1, dtype=np.int32) * SKETCHES
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x.ravel())) for x in (keys.view(np.int64), outline.view(np.int8))]
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows)), *(pa.array(e.view(np.int64)) for e in exact), lists], ["id", "copy_a", "copy_b", "keys"]
+                [ids.take(pa.array(rows)), *(pa.array(e.view(np.int64)) for e in exact), *lists], ["id", "copy_a", "copy_b", "keys", "outline"]
             )
 
 
@@ -184,47 +192,69 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``class_id`` (the smallest id of its class) and ``class_size``.
+def _links(plain: DataFrame, sketches: DataFrame, id_type: T.DataType) -> DataFrame | None:
+    """(id, hub): similar texts, enough of them to connect every class; None without any.
 
-    Words are compared without case or punctuation.  A null or a text without words is alone
-    in its class; rows without an id are left out; rows that repeat an id share a class.
+    sketches: (id, keys, outline) of texts that all differ.
     """
-    plain = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    id_type = plain.schema["id"].dataType
-    longs = [T.StructField(c, T.LongType()) for c in ("copy_a", "copy_b")]
-    schema = T.StructType([T.StructField("id", id_type), *longs, T.StructField("keys", T.ArrayType(T.LongType()))])
-    sketches = stored(plain.mapInArrow(_sketch_batches, schema), "sketches")
-
-    copies = sketches.groupBy("copy_a", "copy_b").agg(F.min("id").alias("first"))
-    first_of = stored(sketches.select("id", "copy_a", "copy_b").join(copies, ["copy_a", "copy_b"]).select("id", "first").distinct(), "copies")
-    different = sketches.join(first_of.where("id = first").select("id"), "id", "left_semi").dropDuplicates(["id"])
-    buckets = different.select("id", F.explode("keys").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    waiting = stored(buckets.join(shared.select("key", "hub"), "key").where("id != hub"), "buckets")
-
+    keys = sketches.select("id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(keys.join(shared, "key"), "members")
+    about = members.groupBy("id").agg(F.sum("n").alias("weight")).join(sketches.select("id", "outline"), "id")
+    waiting = members.join(about, "id").select("key", "id", "weight", "outline", F.col("id").alias("part"))
+    waiting = stored(waiting, "waiting")
     words = stored(
-        prefilter(plain, F.col("id"), waiting.select("id").union(waiting.select("hub")), F.col("id"))
+        prefilter(plain, F.col("id"), waiting, F.col("id"))
         .mapInArrow(_word_batches, T.StructType([T.StructField("id", id_type), T.StructField("words", T.BinaryType())]))
         .dropDuplicates(["id"]),
         "words",
     )
+    hub_words = words.select(F.col("id").alias("hub"), F.col("words").alias("hub_words"))
     pair_schema = T.StructType([T.StructField("id", id_type), T.StructField("hub", id_type)])
+    agreeing = F.size(F.filter(F.zip_with("outline", "hub_outline", lambda a, b: a == b), lambda same: same))
     links = None
-    while not waiting.isEmpty():
+    while True:
+        hubs = waiting.groupBy("key").agg(F.max(F.struct("weight", "id", "outline", "part")).alias("hub"))
+        hubs = hubs.select("key", F.col("hub.id").alias("hub"), F.col("hub.outline").alias("hub_outline"), F.col("hub.part").alias("hub_part"))
+        hubs = stored(hubs, "hubs")
         pairs = (
-            waiting.select("id", "hub")
+            waiting.join(hubs, "key")
+            .where((F.col("part") != F.col("hub_part")) & (agreeing >= LEAST_AGREEING))
+            .select("id", "hub")
             .distinct()
             .join(words, "id")
-            .join(words.select(F.col("id").alias("hub"), F.col("words").alias("hub_words")), "hub")
+            .join(hub_words, "hub")
             .select("id", "hub", "words", "hub_words")
         )
         found = stored(pairs.mapInArrow(_aligned_batches, pair_schema), "links")
+        if found.isEmpty():
+            return links
         links = found if links is None else links.union(found)
-        # What isn't linked to its bucket's hub may still match others there.
-        rest = waiting.join(found, ["id", "hub"], "left_anti").select("id", "key")
-        hubs = rest.groupBy("key").agg(F.min("id").alias("hub"))
-        waiting = stored(rest.join(hubs, "key").where("id != hub"), "buckets")
+        parts = stored(connected(links), "parts")
+        hub_parts = parts.select(F.col("id").alias("hub"), F.col("component").alias("hub_part"))
+        met = hubs.select("key", "hub").join(hub_parts, "hub", "left").select("key", F.coalesce("hub_part", "hub").alias("met"))
+        waiting = waiting.drop("part").join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).join(met, "key")
+        waiting = waiting.where("part != met").select("key", "id", "weight", "outline", "part")
+        waiting = stored(waiting, "waiting")
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, ``class_id`` (the smallest id of its class) and ``class_size``.
+
+    Words are compared without case or punctuation.  A null or a text without words is alone
+    in its class; rows without an id are left out; rows that repeat an id share a class, that of
+    the text with the earliest copy.
+    """
+    plain = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    id_type = plain.schema["id"].dataType
+    longs = [T.StructField(c, T.LongType()) for c in ("copy_a", "copy_b")]
+    lists = [T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("outline", T.ArrayType(T.ByteType()))]
+    sketches = stored(plain.mapInArrow(_sketch_batches, T.StructType([T.StructField("id", id_type), *longs, *lists])), "sketches")
+
+    copies = sketches.groupBy("copy_a", "copy_b").agg(F.min("id").alias("first"))
+    first_of = stored(sketches.select("id", "copy_a", "copy_b").join(copies, ["copy_a", "copy_b"]).groupBy("id").agg(F.min("first").alias("first")), "copies")
+    different = sketches.join(first_of.where("id != first").select("id"), "id", "left_anti").dropDuplicates(["id"])
+    links = _links(plain, different.select("id", "keys", "outline"), id_type)
 
     classes = first_of.select("id", "first", F.col("first").alias("class_id"))
     if links is not None:
