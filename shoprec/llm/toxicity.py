@@ -26,7 +26,7 @@ TRIGRAMS, SLOT_BITS = 8192, 17
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 # Bounds of the training sample: texts of either label, and the length of each.
-SAMPLE_PER_LABEL, SAMPLE_CHARS = 1500, 20_000
+SAMPLE_PER_LABEL, SAMPLE_CHARS = 1200, 10_000
 
 
 def _letter_codes() -> np.ndarray:
@@ -51,6 +51,20 @@ class Words:
     pieces: np.ndarray
     begins: np.ndarray
 
+    def of_pieces(self, low: int, high: int) -> "Words":
+        """The words of pieces ``low`` up to ``high``, which are numbered from 0 again."""
+        a, b = np.searchsorted(self.pieces, [low, high])
+        ends = np.append(self.offsets, len(self.trigrams))
+        return Words(self.hashes[a:b], self.trigrams[ends[a] : ends[b]], self.offsets[a:b] - ends[a], self.pieces[a:b] - low, self.begins[a:b])
+
+    @staticmethod
+    def joined(parts: list["Words"], n_pieces: list[int]) -> "Words":
+        letters = np.cumsum([0, *(len(p.trigrams) for p in parts)])
+        pieces = np.cumsum([0, *n_pieces])
+        shifted = [(p.offsets + a, p.pieces + b) for p, a, b in zip(parts, letters, pieces)]
+        whole = [np.concatenate(x) for x in zip(*((p.hashes, p.trigrams, *s, p.begins) for p, s in zip(parts, shifted)))]
+        return Words(*whole)
+
 
 def split_words(starts: np.ndarray, data: np.ndarray) -> Words:
     codes = np.take(CODES, data)
@@ -59,12 +73,12 @@ def split_words(starts: np.ndarray, data: np.ndarray) -> Words:
     letters = np.flatnonzero(inside)
     if not len(begins):
         none = np.zeros(0, np.int64)
-        return Words(none.astype(np.uint64), none, none, none, none)
+        return Words(none.astype(np.uint64), none.astype(np.int32), none, none, none)
     wide = codes.astype(np.int32)
     before = np.concatenate(([0], wide[:-1]))
     earlier = np.where(before > 0, np.concatenate(([0, 0], wide[:-2])), 0)
     grams = (earlier * 7919 + before * 263 + wide) * 40503
-    trigrams = ((grams ^ (grams >> 15)) & (TRIGRAMS - 1))[letters]
+    trigrams = ((grams ^ (grams >> 15)) & (TRIGRAMS - 1)).astype(np.int32)[letters]
     offsets = np.searchsorted(letters, begins)
     lengths = np.diff(np.append(offsets, len(letters)))
     place = np.arange(len(letters)) - np.repeat(offsets, lengths)
@@ -251,13 +265,17 @@ def fit(texts: list[str | None], labels: list[int], clean_weight: float = 1.0, t
     labels there is nothing to learn and every score is far below the threshold.
     """
     y = np.array(labels, np.float32)
-    chunk = list(byte_chunks(pa.array(texts, pa.string()), chunk_bytes=1 << 40, whole=True))
-    if not chunk or y.min() == y.max():
+    if not texts or y.min() == y.max():
         network = GatedNetwork.fresh(np.zeros(0, np.uint64), seed)
         network.scale, network.shift = 0.0, -4.0
         return network
-    _, starts, data = chunk[0]
-    words = split_words(starts, data)
+    chunks = [(split_words(starts, data), len(rows)) for rows, starts, data in byte_chunks(pa.array(texts, pa.string()), whole=True)]
+    words = Words.joined(*map(list, zip(*chunks)))
+
+    def window_logits() -> np.ndarray:
+        parts = (words.of_pieces(i, i + 50) for i in range(0, len(y), 50))
+        return np.concatenate([network.window_logits(p, min(50, len(y) - i * 50))[0] for i, p in enumerate(parts)])
+
     pairs = np.unique(np.stack((words.hashes, words.pieces.astype(np.uint64))), axis=1)[0]
     hashes, in_texts = np.unique(pairs, return_counts=True)
     order = np.argsort(-in_texts, kind="stable")
@@ -274,11 +292,11 @@ def fit(texts: list[str | None], labels: list[int], clean_weight: float = 1.0, t
         for i in range(0, len(chosen), 256):
             part = chosen[i : i + 256]
             network.learn(words, first[part], owner[part], y[owner[part]], 0.02 * 0.85**epoch)
-        rank, _ = network.window_logits(words, len(y))
+        rank = window_logits()
         if epoch < 3:  # keep exploring while the network is still poor
             rank = rank + rng.standard_normal(len(rank)) * (3 - epoch) * 0.3
     highest = np.full(len(y), -np.inf)
-    np.maximum.at(highest, owner, network.window_logits(words, len(y))[0])
+    np.maximum.at(highest, owner, window_logits())
     network.shift = np.log(threshold / (1 - threshold)) - best_cut(highest, y, clean_weight)
     network.adam = {}
     return network
