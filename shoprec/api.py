@@ -20,11 +20,17 @@ from shoprec.operators import ratings, summary, tuning
 from shoprec.operators.ids import cast_ids, shift_by_global_min
 from shoprec.operators.model import AlsSettings
 from shoprec.sources.delimited import read_delimited
+from shoprec.sources.ingest import read_logs_with_source
 from shoprec.schemas import EVENT_SCHEMA
 
 
 def load_dataframe(spark: SparkSession, paths: str | Sequence[str], schema=EVENT_SCHEMA) -> DataFrame:
-    """Read one or many '.csv'/'.tsv' files (optionally gzipped) with a header into ``schema``."""
+    """Read one or many '.csv'/'.tsv' files (optionally gzipped) with a header into ``schema``.
+
+    Raw event logs need no ``source`` column: the month is taken from the file's name.
+    """
+    if schema is EVENT_SCHEMA:
+        return read_logs_with_source(spark, [paths] if isinstance(paths, str) else paths)
     return read_delimited(spark, paths, schema)
 
 

@@ -9,10 +9,10 @@ the block counts are explicit because they change the result.
 from __future__ import annotations
 
 import secrets
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoprec.operators.ids import cast_ids
@@ -21,6 +21,7 @@ DEFAULT_RANK = 10
 DEFAULT_ITERATIONS = 10
 DEFAULT_REG_PARAM = 0.1
 DEFAULT_SEED = 42
+DEFAULT_BLOCKS = 10
 
 
 @dataclass(frozen=True)
@@ -29,28 +30,14 @@ class AlsSettings:
     max_iter: int = DEFAULT_ITERATIONS
     reg_param: float = DEFAULT_REG_PARAM
     seed: int = DEFAULT_SEED
-    blocks: int | None = None  # None: the cluster's default parallelism, capped
+    # Factor blocks per side.  They change the result, so neither the machine nor the input sets them.
+    blocks: int = DEFAULT_BLOCKS
     user_col: str = "user_id"
     item_col: str = "product_id"
     rating_col: str = "rating"
 
 
-# Ratings per factor block below which more blocks only add scheduling overhead.
-ROWS_PER_BLOCK = 200_000
-
-
-def default_blocks(spark: SparkSession, cap: int = 256) -> int:
-    """Factor blocks per side: one per core, capped to keep per-iteration shuffles small."""
-    return max(1, min(cap, spark.sparkContext.defaultParallelism))
-
-
-def blocks_for_rows(spark: SparkSession, rows: int) -> int:
-    """Blocks for a fit of ``rows`` ratings: enough to spread the work, never more than the cores."""
-    return max(1, min(default_blocks(spark), -(-rows // ROWS_PER_BLOCK)))
-
-
-def als_estimator(spark: SparkSession, settings: AlsSettings, cold_start: str = "nan") -> ALS:
-    blocks = settings.blocks or default_blocks(spark)
+def als_estimator(settings: AlsSettings, cold_start: str = "nan") -> ALS:
     return ALS(
         rank=settings.rank,
         maxIter=settings.max_iter,
@@ -60,8 +47,8 @@ def als_estimator(spark: SparkSession, settings: AlsSettings, cold_start: str =
         userCol=settings.user_col,
         itemCol=settings.item_col,
         ratingCol=settings.rating_col,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=settings.blocks,
+        numItemBlocks=settings.blocks,
         coldStartStrategy=cold_start,
         nonnegative=False,
     )
@@ -75,16 +62,8 @@ def training_frame(ratings: DataFrame, settings: AlsSettings = AlsSettings()) ->
 
 
 def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings(), cold_start: str = "nan") -> ALSModel:
-    """Fit ALS on usable rows of ``train`` (an empty train set raises in MLlib).
-
-    Without an explicit block count, the blocks are sized from the number of training
-    rows (one count job), so small fits are not split into more tasks than they need.
-    """
-    spark = train.sparkSession
-    frame = training_frame(train, settings)
-    if settings.blocks is None:
-        settings = replace(settings, blocks=blocks_for_rows(spark, frame.count()))
-    return als_estimator(spark, settings, cold_start).fit(frame)
+    """Fit ALS on usable rows of ``train`` (an empty train set raises in MLlib)."""
+    return als_estimator(settings, cold_start).fit(training_frame(train, settings))
 
 
 def factors(model: ALSModel) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shoprec.sources.missing import raise_unless_missing
 from shoprec.functions import utc_instant
 from shoprec.schemas import EVENT_SCHEMA, KNOWN_EVENT_TYPES
 
@@ -57,7 +58,8 @@ def write_checked(events: DataFrame, path: str) -> None:
 def _read_part(spark, path: str, table: str) -> DataFrame:
     try:
         return spark.read.parquet(f"{path.rstrip('/')}/table={table}")
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         # No row went to this table, so the write left no folder for it.
         return spark.createDataFrame([], StructType([*EVENT_SCHEMA.fields, StructField("reason", StringType())]))
 

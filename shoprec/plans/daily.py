@@ -12,13 +12,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoprec.operators.model import AlsSettings, blocks_for_rows, fit_als, rmse_report, rmse_value, save_model
+from shoprec.operators.model import AlsSettings, fit_als, rmse_report, rmse_value, save_model
 from shoprec.operators.split import train_test_split, usable
 from shoprec.operators.summary import with_day
 
@@ -82,7 +82,6 @@ def fit_day(
     if n_train == 0:
         return day, None, False
     test = day_rows.where(F.col("split") == "test")
-    settings = replace(settings, blocks=settings.blocks or blocks_for_rows(spark, n_train))
     model = fit_als(train, settings)
     save_model(model, model_root, f"day={day.isoformat()}")
     rmse = rmse_value(model, test, settings)
@@ -94,17 +93,18 @@ def fit_day(
 def fit_days(
     spark: SparkSession,
     split_table: str,
+    schema: StructType,
     days: Iterable[date],
     model_root: str,
     settings: AlsSettings = AlsSettings(),
     parallelism: int = 16,
 ) -> DataFrame:
-    """Refit the given days from a day-partitioned split table; one metrics row per day.
+    """Refit the given days from a day-partitioned split table of ``schema``; one metrics row per day.
 
     The training rows of every day are counted in one job up front (one small row per
     day), so each day's fit starts without a count of its own.
     """
-    table = spark.read.parquet(split_table)
+    table = spark.read.schema(schema).parquet(split_table)
     wanted = sorted(set(days))
     per_day = side_counts(table.where(F.col("day").isin(wanted)))
     n_train = {r["day"]: r["train_rows"] for r in per_day.select("day", "train_rows").collect()}
@@ -123,7 +123,7 @@ def fit_days(
 
 def write_split_table(split: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write labelled rows partitioned by day; dynamic overwrite replaces only the days written."""
-    split.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    split.hint("rebalance", "day").write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def report(counts: DataFrame, sides: DataFrame, fits: DataFrame) -> DataFrame:
@@ -159,9 +159,11 @@ def daily_training_backfill(
     days = [r["day"] for r in counts.select("day").collect()]
     if not days:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    write_split_table(split_by_day(ratings, train_fraction, settings.seed), split_table)
-    fits = fit_days(spark, split_table, days, f"{root}/models", settings, parallelism)
-    sides = side_counts(spark.read.parquet(split_table))
+    split = split_by_day(ratings, train_fraction, settings.seed)
+    write_split_table(split, split_table)
+    fits = fit_days(spark, split_table, split.schema, days, f"{root}/models", settings, parallelism)
+    # Days without a usable row leave no folder, so the schema is given, not inferred.
+    sides = side_counts(spark.read.schema(split.schema).parquet(split_table))
     return report(counts, sides, fits)
 
 
@@ -183,7 +185,7 @@ def next_day_validation(
     """
     table = f"{work_root.rstrip('/')}/usable"
     rows = with_day(usable(ratings)).where(F.col("day").isNotNull())
-    rows.select("day", "user_id", "product_id", "rating").write.mode("overwrite").partitionBy("day").parquet(table)
+    rows.select("day", "user_id", "product_id", "rating").hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(table)
     sizes = {r["day"]: r["n"] for r in rows.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return spark.createDataFrame([], NEXT_DAY_SCHEMA)
@@ -193,10 +195,7 @@ def next_day_validation(
         following = date.fromordinal(day.toordinal() + 1)
         n_train = sizes[day]
         test = landed.where(F.col("day") == F.lit(following))
-        model = fit_als(
-            landed.where(F.col("day") == F.lit(day)),
-            replace(settings, blocks=settings.blocks or blocks_for_rows(spark, n_train)),
-        )
+        model = fit_als(landed.where(F.col("day") == F.lit(day)), settings)
         report = rmse_report(model, test, settings).first()
         model.userFactors.unpersist()
         model.itemFactors.unpersist()

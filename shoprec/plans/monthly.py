@@ -8,6 +8,7 @@ dynamic partition overwrite, so a rerun replaces exactly the months it processes
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,22 @@ from pyspark.sql import functions as F
 from shoprec.operators.ids import purchase_offsets, shift_by_group_min
 from shoprec.operators.ratings import ratings_from_views
 from shoprec.operators.summary import with_day
-from shoprec.schemas import MONTHLY_RATING_SCHEMA
+from shoprec.schemas import MONTHLY_RATING_SCHEMA, PURCHASE
+from shoprec.functions.columns import exact_type
 from shoprec.sources.delimited import (
+    RATING_TIME_FORMAT,
     read_by_source,
     read_merged,
     write_by_source,
     write_lines,
     write_merged,
+    writer,
 )
 from shoprec.sources.manifest import manifest_names, names_without_data, select_sources
 
 ID_COLUMNS = ["product_id", "category_id", "user_id"]
+# Characters that partition folders carry as they are, besides letters and digits.
+UNESCAPED = " !$&()+,-.;<>@_`|}~"
 MONTHLY_COLUMNS = [f.name for f in MONTHLY_RATING_SCHEMA.fields]
 
 
@@ -70,14 +76,23 @@ def monthly_preprocess(
     names = manifest_names(manifest)
     missing = [r["source"] for r in names_without_data(events, names).collect()]
     outputs = MonthlyOutputs.under(out_root)
-    ratings = monthly_ratings(select_sources(events, names))
-    write_by_source(ratings, outputs.by_source)
+    write_months(select_sources(events, names), names, outputs.by_source)
     # The merged table and the day list are built from the written months, not recomputed.
     merged = merge_sources(spark, outputs.by_source, names, outputs.merged)
     write_lines(day_list(merged), "day", outputs.days)
     return merged, missing
 
 
+def write_months(events: DataFrame, names: DataFrame, path: str) -> None:
+    """Write the ratings of every named month to its folder, replacing all earlier rows of that month."""
+    ratings = monthly_ratings(events)
+    write_by_source(ratings, path)
+    # A month without purchases has no row that would replace its folder.
+    bought = events.where(exact_type(PURCHASE)).select("source").distinct()
+    for row in names.join(bought, "source", "left_anti").collect():
+        writer(ratings.drop("source").limit(0), timestamp_format=RATING_TIME_FORMAT).mode("overwrite").csv(f"{path}/source={quote(row['source'], safe=UNESCAPED)}")
+
+
 def merge_sources(spark: SparkSession, by_source: str, names: DataFrame, merged: str, mode: str = "overwrite") -> DataFrame:
     """Union the named months' folders into one merged table with a single header; return it.
 
@@ -95,7 +110,7 @@ def merge_sources(spark: SparkSession, by_source: str, names: DataFrame, merged:
 def upsert_month_ratings(events: DataFrame, manifest: DataFrame, table: str) -> None:
     """Load the manifest's months into a source-partitioned table, replacing each month's rows."""
     names = manifest_names(manifest)
-    write_by_source(monthly_ratings(select_sources(events, names)), table)
+    write_months(select_sources(events, names), names, table)
 
 
 def restore_raw_ids(monthly: DataFrame, offsets: DataFrame) -> DataFrame:

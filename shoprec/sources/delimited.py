@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from shoprec.sources.missing import raise_unless_missing
 from shoprec.schemas import EVENT_SCHEMA, RATING_HISTORY_SCHEMA
 
 COMMA = ","
@@ -106,7 +107,7 @@ def read_mixed_headers(spark: SparkSession, paths: Sequence[str], schema: Struct
     sep = sep or separator_for(path_list)
     groups: dict[str, list[str]] = {}
     for path in path_list:
-        first = spark.read.text(path).limit(1).collect()
+        first = spark.read.text(path).where("trim(value) != ''").limit(1).collect()
         groups.setdefault(first[0]["value"] if first else "", []).append(path)
     parts = [read_delimited(spark, group, schema, sep) for header, group in groups.items() if header]
     if not parts:
@@ -180,13 +181,17 @@ def read_by_source(spark: SparkSession, path: str, schema: StructType, partition
             .option("basePath", path)
             .csv(path)
         )
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         # A write of no rows leaves no partition folders: the table is empty.
         return spark.createDataFrame([], schema)
     if partition_col not in raw.columns:
         return spark.createDataFrame([], schema)
     typed = [_typed(f.name, f) for f in data_fields.fields]
-    return raw.select(F.col(partition_col).cast("string").alias(partition_col), *typed).select(
+    # Read again with declared strings: inferred, the folder of month 01 would become month 1.
+    strings = ", ".join(f"`{c}` string" for c in raw.columns)
+    raw = spark.read.options(**_TEXT_OPTIONS).option("header", "true").option("enforceSchema", "false").schema(strings).csv(path)
+    return raw.select(partition_col, *typed).select(
         *[f.name for f in schema.fields]
     )
 
@@ -208,9 +213,11 @@ def write_merged(
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
+    spark = df.sparkSession
+    if mode == "append":
+        df = _in_stored_order(df, path, sep)
     writer(df, sep, False, timestamp_format).mode(mode).csv(path)
     header = sep.join(df.columns)
-    spark = df.sparkSession
     (
         spark.createDataFrame([(header,)], "value string")
         .coalesce(1)
@@ -219,6 +226,19 @@ def write_merged(
     )
 
 
+def _in_stored_order(df: DataFrame, path: str, sep: str) -> DataFrame:
+    """``df`` with its columns in the order of the table at ``path``, if there is one."""
+    try:
+        stored = df.sparkSession.read.text(f"{path.rstrip('/')}/{HEADER_FOLDER}").first()
+    except AnalysisException as error:
+        raise_unless_missing(error)
+        return df
+    names = stored["value"].split(sep)
+    if sorted(names) != sorted(df.columns):
+        raise ValueError(f"{path} has the columns {names}, not {df.columns}")
+    return df.select(*names)
+
+
 def read_merged(spark: SparkSession, path: str, schema: StructType, sep: str = COMMA) -> DataFrame:
     """Read a :func:`write_merged` table, binding columns by the names in its header."""
     header_line = spark.read.text(f"{path.rstrip('/')}/{HEADER_FOLDER}").first()

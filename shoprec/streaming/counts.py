@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
+from shoprec.sources.missing import raise_unless_missing
 from shoprec.functions import exact_type, utc_day
 from shoprec.schemas import VIEW
 
@@ -78,7 +79,8 @@ def latest_counts(
     reader = spark.read.schema(schema) if schema else spark.read
     try:
         log = reader.parquet(changelog).select(*keys, count_name, "batch_id")
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         if schema is None:
             raise
         # No batch has been written yet: every count is still empty.
@@ -95,7 +97,8 @@ def newest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
     spark.catalog.refreshByPath(snapshots)
     try:
         folders = spark.read.format("binaryFile").load(snapshots).select("upto")
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return None
     return folders.select(F.max("upto")).first()[0]
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoprec.sources.missing import raise_unless_missing
 from shoprec.operators.model import AlsSettings
 from shoprec.plans.daily import REPORT_SCHEMA, day_counts, fit_days, report, side_counts, split_by_day, write_split_table
 from shoprec.streaming.landing import file_stream, read_landed_days, start_day_landing
@@ -60,10 +61,11 @@ class DailyRetrainer:
         if not days:
             return
         ratings = read_landed_days(self.spark, self.landed).where(F.col("day").isin(days)).drop("day")
-        write_split_table(split_by_day(ratings, self.train_fraction, self.settings.seed), self.split_table)
-        fits = fit_days(self.spark, self.split_table, days, self.models, self.settings, self.parallelism)
-        split = self.spark.read.parquet(self.split_table).where(F.col("day").isin(days))
-        rows = report(day_counts(ratings), side_counts(split), fits)
+        split = split_by_day(ratings, self.train_fraction, self.settings.seed)
+        write_split_table(split, self.split_table)
+        fits = fit_days(self.spark, self.split_table, split.schema, days, self.models, self.settings, self.parallelism)
+        written = self.spark.read.schema(split.schema).parquet(self.split_table).where(F.col("day").isin(days))
+        rows = report(day_counts(ratings), side_counts(written), fits)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -89,7 +91,8 @@ class DailyRetrainer:
         """One row per day refitted so far (empty before the first batch)."""
         try:
             df = self.spark.read.parquet(self.reports)
-        except AnalysisException:
+        except AnalysisException as error:
+            raise_unless_missing(error)
             return self.spark.createDataFrame([], REPORT_SCHEMA)
         cols = [c.split(" ")[0] for c in REPORT_SCHEMA.split(", ")]
         return df.select(*cols)

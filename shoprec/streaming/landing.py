@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
+from shoprec.sources.missing import raise_unless_missing
 from shoprec.operators.summary import with_day
 from shoprec.schemas import RATING_HISTORY_SCHEMA
 
 log = logging.getLogger(__name__)
 
+# Longer than any file can be older than the newest: late-stamped files are always read.
+NO_AGE_LIMIT = "1000000d"
+
 
 def file_stream(
     spark: SparkSession,
@@ -29,13 +33,13 @@ def file_stream(
     schema: StructType,
     files_per_batch: int | None = None,
     fmt: str = "parquet",
-    max_file_age: str = "3650d",
+    max_file_age: str = NO_AGE_LIMIT,
 ) -> DataFrame:
     """A stream of the files under ``path`` (a folder or a glob), oldest first.
 
     ``files_per_batch`` bounds each micro-batch, so a backlog is worked off in steps
-    and a file's rows always arrive together.  ``max_file_age`` is generous so that a
-    late file, older than the newest one seen, is still picked up after a restart.
+    and a file's rows always arrive together.  By default no file is too old, so
+    a late one is still picked up after a restart.
     """
     reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", max_file_age)
     if files_per_batch:
@@ -73,7 +77,7 @@ def land_day_batch(batch: DataFrame, batch_id: int, landed: str, touched_log: st
     rows = with_day(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
     try:
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", "day").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "batch_id")
             .parquet(landed)
@@ -123,8 +127,11 @@ def start_day_landing(
 def read_landed_months(spark: SparkSession, landed: str, schema: StructType) -> DataFrame:
     """The events landed so far, through the file sink's commit log, in ``schema``'s columns."""
     try:
-        return spark.read.parquet(landed).select(*schema.names)
-    except AnalysisException:
+        spark.read.parquet(landed).select(*schema.names)
+        # Declared types keep a month such as 01 as it is.
+        return spark.read.schema(schema).parquet(landed)
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return spark.createDataFrame([], schema)
 
 
@@ -133,7 +140,8 @@ def read_landed_days(spark: SparkSession, landed: str) -> DataFrame:
     cols = [f.name for f in RATING_HISTORY_SCHEMA.fields] + ["day"]
     try:
         df = spark.read.option("basePath", landed).parquet(landed)
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return spark.createDataFrame([], StructType([*RATING_HISTORY_SCHEMA.fields, StructField("day", DateType())]))
     return df.select(*cols)
 

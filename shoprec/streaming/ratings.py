@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoprec.sources.missing import raise_unless_missing
 from shoprec.functions import exact_type
 from shoprec.schemas import PURCHASE
 from shoprec.streaming.counts import latest_counts, start_running_count, view_stream
@@ -51,7 +52,8 @@ class StreamingRatings:
         """One row per landed purchase with its pair's current view count (0 when none)."""
         try:
             purchases = self.spark.read.parquet(self.purchases)
-        except AnalysisException:
+        except AnalysisException as error:
+            raise_unless_missing(error)
             # Nothing has landed yet.
             purchases = self.spark.createDataFrame([], "event_time timestamp, user_id bigint, product_id bigint")
         counts = latest_counts(self.spark, self.changelog, PAIR, "views", CHANGELOG_SCHEMA)

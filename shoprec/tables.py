@@ -47,5 +47,6 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "1000000d")
         .parquet(f"{path[:-1]}[{path[-1]}]")
     )
