@@ -175,25 +175,23 @@ def _aligned_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def connected(links: DataFrame) -> DataFrame:
     """(id, component) of everything in ``links`` (id, hub): the smallest id that it is linked to."""
-    edges = stored(links.select("id", F.col("hub").alias("other")).union(links.select("hub", "id")).distinct(), "edges")
+    edges = stored(links.select("id", F.col("hub").alias("other")).union(links.select("hub", "id")), "edges")
     labels = edges.groupBy("id").agg(F.least(F.first("id"), F.min("other")).alias("component"))
     while True:
         labels = labels.checkpoint()
-        nearby = edges.join(labels.select(F.col("id").alias("other"), "component"), "other").groupBy("id").agg(F.min("component").alias("nearby"))
-        roots = labels.select(F.col("id").alias("component"), F.col("component").alias("root"))
-        step = (
-            labels.join(nearby, "id")
-            .join(roots, "component")
-            .select("id", F.least("nearby", "root").alias("component"), (F.least("nearby", "root") < F.col("component")).alias("moved"))
-            .checkpoint()
-        )
+        of_others = labels.select(F.col("id").alias("other"), F.col("component").alias("near"))
+        nearby = edges.join(of_others, "other").groupBy("id").agg(F.min("near").alias("near"))
+        step = labels.join(nearby, "id").select("id", F.least("near", "component").alias("component"), (F.col("near") < F.col("component")).alias("moved")).checkpoint()
         labels = step.select("id", "component")
         if step.where("moved").isEmpty():
             return labels
+        # Follow each label to the label of the text it names, which halves long chains.
+        roots = labels.select(F.col("id").alias("component"), F.col("component").alias("root"))
+        labels = labels.join(roots, "component").select("id", F.col("root").alias("component"))
 
 
-def _links(plain: DataFrame, sketches: DataFrame, id_type: T.DataType) -> DataFrame | None:
-    """(id, hub): similar texts, enough of them to connect every class; None without any.
+def _components(plain: DataFrame, sketches: DataFrame, id_type: T.DataType) -> DataFrame | None:
+    """(id, component) of every text that is similar to another; None without any.
 
     sketches: (id, keys, outline) of texts that all differ.
     """
@@ -203,32 +201,25 @@ def _links(plain: DataFrame, sketches: DataFrame, id_type: T.DataType) -> DataFr
     about = members.groupBy("id").agg(F.sum("n").alias("weight")).join(sketches.select("id", "outline"), "id")
     waiting = members.join(about, "id").select("key", "id", "weight", "outline", F.col("id").alias("part"))
     waiting = stored(waiting, "waiting")
-    words = stored(
-        prefilter(plain, F.col("id"), waiting, F.col("id"))
-        .mapInArrow(_word_batches, T.StructType([T.StructField("id", id_type), T.StructField("words", T.BinaryType())]))
-        .dropDuplicates(["id"]),
-        "words",
-    )
-    hub_words = words.select(F.col("id").alias("hub"), F.col("words").alias("hub_words"))
+    word_schema = T.StructType([T.StructField("id", id_type), T.StructField("words", T.BinaryType())])
     pair_schema = T.StructType([T.StructField("id", id_type), T.StructField("hub", id_type)])
     agreeing = F.size(F.filter(F.zip_with("outline", "hub_outline", lambda a, b: a == b), lambda same: same))
-    links = None
+    links = parts = None
     while True:
         hubs = waiting.groupBy("key").agg(F.max(F.struct("weight", "id", "outline", "part")).alias("hub"))
         hubs = hubs.select("key", F.col("hub.id").alias("hub"), F.col("hub.outline").alias("hub_outline"), F.col("hub.part").alias("hub_part"))
         hubs = stored(hubs, "hubs")
-        pairs = (
-            waiting.join(hubs, "key")
-            .where((F.col("part") != F.col("hub_part")) & (agreeing >= LEAST_AGREEING))
-            .select("id", "hub")
-            .distinct()
-            .join(words, "id")
-            .join(hub_words, "hub")
-            .select("id", "hub", "words", "hub_words")
-        )
-        found = stored(pairs.mapInArrow(_aligned_batches, pair_schema), "links")
+        agree = (F.col("part") != F.col("hub_part")) & (agreeing >= LEAST_AGREEING)
+        pairs = stored(waiting.join(hubs, "key").where(agree).select("id", "hub").distinct(), "pairs")
+        if pairs.isEmpty():
+            return parts
+        needed = pairs.select("id").union(pairs.select("hub"))
+        words = stored(prefilter(plain, F.col("id"), needed, F.col("id")).mapInArrow(_word_batches, word_schema), "words")
+        hub_words = words.select(F.col("id").alias("hub"), F.col("words").alias("hub_words"))
+        texts = pairs.join(words, "id").join(hub_words, "hub").select("id", "hub", "words", "hub_words")
+        found = stored(texts.mapInArrow(_aligned_batches, pair_schema), "links")
         if found.isEmpty():
-            return links
+            return parts
         links = found if links is None else links.union(found)
         parts = stored(connected(links), "parts")
         hub_parts = parts.select(F.col("id").alias("hub"), F.col("component").alias("hub_part"))
@@ -239,7 +230,7 @@ def _links(plain: DataFrame, sketches: DataFrame, id_type: T.DataType) -> DataFr
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``class_id`` (the smallest id of its class) and ``class_size``.
+    """One row per document: its id and ``class_id``, the smallest id of its class.
 
     Words are compared without case or punctuation.  A null or a text without words is alone
     in its class; rows without an id are left out; rows that repeat an id share a class, that of
@@ -253,16 +244,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     copies = sketches.groupBy("copy_a", "copy_b").agg(F.min("id").alias("first"))
     first_of = stored(sketches.select("id", "copy_a", "copy_b").join(copies, ["copy_a", "copy_b"]).groupBy("id").agg(F.min("first").alias("first")), "copies")
-    different = sketches.join(first_of.where("id != first").select("id"), "id", "left_anti").dropDuplicates(["id"])
-    links = _links(plain, different.select("id", "keys", "outline"), id_type)
+    different = sketches.join(first_of.where("id != first").select("id"), "id", "left_anti")
+    parts = _components(plain, different.select("id", "keys", "outline"), id_type)
 
     classes = first_of.select("id", "first", F.col("first").alias("class_id"))
-    if links is not None:
-        parts = connected(links).select(F.col("id").alias("first"), "component")
+    if parts is not None:
+        parts = parts.select(F.col("id").alias("first"), "component")
         classes = first_of.join(parts, "first", "left").select("id", F.coalesce("component", "first").alias("class_id"))
-    classes = plain.select("id").join(classes.select("id", "class_id"), "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
-    sizes = classes.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return classes.join(sizes, "class_id").select(F.col("id").alias(id_col), "class_id", "class_size")
+    # Only documents that share a class with another need a look-up; most have their own id.
+    shared = classes.where("id != class_id").select("id", "class_id")
+    return plain.select("id").join(shared, "id", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoprec.session import work_dir
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

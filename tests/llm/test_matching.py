@@ -38,7 +38,7 @@ def test_near_duplicates_join_what_brute_force_joins(spark):
 def test_near_duplicates_of_few_or_no_rows(spark):
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).count() == 0
     twice = documents(spark, ["same words here"]).union(documents(spark, ["same words here"]))
-    assert [tuple(r) for r in near_duplicates.near_duplicate_classes(twice).collect()] == [(0, 0, 2)] * 2
+    assert [tuple(r) for r in near_duplicates.near_duplicate_classes(twice).collect()] == [(0, 0)] * 2
 
 
 def test_benchmark_passages_like_brute_force(spark):
