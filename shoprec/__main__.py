@@ -5,7 +5,8 @@
 
 The job reads the stored tables under the data folder; the result is written to the
 output folder (Parquet by default).  Jobs that keep their own outputs (models, landed
-data) write them under the session's ``spark.checkpoint.dir``.
+data, stream checkpoints) write them under ``--out-root``, where the next run replaces or
+continues them; without it, to a new folder under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -42,10 +43,17 @@ def main(argv=None) -> None:
     parser.add_argument("output", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"])
+    parser.add_argument("--out-root", help="folder for the models, tables and checkpoints that the job keeps")
     args = parser.parse_args(argv)
+    job = jobs[args.job]
+    kept = {}
+    if args.out_root:
+        if "out_root" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} keeps no outputs of its own, so --out-root has no use")
+        kept["out_root"] = args.out_root
     spark = SparkSession.builder.appName(f"shoprec-{args.job}").getOrCreate()
     ensure_checkpoint_dir(spark)
-    result = jobs[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **kept)
     writer = result.write.mode(args.mode).format(args.format)
     if args.format == "csv":
         writer = writer.option("header", "true")

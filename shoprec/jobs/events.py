@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoprec import tables
 from shoprec.operators import approx, quality, ratings
-from shoprec.session import apply_job_conf, work_dir
+from shoprec.session import apply_job_conf, output_dir
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per view-count rating over the whole log."""
-    return ratings.rating_distribution(ratings.ratings_from_views(_events(spark, data_dir), keep=()))
+    return ratings.rating_distribution(_events(spark, data_dir))
 
 
 def repeat_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +79,9 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.source_summary(_events(spark, data_dir))
 
 
-def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_events(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Check raw events: write clean and quarantined rows, return the quarantined ones with reasons."""
-    root = work_dir(spark, "validated-events")
+    root = output_dir(spark, "validated-events", out_root)
     quality.write_checked(_events(spark, data_dir), root)
     checked = quality.read_clean(spark, root).withColumn("reason", F.lit(None).cast("string")).unionByName(
         quality.read_quarantine(spark, root)

@@ -1,8 +1,9 @@
 """Recommender jobs over prepared ratings: fit, score, evaluate, tune, store and recommend.
 
 Where a job needs "earlier" and "later" ratings it trains on usable ratings before
-2029-12-21 UTC and scores those from then on.  Saved models go to a fresh folder
-under the cluster's shared checkpoint folder.
+2029-12-21 UTC and scores those from then on.  Saved models go under ``out_root``,
+replacing those of an earlier run, or to a fresh folder under the cluster's shared
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from shoprec.jobs.history import time_sides
 from shoprec.operators import model, split, tuning
 from shoprec.operators.model import AlsSettings
 from shoprec.plans import daily, training
-from shoprec.session import apply_job_conf, work_dir
+from shoprec.session import apply_job_conf, output_dir, work_dir
 
 SETTINGS = AlsSettings()
 
@@ -94,13 +95,13 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.best_trial(als_grid_search(spark, data_dir))
 
 
-def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_store(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Fit the default model, save it as 'model' (replacing an earlier copy) and read it back."""
     rows = split.usable(_ratings(spark, data_dir))
     fitted = _fit_or_none(rows)
     if fitted is None:
         return spark.createDataFrame([(None, 0, 0)], "model_path string, users bigint, items bigint")
-    folder = work_dir(spark, "models")
+    folder = output_dir(spark, "models", out_root)
     model.save_model(fitted, folder, "model")
     path = model.save_model(fitted, folder, "model")  # a second save replaces the first
     stored = model.load_model(path)
@@ -179,9 +180,9 @@ def grid_search_with_test_split(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def train_and_store_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_store_model(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Summarise prepared ratings, tune over the grid, save the best model, report its error."""
-    return training.train_and_store(spark, _ratings(spark, data_dir), work_dir(spark, "models"))
+    return training.train_and_store(spark, _ratings(spark, data_dir), output_dir(spark, "models", out_root))
 
 
 def next_day_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +190,7 @@ def next_day_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.next_day_validation(spark, _ratings(spark, data_dir), work_dir(spark, "next-day"), SETTINGS)
 
 
-def daily_training_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_training_backfill(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """A fresh untuned model per day of ratings, with per-day counts and error."""
-    return daily.daily_training_backfill(spark, _ratings(spark, data_dir), work_dir(spark, "daily"), SETTINGS)
+    return daily.daily_training_backfill(spark, _ratings(spark, data_dir), output_dir(spark, "daily", out_root), SETTINGS)
 

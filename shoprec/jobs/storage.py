@@ -15,7 +15,7 @@ from shoprec.operators.ids import purchase_offsets
 from shoprec.operators.summary import distinct_days
 from shoprec.plans import monthly, training
 from shoprec.schemas import MONTHLY_RATING_SCHEMA, RATING_HISTORY_SCHEMA
-from shoprec.session import apply_job_conf, work_dir
+from shoprec.session import apply_job_conf, output_dir
 from shoprec.sources import catalog, delimited, manifest
 
 log = logging.getLogger(__name__)
@@ -42,66 +42,66 @@ def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.select_sources(events, names)
 
 
-def sink_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_per_source(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Each month's ratings written to its own folder (twice: a rewrite replaces), read back."""
     _prepare(spark)
     events = tables.shop_events(spark, data_dir)
-    path = work_dir(spark, "ratings-by-source")
+    path = output_dir(spark, "ratings-by-source", out_root)
     ratings = monthly.monthly_ratings(events)
     delimited.write_by_source(ratings, path)
     delimited.write_by_source(ratings, path)
     return delimited.read_by_source(spark, path, MONTHLY_RATING_SCHEMA)
 
 
-def sink_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_merged(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Prepared ratings written as one merged table with one header (twice, overwriting), read back."""
     _prepare(spark)
     ratings = tables.rating_history(spark, data_dir)
-    path = work_dir(spark, "merged-ratings")
+    path = output_dir(spark, "merged-ratings", out_root)
     delimited.write_merged(ratings, path)
     delimited.write_merged(ratings, path)
     return delimited.read_merged(spark, path, RATING_HISTORY_SCHEMA)
 
 
-def sink_day_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_day_list(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The days that have ratings, written one ISO date per line, read back as dates."""
     _prepare(spark)
     days = distinct_days(tables.rating_history(spark, data_dir)).select("day")
-    path = work_dir(spark, "day-list")
+    path = output_dir(spark, "day-list", out_root)
     delimited.write_lines(days, "day", path)
     return spark.read.text(path).selectExpr("cast(value as date) as day")
 
 
-def monthly_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_preprocess(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The monthly job for every manifest month: per-month files, merged table and day list."""
     _prepare(spark)
     merged, missing = monthly.monthly_preprocess(
         spark,
         tables.shop_events(spark, data_dir),
         tables.month_manifest(spark, data_dir),
-        work_dir(spark, "monthly"),
+        output_dir(spark, "monthly", out_root),
     )
     if missing:
         log.warning("manifest names with no data: %s", missing)
     return merged
 
 
-def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_sources(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The manifest's months written one folder each, then merged into one table with a single header."""
     _prepare(spark)
     events = tables.shop_events(spark, data_dir)
     names = manifest.manifest_names(tables.month_manifest(spark, data_dir))
-    root = work_dir(spark, "merge-sources")
+    root = output_dir(spark, "merge-sources", out_root)
     delimited.write_by_source(monthly.monthly_ratings(manifest.select_sources(events, names)), f"{root}/by_source")
     return monthly.merge_sources(spark, f"{root}/by_source", names, f"{root}/merged")
 
 
-def upsert_month_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_month_ratings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Load the manifest's months into the merged table twice; each load replaces its months."""
     _prepare(spark)
     events = tables.shop_events(spark, data_dir)
     months = tables.month_manifest(spark, data_dir)
-    table = work_dir(spark, "merged-by-month")
+    table = output_dir(spark, "merged-by-month", out_root)
     monthly.upsert_month_ratings(events, months, table)
     monthly.upsert_month_ratings(events, months, table)
     return monthly.read_month_table(spark, table)
@@ -117,17 +117,17 @@ def restore_raw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.restore_raw_ids(monthly.monthly_ratings(listed), offsets)
 
 
-def prepare_training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_training_ratings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Training ratings from the whole log, written as tab-separated text, read back."""
     _prepare(spark)
-    path = work_dir(spark, "training-ratings")
+    path = output_dir(spark, "training-ratings", out_root)
     return training.prepare_training_ratings(tables.shop_events(spark, data_dir), path)
 
 
-def events_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_to_model(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Raw log to training ratings to a tuned, saved model with its validation error."""
     _prepare(spark)
-    root = work_dir(spark, "events-to-model")
+    root = output_dir(spark, "events-to-model", out_root)
     prepared = training.prepare_training_ratings(tables.shop_events(spark, data_dir), f"{root}/ratings")
     return training.train_and_store(spark, prepared, f"{root}/models")
 

@@ -2,7 +2,8 @@
 
 Each job starts its checkpointed queries with an ``availableNow`` trigger, waits for
 them, and returns the resulting table read back as a batch DataFrame.  Run with a
-processing-time trigger instead, the same queries keep the tables current.
+processing-time trigger instead, the same queries keep the tables current.  A job that is
+run again with the same ``out_root`` goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoprec import tables
-from shoprec.session import apply_job_conf, work_dir
+from shoprec.session import apply_job_conf, output_dir
 from shoprec.streaming import counts, landing
+from shoprec.streaming.daily_training import DailyRetrainer
 from shoprec.streaming.ratings import StreamingRatings
 
 
@@ -20,9 +22,9 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.table_stream(spark, data_dir, tables.SHOP_EVENTS)
 
 
-def stream_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_view_counts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Running view counts per user and product."""
-    root = work_dir(spark, "stream-view-counts")
+    root = output_dir(spark, "stream-view-counts", out_root)
     query = counts.start_running_count(
         counts.view_stream(_stream(spark, data_dir)),
         ["user_id", "product_id"],
@@ -36,9 +38,9 @@ def stream_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Events per UTC day and raw event type, late rows included."""
-    root = work_dir(spark, "stream-daily-counts")
+    root = output_dir(spark, "stream-daily-counts", out_root)
     query = counts.start_running_count(
         counts.day_type_stream(_stream(spark, data_dir)),
         ["day", "event_type"],
@@ -52,17 +54,25 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_ratings_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ratings_from_events(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """View-count ratings of all purchases, kept current as events arrive."""
-    live = StreamingRatings(spark, work_dir(spark, "stream-ratings"))
+    live = StreamingRatings(spark, output_dir(spark, "stream-ratings", out_root))
     for query in live.start(_stream(spark, data_dir)):
         query.awaitTermination()
     return live.ratings()
 
 
-def stream_month_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_touched_days(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """A fresh model for every day that new files of the stored ratings touch, and the report of all days."""
+    apply_job_conf(spark)
+    trainer = DailyRetrainer(spark, output_dir(spark, "daily-training", out_root))
+    trainer.process(tables.table_stream(spark, data_dir, tables.RATING_HISTORY))
+    return trainer.read_report()
+
+
+def stream_month_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Arriving raw events landed, exactly once, into a table partitioned by month source."""
-    root = work_dir(spark, "stream-month-ingest")
+    root = output_dir(spark, "stream-month-ingest", out_root)
     events = _stream(spark, data_dir)
     query = landing.start_month_landing(events, f"{root}/landed", f"{root}/checkpoint")
     query.awaitTermination()

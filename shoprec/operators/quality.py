@@ -52,7 +52,8 @@ def write_checked(events: DataFrame, path: str) -> None:
     checked = with_reason(events).withColumn(
         "table", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    checked.write.mode("overwrite").partitionBy("table").parquet(path)
+    # Both tables are replaced, also one that gets no row this time.
+    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table").parquet(path)
 
 
 def _read_part(spark, path: str, table: str) -> DataFrame:

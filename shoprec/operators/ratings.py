@@ -21,6 +21,8 @@ measured size allows, and splits skewed join partitions otherwise.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,23 +85,36 @@ def purchaser_events(events: DataFrame) -> DataFrame:
     return events.join(buyers, on="user_id", how="left_semi").select(*events.columns)
 
 
-def rating_distribution(ratings: DataFrame) -> DataFrame:
+def pair_activity(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (scope, user, product): ``events`` of any type, ``purchases``, and the ``rating`` each purchase gets.
+
+    One scan and one aggregate give what joining purchases to view counts would, as long as
+    only totals are wanted.  Without a scope, user or product, the rating is 0.
+    """
+    keys = [*by, *PAIR]
+    known = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    return (
+        events.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(exact_type(PURCHASE)).alias("purchases"),
+            F.count_if(exact_type(VIEW)).alias("_views"),
+        )
+        .select(*keys, "events", "purchases", F.when(known, F.col("_views")).otherwise(0).alias("rating"))
+    )
+
+
+def rating_distribution(events: DataFrame) -> DataFrame:
     """Number of purchase rows per rating value."""
-    return ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("purchases"))
+    acted = events.where(exact_type(PURCHASE) | exact_type(VIEW))
+    bought = pair_activity(acted).where(F.col("purchases") > 0)
+    return bought.groupBy(F.col("rating").cast("int").alias("rating")).agg(F.sum("purchases").alias("purchases"))
 
 
 def repeat_purchase_pairs(events: DataFrame) -> DataFrame:
     """Pairs bought two or more times, with the view count that rates each of those purchases."""
-    bought = (
-        events.where(exact_type(PURCHASE) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy(*PAIR)
-        .agg(F.count(F.lit(1)).alias("purchases"))
-        .where(F.col("purchases") >= 2)
-    )
-    counts = view_counts(events, name="_views")
-    return bought.join(counts, on=PAIR, how="left").select(
-        *PAIR, "purchases", F.coalesce(F.col("_views"), F.lit(0)).cast("long").alias("views")
-    )
+    acted = events.where((exact_type(PURCHASE) | exact_type(VIEW)) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    return pair_activity(acted).where(F.col("purchases") >= 2).select(*PAIR, "purchases", F.col("rating").alias("views"))
 
 
 def top_viewed_products(events: DataFrame, n: int = 20) -> DataFrame:
@@ -136,22 +151,21 @@ def category_summary(events: DataFrame) -> DataFrame:
 
 
 def source_summary(events: DataFrame) -> DataFrame:
-    """Per month source: events, purchases, buyers, products bought and how its ratings fall."""
-    totals = events.groupBy("source").agg(F.count(F.lit(1)).alias("events"))
-    rated = ratings_from_views(events, by=["source"], keep=("user_id", "product_id"))
-    per_source = rated.groupBy("source").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.count_distinct("user_id").alias("buyers"),
-        F.count_distinct("product_id").alias("products"),
-        F.count(F.when(F.col("rating") == 0, 1)).alias("zero_rated"),
-        F.coalesce(F.sum("rating"), F.lit(0)).cast("long").alias("rating_sum"),
-    )
-    joined = totals.join(per_source, on="source", how="left")
-    return joined.select(
-        "source",
-        "events",
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            for c in ["purchases", "buyers", "products", "zero_rated", "rating_sum"]
-        ],
+    """Per month source: events, purchases, buyers, products bought and how its ratings fall.
+
+    Events without a source are counted, but belong to no month whose purchases could be summed up.
+    """
+    bought = (F.col("purchases") > 0) & F.col("source").isNotNull()
+    total = lambda value: F.coalesce(F.sum(F.when(bought, value)), F.lit(0)).cast("long")
+    return (
+        pair_activity(events, by=["source"])
+        .groupBy("source")
+        .agg(
+            F.sum("events").alias("events"),
+            total(F.col("purchases")).alias("purchases"),
+            F.count_distinct(F.when(bought, F.col("user_id"))).alias("buyers"),
+            F.count_distinct(F.when(bought, F.col("product_id"))).alias("products"),
+            total(F.when(F.col("rating") == 0, F.col("purchases"))).alias("zero_rated"),
+            total(F.col("rating") * F.col("purchases")).alias("rating_sum"),
+        )
     )

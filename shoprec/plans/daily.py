@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from shoprec.operators.model import AlsSettings, fit_als, rmse_report, rmse_value, save_model
 from shoprec.operators.split import train_test_split, usable
 from shoprec.operators.summary import with_day
+from shoprec.session import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -153,15 +154,16 @@ def daily_training_backfill(
 
     Models are saved under ``work_root/models/day=<day>``, replacing an earlier one.
     """
-    root = work_root.rstrip("/")
-    split_table = f"{root}/split"
+    # A new table for every run: days of an earlier one must not count.
+    split_table = work_dir(spark, "split-days")
     counts = day_counts(ratings)
     days = [r["day"] for r in counts.select("day").collect()]
     if not days:
         return spark.createDataFrame([], REPORT_SCHEMA)
     split = split_by_day(ratings, train_fraction, settings.seed)
     write_split_table(split, split_table)
-    fits = fit_days(spark, split_table, split.schema, days, f"{root}/models", settings, parallelism)
+    model_root = f"{work_root.rstrip('/')}/models"
+    fits = fit_days(spark, split_table, split.schema, days, model_root, settings, parallelism)
     # Days without a usable row leave no folder, so the schema is given, not inferred.
     sides = side_counts(spark.read.schema(split.schema).parquet(split_table))
     return report(counts, sides, fits)

@@ -3,7 +3,8 @@
 Jobs that write intermediate tables, models or stream checkpoints put them under
 the cluster's shared checkpoint folder (``spark.checkpoint.dir``), so that lost
 executors or a restarted driver find them again.  A fresh sub-folder is taken for
-every run, so nothing ever has to be deleted.
+every run, so nothing ever has to be deleted, unless the caller names the folder for a
+job's outputs: then the next run replaces or continues them.
 """
 
 from __future__ import annotations
@@ -74,6 +75,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, name: str, out_root: str | None = None) -> str:
+    """The folder for a job's outputs: ``name`` under ``out_root``, or a new one when no root is given."""
+    return f"{out_root.rstrip('/')}/{name}" if out_root else work_dir(spark, name)
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Pin the session time zone to UTC, as the stored timestamps and day boundaries are UTC.
 

@@ -76,8 +76,11 @@ class DailyRetrainer:
 
     def run_available(self, files: str, files_per_batch: int = 1) -> None:
         """Process every file now present under ``files`` (oldest first), then stop."""
-        stream = file_stream(self.spark, files, RATING_HISTORY_SCHEMA, files_per_batch)
-        query = start_day_landing(stream, self.landed, self.touched_log, self.checkpoint, on_days=self.refit)
+        self.process(file_stream(self.spark, files, RATING_HISTORY_SCHEMA, files_per_batch))
+
+    def process(self, arriving: DataFrame) -> None:
+        """Process what the stream of ratings ``arriving`` holds now and no earlier run has seen, then stop."""
+        query = start_day_landing(arriving, self.landed, self.touched_log, self.checkpoint, on_days=self.refit)
         query.awaitTermination()
 
     def start(self, files: str, every: str = "10 minutes", files_per_batch: int = 10) -> StreamingQuery:
