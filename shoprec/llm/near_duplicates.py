@@ -7,10 +7,11 @@ chance follows the edit similarity, not just the common vocabulary.  Texts that
 sketch are aligned, and linked if the aligned shingles make up 0.8 of all.
 
 Exact copies are put together first.  Of the texts that share a sketch, all are compared with
-the one that has most in common with others, their hub.  Texts that this leaves unconnected
-gather round new hubs for as long as that finds links.  A pair shares about ten sketches, most
-of them with few other texts, so it meets in several ways; yet a large group of copies costs a
-comparison for each text and hub, not one for each pair.
+the one that has most in common with others, their hub.  What this leaves in different classes
+is compared as well: each text has a turn at which it meets all texts outside its class that
+share a sketch with it.  Early turns have few texts and late ones many, so most of a large group
+of copies is together before its members' turns come, and only texts that stay apart cost a
+comparison for each pair.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,12 @@ PLACE_BITS = np.uint64(24)
 # Texts are only aligned if so many of their smallest shingles agree; a pair of similarity 0.8
 # has 26 of 32 in the mean, and fewer than 15 with a chance of 2 in a million.
 LEAST_AGREEING = 15
+# Each turn has so many times the texts of the one before.
+TURN_GROWTH = 8
+# Texts of one sketch that a task compares with the texts whose turn it is.
+SLOT_TEXTS = 256
+# Shingles that a task keeps for further pairs of the same texts.
+KEPT_SHINGLES = 2_000_000
 
 
 def labelled_shingles(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +123,8 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             with np.errstate(over="ignore"):
                 place = np.arange(len(hashes)).astype(np.uint64) - np.repeat(begins, np.diff(np.append(begins, len(hashes)))).astype(np.uint64)
                 exact = [np.add.reduceat((hashes ^ (place * c)) * (hashes | np.uint64(1)), begins) for c in (MIX, np.uint64(0xC2B2AE3D27D4EB4F))]
-            ends = np.arange(len(rows) + 1, dtype=np.int32) * SKETCHES
-            lists = [pa.ListArray.from_arrays(ends, pa.array(x.ravel())) for x in (keys.view(np.int64), outline.view(np.int8))]
+            rows_of = lambda table: pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * table.shape[1], pa.array(table.ravel()))
+            lists = [rows_of(table.view(np.int64)) for table in (keys, outline)]
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(rows)), *(pa.array(e.view(np.int64)) for e in exact), *lists], ["id", "copy_a", "copy_b", "keys", "outline"]
             )
@@ -133,17 +140,19 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), payload], ["id", "words"])
 
 
-def alignment_similarity(left: np.ndarray, right: np.ndarray, least: float = SIMILARITY) -> float:
-    """Aligned shingles over all shingles of two texts; 0 once ``least`` is out of reach.
+def alignment_similarity(a: np.ndarray, b: np.ndarray, a_sorted: np.ndarray, b_sorted: np.ndarray, least: float = SIMILARITY) -> float:
+    """Aligned shingles over all labelled shingles of two texts, given in text order and sorted; 0 once ``least`` is out of reach.
 
     Labelled shingles occur once in a text, so the best alignment is the longest run of
     common shingles that rise in both.  Texts of the wanted similarity differ in so few
     shingles that partners lie in a narrow band around the diagonal; others are not looked at.
     """
-    zero = np.zeros(1, np.int64)
-    a, b = labelled_shingles(left, zero)[0], labelled_shingles(right, zero)[0]
     if min(len(a), len(b)) < least * max(len(a), len(b)):
         return 0.0
+    # Most pairs have too little in common in any order, which is cheap to see.
+    in_both = np.count_nonzero(a_sorted[np.minimum(a_sorted.searchsorted(b_sorted), len(a) - 1)] == b_sorted)
+    if in_both < least * (len(a) + len(b) - in_both):
+        return 0.0
     band = int((len(a) + len(b)) * (1 - least) / (1 + least)) + 1
     common, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(in_a - in_b) <= band
@@ -164,12 +173,23 @@ def longest_rise(values: list[int]) -> int:
 
 
 def _aligned_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A text is in many pairs, so its shingles are kept for a while.
+    known: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
+    held = 0
     for batch in batches:
-        pairs = zip(batch.column(2), batch.column(3))
-        similar = [
-            alignment_similarity(*(np.frombuffer(x.as_buffer(), np.uint32).astype(np.uint64) for x in pair)) >= SIMILARITY
-            for pair in pairs
-        ]
+        similar = []
+        for pair in zip(batch.column(2), batch.column(3)):
+            if held > KEPT_SHINGLES:
+                known, held = {}, 0
+            shingles = []
+            for words in (x.as_py() for x in pair):
+                if words not in known:
+                    hashes = labelled_shingles(np.frombuffer(words, np.uint32).astype(np.uint64), np.zeros(1, np.int64))[0]
+                    known[words] = hashes, np.sort(hashes)
+                    held += len(hashes)
+                shingles.append(known[words])
+            (a, a_sorted), (b, b_sorted) = shingles
+            similar.append(alignment_similarity(a, b, a_sorted, b_sorted) >= SIMILARITY)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["id", "hub"]).filter(pa.array(similar, pa.bool_()))
 
 
@@ -190,6 +210,28 @@ def connected(links: DataFrame) -> DataFrame:
         labels = labels.join(roots, "component").select("id", F.col("root").alias("component"))
 
 
+def _differing(left: str, right: str) -> Column:
+    """How many bytes differ between two outlines, which hold eight in each long."""
+    total = F.lit(0)
+    for i in range(SKETCHES // 8):
+        bits = F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))
+        for width in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, width))
+        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return total
+
+
+def _linked(plain: DataFrame, pairs: DataFrame, id_type: T.DataType) -> DataFrame:
+    """Those of ``pairs`` (id, hub) whose texts are similar."""
+    word_schema = T.StructType([T.StructField("id", id_type), T.StructField("words", T.BinaryType())])
+    pair_schema = T.StructType([T.StructField("id", id_type), T.StructField("hub", id_type)])
+    needed = pairs.select("id").union(pairs.select("hub"))
+    words = stored(prefilter(plain, F.col("id"), needed, F.col("id")).mapInArrow(_word_batches, word_schema), "words")
+    hub_words = words.select(F.col("id").alias("hub"), F.col("words").alias("hub_words"))
+    texts = pairs.join(words, "id").join(hub_words, "hub").select("id", "hub", "words", "hub_words")
+    return stored(texts.mapInArrow(_aligned_batches, pair_schema), "links")
+
+
 def _components(plain: DataFrame, sketches: DataFrame, id_type: T.DataType) -> DataFrame | None:
     """(id, component) of every text that is similar to another; None without any.
 
@@ -198,35 +240,48 @@ def _components(plain: DataFrame, sketches: DataFrame, id_type: T.DataType) -> D
     keys = sketches.select("id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(keys.join(shared, "key"), "members")
-    about = members.groupBy("id").agg(F.sum("n").alias("weight")).join(sketches.select("id", "outline"), "id")
-    waiting = members.join(about, "id").select("key", "id", "weight", "outline", F.col("id").alias("part"))
+    # A text in large groups has a late turn, so a sketch has about TURN_GROWTH ** t texts up to turn t.
+    among = (F.pmod(F.xxhash64("id"), F.lit(1 << 20)) + 1) / F.lit(1 << 20) * F.max("n")
+    turn = F.greatest(F.lit(1), F.ceil(F.log(among) / F.log(F.lit(float(TURN_GROWTH))))).cast("int")
+    about = members.groupBy("id").agg(F.sum("n").alias("weight"), turn.alias("turn")).join(sketches.select("id", "outline"), "id")
+    slots = F.ceil(F.col("n") / SLOT_TEXTS).cast("int")
+    waiting = members.join(about, "id").select("key", "n", "id", "weight", "turn", "outline", F.col("id").alias("part"))
     waiting = stored(waiting, "waiting")
-    word_schema = T.StructType([T.StructField("id", id_type), T.StructField("words", T.BinaryType())])
-    pair_schema = T.StructType([T.StructField("id", id_type), T.StructField("hub", id_type)])
-    agreeing = F.size(F.filter(F.zip_with("outline", "hub_outline", lambda a, b: a == b), lambda same: same))
+    last = waiting.agg(F.max("turn")).first()[0]
     links = parts = None
-    while True:
-        hubs = waiting.groupBy("key").agg(F.max(F.struct("weight", "id", "outline", "part")).alias("hub"))
-        hubs = hubs.select("key", F.col("hub.id").alias("hub"), F.col("hub.outline").alias("hub_outline"), F.col("hub.part").alias("hub_part"))
-        hubs = stored(hubs, "hubs")
-        agree = (F.col("part") != F.col("hub_part")) & (agreeing >= LEAST_AGREEING)
-        pairs = stored(waiting.join(hubs, "key").where(agree).select("id", "hub").distinct(), "pairs")
-        if pairs.isEmpty():
-            return parts
-        needed = pairs.select("id").union(pairs.select("hub"))
-        words = stored(prefilter(plain, F.col("id"), needed, F.col("id")).mapInArrow(_word_batches, word_schema), "words")
-        hub_words = words.select(F.col("id").alias("hub"), F.col("words").alias("hub_words"))
-        texts = pairs.join(words, "id").join(hub_words, "hub").select("id", "hub", "words", "hub_words")
-        found = stored(texts.mapInArrow(_aligned_batches, pair_schema), "links")
-        if found.isEmpty():
-            return parts
-        links = found if links is None else links.union(found)
-        parts = stored(connected(links), "parts")
-        hub_parts = parts.select(F.col("id").alias("hub"), F.col("component").alias("hub_part"))
-        met = hubs.select("key", "hub").join(hub_parts, "hub", "left").select("key", F.coalesce("hub_part", "hub").alias("met"))
-        waiting = waiting.drop("part").join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).join(met, "key")
-        waiting = waiting.where("part != met").select("key", "id", "weight", "outline", "part")
-        waiting = stored(waiting, "waiting")
+    agree = (F.col("part") != F.col("hub_part")) & (_differing("outline", "hub_outline") <= SKETCHES - LEAST_AGREEING)
+    as_hub = [F.col("id").alias("hub"), F.col("outline").alias("hub_outline"), F.col("part").alias("hub_part")]
+    for now in range(0 if last is None else last + 1):
+        if now == 0:
+            hubs = waiting.groupBy("key").agg(F.max(F.struct("weight", "id", "outline", "part")).alias("hub")).select("key", "hub.*").select("key", *as_hub)
+            hubs = stored(hubs, "hubs")
+            pairs = waiting.join(hubs, "key").where(agree)
+        else:
+            # Two texts of different classes are not both in the main one: its texts only have to meet those outside.
+            slot = F.pmod(F.xxhash64("id"), slots).cast("int")
+            partners = waiting.select("key", slot.alias("slot"), "outside", "id", "turn", "outline", "part")
+            met = F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+            hubs = waiting.where(F.col("turn") == now).withColumn("slot", F.explode(F.sequence(F.lit(0), slots - 1)))
+            hubs = hubs.select("key", "slot", F.explode(met).alias("outside"), *as_hub)
+            once = (F.col("turn") > now) | (F.col("id") < F.col("hub"))
+            pairs = partners.join(hubs, ["key", "slot", "outside"]).where(once & agree)
+        pairs = stored(pairs.select("id", "hub").distinct(), "pairs")
+        if not pairs.isEmpty():
+            found = _linked(plain, pairs, id_type)
+            if not found.isEmpty():
+                links = found if links is None else links.union(found)
+                parts = stored(connected(links), "parts")
+                waiting = waiting.drop("part").join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
+        # Texts that have met all others of a sketch are done, and so are sketches with texts of one class only.
+        if now == 0:
+            waiting = waiting.where("n > 2").join(hubs.select("key", "hub"), "key").where("id != hub").drop("hub")
+        waiting = stored(waiting.where(F.col("turn") > now).drop("outside"), "waiting")
+        main = waiting.groupBy("key").agg(F.max(F.struct("weight", "id", "part"))["part"].alias("main"), F.min("part").alias("low"), F.max("part").alias("high"))
+        main = main.where("low != high").select("key", "main")
+        waiting = stored(waiting.join(main, "key").withColumn("outside", F.col("part") != F.col("main")).drop("main"), "waiting")
+        if waiting.isEmpty():
+            break
+    return parts
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -239,7 +294,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     plain = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = plain.schema["id"].dataType
     longs = [T.StructField(c, T.LongType()) for c in ("copy_a", "copy_b")]
-    lists = [T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("outline", T.ArrayType(T.ByteType()))]
+    lists = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("keys", "outline")]
     sketches = stored(plain.mapInArrow(_sketch_batches, T.StructType([T.StructField("id", id_type), *longs, *lists])), "sketches")
 
     copies = sketches.groupBy("copy_a", "copy_b").agg(F.min("id").alias("first"))

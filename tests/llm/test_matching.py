@@ -1,5 +1,6 @@
 """Operators that match texts, against brute force on small tables."""
 
+import random
 import re
 
 from shoprec.llm import decontamination, license_scan, near_duplicates
@@ -15,6 +16,23 @@ def edited(text, every):
     return " ".join("changed" if i % every == every - 1 else w for i, w in enumerate(text.split()))
 
 
+def brute_force_classes(texts):
+    sets = [shingles(t or "") for t in texts]
+    root = list(range(len(texts)))
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for b in range(len(texts)):
+        for a in range(b):
+            if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((top(a), top(b)))
+                root[high] = low
+    return {i: top(i) for i in range(len(texts))}
+
+
 def test_near_duplicates_join_what_brute_force_joins(spark):
     texts = [None, "", "", "...", "one", "One!", "a b c"]
     for g in range(12):
@@ -25,14 +43,21 @@ def test_near_duplicates_join_what_brute_force_joins(spark):
     classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
     assert sorted(classes) == list(range(len(texts)))
     assert all(classes[i] == i for i in range(4)) and classes[5] == 4
-    sets = [shingles(t or "") for t in texts]
-    similar = [(a, b) for b in range(len(texts)) for a in range(b) if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
-    root = list(range(len(texts)))
-    for _ in texts:
-        for a, b in similar:
-            root[a] = root[b] = min(root[a], root[b])
-    assert classes == dict(enumerate(root))
-    assert near_duplicates.without_near_duplicates(documents(spark, texts)).count() == len(set(root))
+    expected = brute_force_classes(texts)
+    assert classes == expected
+    assert near_duplicates.without_near_duplicates(documents(spark, texts)).count() == len(set(expected.values()))
+
+
+def test_near_duplicates_join_every_pair_of_a_large_group(spark):
+    # Copies with made-up words put in, most of them just too different from each other.
+    rng = random.Random(4)
+    base = prose(4, 204).split()
+    texts = []
+    for i in range(300):
+        changed = set(rng.sample(range(len(base)), rng.randint(2, 6)))
+        texts.append(" ".join(f"new{i}x{j}" if j in changed else w for j, w in enumerate(base)))
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert classes == brute_force_classes(texts)
 
 
 def test_near_duplicates_of_few_or_no_rows(spark):
