@@ -6,6 +6,9 @@ so two texts share a sketch only if they agree on those passages and on their or
 chance follows the edit similarity, not just the common vocabulary.  Texts that share a
 sketch are aligned, and linked if the aligned shingles make up 0.8 of all.
 
+Short texts have too few shingles for that chance to hold.  Their smallest shingles are sketches
+of their own, as many as it takes for any two similar short texts to have one in common.
+
 Exact copies are put together first.  Of the texts that share a sketch, all are compared with
 the one that has most in common with others, their hub.  What this leaves in different classes
 is compared as well: each text has a turn at which it meets all texts outside its class that
@@ -32,6 +35,8 @@ from shoprec.llm.toxicity import MIX, split_words
 SHINGLE, SIMILARITY = 5, 0.8
 # 32 sketches of 5 shingles: texts of similarity 0.8 share none with a chance of 3 in a million.
 SKETCHES, MINIMA = 32, 5
+# Texts of up to so many shingles also get single shingles as sketches.
+SHORT = 50
 PLACE_BITS = np.uint64(24)
 # Texts are only aligned if so many of their smallest shingles agree; a pair of similarity 0.8
 # has 26 of 32 in the mean, and fewer than 15 with a chance of 2 in a million.
@@ -105,6 +110,22 @@ def order_sketches(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray,
     return keys, outline
 
 
+def short_text_keys(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash) of the smallest shingles of every text of up to SHORT.
+
+    Two texts of similarity 0.8 lack at most a fifth of their shingles in each other, so the
+    smallest ones of either, one more than that fifth, have a shingle in common.
+    """
+    counts = np.diff(np.append(begins, len(hashes)))
+    text = np.repeat(np.arange(len(begins)), counts)
+    short = np.flatnonzero(counts[text] <= SHORT)
+    ordered = short[np.lexsort((hashes[short], text[short]))]
+    of_text = text[ordered]
+    rank = np.arange(len(ordered)) - np.searchsorted(of_text, of_text)
+    chosen = ordered[rank <= np.floor(counts[of_text] * (1 - SIMILARITY) + 1e-9)]
+    return text[chosen], hashes[chosen]
+
+
 def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Rows with words, where the words of each begin, and the words' hashes, chunk by chunk."""
     for rows, starts, data in byte_chunks(texts, whole=True):
@@ -123,8 +144,15 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             with np.errstate(over="ignore"):
                 place = np.arange(len(hashes)).astype(np.uint64) - np.repeat(begins, np.diff(np.append(begins, len(hashes)))).astype(np.uint64)
                 exact = [np.add.reduceat((hashes ^ (place * c)) * (hashes | np.uint64(1)), begins) for c in (MIX, np.uint64(0xC2B2AE3D27D4EB4F))]
-            rows_of = lambda table: pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * table.shape[1], pa.array(table.ravel()))
-            lists = [rows_of(table.view(np.int64)) for table in (keys, outline)]
+            of_text, single = short_text_keys(hashes, begins)
+            ends = np.searchsorted(of_text, np.arange(len(rows) + 1))
+            keys = np.insert(keys.ravel(), np.repeat(np.arange(1, len(rows) + 1) * SKETCHES, np.diff(ends)), single)
+            ends += np.arange(len(rows) + 1) * SKETCHES
+            outline_ends = np.arange(len(rows) + 1) * (SKETCHES // 8)
+            lists = [
+                pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values.view(np.int64).ravel()))
+                for at, values in ((ends, keys), (outline_ends, outline))
+            ]
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(rows)), *(pa.array(e.view(np.int64)) for e in exact), *lists], ["id", "copy_a", "copy_b", "keys", "outline"]
             )

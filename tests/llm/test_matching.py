@@ -60,6 +60,16 @@ def test_near_duplicates_join_every_pair_of_a_large_group(spark):
     assert classes == brute_force_classes(texts)
 
 
+def test_near_duplicates_of_a_few_words(spark):
+    texts = []
+    for g in range(100):
+        words = prose(g, 9 + g % 3).split()
+        texts += [" ".join(words), " ".join(words[1:] if g % 2 else words[:-1])]
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    expected = brute_force_classes(texts)
+    assert classes == expected and len(set(expected.values())) == 100
+
+
 def test_near_duplicates_of_few_or_no_rows(spark):
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).count() == 0
     twice = documents(spark, ["same words here"]).union(documents(spark, ["same words here"]))
