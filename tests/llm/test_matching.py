@@ -106,3 +106,13 @@ def test_license_notices_with_their_place(spark):
     assert [found[i] for i in range(3)] == [[], [], []]
     assert [(n["license"], texts[3][n["start"] : n["end"]]) for n in found[3]] == [("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"), ("all-rights-reserved", "All rights reserved")]
     assert found[4][0]["license"] == "MIT" and 0.9 < found[4][0]["coverage"] < 1
+
+
+def test_whole_license_notices_and_their_later_parts(spark):
+    whole = [(name, " ".join(parts)) for name, notices in license_scan.NOTICES.items() for parts in notices]
+    later = [(name, license_scan.NOTICES[name][0][-1]) for name in ("MIT", "BSD", "Apache-2.0")]
+    texts = [prose(i, 20) + ". " + text for i, (_, text) in enumerate(whole + later)]
+    found = {r["doc_id"]: r["licenses"] for r in license_scan.with_licenses(documents(spark, texts)).collect()}
+    for i, (name, text) in enumerate(whole + later):
+        assert [(n["license"], n["coverage"]) for n in found[i]] == [(name, 1.0)]
+        assert texts[i][found[i][0]["start"] : found[i][0]["end"]] == text.rstrip(".>/")
