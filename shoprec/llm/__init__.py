@@ -1,7 +1,7 @@
 """Preparation of text corpora for language-model training.
 
-Ten operators (vector search, url filtering, language identification, personal data,
-source mixing, benchmark decontamination, main-text extraction, license scans, toxicity
-and near duplicates), each in a module of its own, and the jobs that apply them to the
+Thirteen operators (vector search, url filtering, language identification, personal data,
+source mixing, benchmark decontamination, main-text extraction, license scans, toxicity,
+near duplicates, fill-in-the-middle texts, conversation repair and quality rules), each in a module of its own, and the jobs that apply them to the
 stored tables in :mod:`shoprec.llm.jobs`.
 """

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shoprec.llm import (
     decontamination,
+    fill_in_middle,
     language_id,
     license_scan,
     main_text,
     near_duplicates,
     personal_data,
+    quality_rules,
     source_mixing,
     toxicity,
     url_filter,
@@ -101,3 +103,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_classes(load(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def cut_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: sizes of its parts, and digests of the new text and of the way back."""
+    cut = fill_in_middle.fill_in_middle(load(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text, 256)
+    return cut.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", digest(F.col("text")).alias("output_sha256"),
+        digest(fill_in_middle.original_text(F.col("text"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's rule statistics and whether it is kept."""
+    judged = quality_rules.judge_quality(load(spark, data_dir, "documents").select("doc_id", "text"), load(spark, data_dir, "labels"))
+    return judged.select("doc_id", *quality_rules.RULES, "base_failed", "kept", "anomaly")
