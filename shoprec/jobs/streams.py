@@ -15,6 +15,7 @@ from shoprec.session import apply_job_conf, output_dir
 from shoprec.streaming import counts, landing
 from shoprec.streaming.daily_training import DailyRetrainer
 from shoprec.streaming.ratings import StreamingRatings
+from shoprec.streaming.trending import HourlyViews
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +58,17 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, out_root: str | None
 def stream_ratings_from_events(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """View-count ratings of all purchases, kept current as events arrive."""
     live = StreamingRatings(spark, output_dir(spark, "stream-ratings", out_root))
-    for query in live.start(_stream(spark, data_dir)):
-        query.awaitTermination()
+    live.start(_stream(spark, data_dir)).awaitTermination()
     return live.ratings()
 
 
+def stream_view_counts_windowed(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Views per hour and product, late ones included, with running state for recent hours only."""
+    counted = HourlyViews(spark, output_dir(spark, "stream-hourly-views", out_root))
+    counted.start(_stream(spark, data_dir)).awaitTermination()
+    return counted.views()
+
+
 def retrain_touched_days(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """A fresh model for every day that new files of the stored ratings touch, and the report of all days."""
     apply_job_conf(spark)
@@ -87,6 +94,11 @@ WHERE event_type = 'view' AND user_id IS NOT NULL AND product_id IS NOT NULL
 GROUP BY user_id, product_id
 """
 
+FINAL_HOURLY_VIEWS_SQL = """
+SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, product_id, COUNT(*) AS views
+FROM shop_events WHERE event_type = 'view' AND event_time IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
+"""
+
 FINAL_DAILY_COUNTS_SQL = """
 SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, event_type, COUNT(*) AS n_rows
 FROM shop_events WHERE event_time IS NOT NULL GROUP BY ALL

@@ -1,63 +1,73 @@
 """View-count ratings kept current as raw events stream in.
 
-Two checkpointed queries read the same event stream:
+The ratings are a stored table, split into parts by user and product.  A micro-batch reads
+the parts that its events fall into, adds its purchases, counts its views, and writes new
+versions of those parts and no others.  So a view that arrives after its purchase raises
+the stored rating, and readers find ratings ready, without a join.
 
-* purchases are landed append-only (file sink, exactly once);
-* views are counted per (user, product) in the state store, and every micro-batch
-  writes the pairs whose count changed to a changelog (see
-  :mod:`shoprec.streaming.counts`).
-
-The ratings table is the join of the landed purchases with the latest count of their
-pair, so a view arriving after its purchase raises that purchase's rating as soon as
-its batch commits, and nothing is rewritten that did not change.
+Beside its purchases, a part keeps one row per viewed pair with the views so far, as a
+purchase may follow its views by months.  See :mod:`shoprec.streaming.commits` for why a
+repeated batch or a restart changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from shoprec.sources.missing import raise_unless_missing
 from shoprec.functions import exact_type
-from shoprec.schemas import PURCHASE
-from shoprec.streaming.counts import latest_counts, start_running_count, view_stream
+from shoprec.schemas import PURCHASE, VIEW
+from shoprec.streaming.commits import commit, last_commit, read_parts, versions_at, write_parts
 
 PAIR = ["user_id", "product_id"]
-CHANGELOG_SCHEMA = "user_id bigint, product_id bigint, views bigint, batch_id bigint"
+ROW_SCHEMA = "event_time timestamp, user_id bigint, product_id bigint, rating int, purchased boolean, part int"
+ROW_COLUMNS = ["event_time", *PAIR, "rating", "purchased", "part"]
+DEFAULT_PARTS = 32
 
 
 class StreamingRatings:
-    def __init__(self, spark: SparkSession, root: str):
+    """``parts`` is fixed with the first batch; about one part per 128 MB of ratings keeps updates small."""
+
+    def __init__(self, spark: SparkSession, root: str, parts: int = DEFAULT_PARTS):
         self.spark = spark
-        root = root.rstrip("/")
-        self.purchases = f"{root}/purchases"
-        self.changelog = f"{root}/view_counts"
-        self.purchase_checkpoint = f"{root}/checkpoint/purchases"
-        self.count_checkpoint = f"{root}/checkpoint/view_counts"
-
-    def start(self, events: DataFrame, available_now: bool = True):
-        """Start both queries over ``events`` (a streaming DataFrame); returns them."""
-        purchases = events.where(exact_type(PURCHASE)).select("event_time", "user_id", "product_id")
-        writer = purchases.writeStream.format("parquet").option("checkpointLocation", self.purchase_checkpoint)
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        q1 = writer.start(self.purchases)
-        q2 = start_running_count(
-            view_stream(events), PAIR, self.changelog, self.count_checkpoint, "views", available_now=available_now
-        )
-        return q1, q2
+        self.root = root.rstrip("/")
+        self.table = f"{self.root}/ratings"
+        self.parts = parts
+
+    def start(self, events: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Keep the table current from ``events``, a stream: until its end, or for good."""
+        writer = events.select("event_time", "event_type", *PAIR).writeStream.option("checkpointLocation", f"{self.root}/checkpoint").foreachBatch(self.update)
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    def update(self, events: DataFrame, batch: int) -> None:
+        """Add one batch of views and purchases to the ratings of the pairs in it."""
+        part = F.pmod(F.xxhash64(*PAIR), F.lit(self.parts)).cast("int")
+        is_purchase = exact_type(PURCHASE)
+        known = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+        new = events.where(is_purchase | (exact_type(VIEW) & known)).withColumn("part", part).persist()
+        touched = [r["part"] for r in new.select("part").distinct().collect()]
+        if touched:
+            versions = versions_at(self.spark, self.root, last_commit(self.spark, self.root, before=batch))
+            stored = read_parts(self.spark, self.table, ROW_SCHEMA, {p: versions[p] for p in touched if p in versions})
+            arrived = new.select("event_time", *PAIR, F.lit(0).alias("rating"), is_purchase.alias("purchased"), "part").where("purchased")
+            viewed = new.where(~is_purchase).groupBy("part", *PAIR).agg(F.count(F.lit(1)).alias("views"))
+            write_parts(rated_rows(stored, arrived, viewed), self.table, batch)
+            commit(self.spark, self.root, batch, versions | dict.fromkeys(touched, batch))
+        new.unpersist()
 
     def ratings(self) -> DataFrame:
-        """One row per landed purchase with its pair's current view count (0 when none)."""
-        try:
-            purchases = self.spark.read.parquet(self.purchases)
-        except AnalysisException as error:
-            raise_unless_missing(error)
-            # Nothing has landed yet.
-            purchases = self.spark.createDataFrame([], "event_time timestamp, user_id bigint, product_id bigint")
-        counts = latest_counts(self.spark, self.changelog, PAIR, "views", CHANGELOG_SCHEMA)
-        rated = purchases.join(counts, on=PAIR, how="left")
-        return rated.select(
-            "event_time", "user_id", "product_id", F.coalesce(F.col("views"), F.lit(0)).cast("int").alias("rating")
-        )
+        """One row per purchase so far with its pair's views so far (0 when none)."""
+        current = versions_at(self.spark, self.root, last_commit(self.spark, self.root))
+        rows = read_parts(self.spark, self.table, ROW_SCHEMA, current)
+        return rows.where("purchased").select("event_time", *PAIR, "rating")
+
+
+def rated_rows(stored: DataFrame, arrived: DataFrame, viewed: DataFrame) -> DataFrame:
+    """The stored rows with the purchases in ``arrived`` and the view counts in ``viewed`` added."""
+    before = stored.where(~F.col("purchased")).select("part", *PAIR, F.col("rating").cast("long").alias("views"))
+    views = before.unionByName(viewed).groupBy("part", *PAIR).agg(F.sum("views").cast("int").alias("views"))
+    purchases = stored.where("purchased").select(*ROW_COLUMNS).unionByName(arrived)
+    rated = purchases.drop("rating").join(views, ["part", *PAIR], "left").withColumn("rating", F.coalesce("views", F.lit(0)))
+    pairs = views.select(F.lit(None).cast("timestamp").alias("event_time"), *PAIR, F.col("views").alias("rating"), F.lit(False).alias("purchased"), "part")
+    return rated.select(*ROW_COLUMNS).unionByName(pairs)

@@ -8,8 +8,10 @@ from shoprec.plans.daily import daily_training_backfill
 from shoprec.schemas import EVENT_SCHEMA, RATING_HISTORY_SCHEMA
 from shoprec.streaming import counts, landing
 from shoprec.streaming.daily_training import DailyRetrainer
+from shoprec.streaming.commits import last_commit, versions_at
 from shoprec.streaming.ratings import StreamingRatings
-from tests.fixtures import edge_events
+from shoprec.streaming.trending import HourlyViews, hourly_views
+from tests.fixtures import edge_events, events_from
 
 
 def drop_file(df, folder, name, stamp=None):
@@ -49,8 +51,7 @@ def test_later_views_raise_earlier_purchases(spark, scratch):
     live = StreamingRatings(spark, os.path.join(scratch, "live"))
 
     def run():
-        for q in live.start(landing.file_stream(spark, incoming, EVENT_SCHEMA, files_per_batch=1)):
-            q.awaitTermination()
+        live.start(landing.file_stream(spark, incoming, EVENT_SCHEMA, files_per_batch=1)).awaitTermination()
 
     drop_file(events.where("price in (1, 4, 7)"), incoming, "a", 1_000)
     run()
@@ -61,6 +62,55 @@ def test_later_views_raise_earlier_purchases(spark, scratch):
     assert sorted(live.ratings().collect()) == sorted(want.collect())
 
 
+def test_a_batch_rewrites_touched_parts_only_and_can_be_repeated(spark, scratch):
+    rows = [("2030-01-01 10:00:00", "purchase", 1, 10, "Jan"), ("2030-01-01 11:00:00", "purchase", 2, 20, "Jan"), ("2030-01-01 12:00:00", "purchase", None, None, "Jan")]
+    live = StreamingRatings(spark, os.path.join(scratch, "live"), parts=64)
+    live.update(events_from(spark, rows), 0)
+    before = versions_at(spark, live.root, 0)
+    views = events_from(spark, [("2030-01-02 10:00:00", "view", 1, 10, "Jan")] * 2 + [("2030-01-02 10:00:00", "view", None, 10, "Jan")])
+    for _ in range(2):  # a repeated batch replaces itself
+        live.update(views, 1)
+        assert sorted(r["rating"] for r in live.ratings().collect()) == [0, 0, 2]
+    after = versions_at(spark, live.root, 1)
+    assert sum(after[p] != before.get(p) for p in after) == 1
+    live.update(events_from(spark, [("2030-01-03 10:00:00", "cart", 1, 10, "Jan")]), 2)
+    live.update(events_from(spark, [("2030-01-03 10:00:00", "purchase", 1, 10, "Jan")]), 3)
+    assert sorted(r["rating"] for r in live.ratings().collect()) == [0, 0, 2, 2]
+
+
+def view_rows(spark, hours_and_products):
+    return events_from(spark, [(f"2030-01-{1 + h // 24:02d} {h % 24:02d}:59:59", "view", p, None, "Jan") for h, p in hours_and_products])
+
+
+def test_late_views_count_while_the_running_state_keeps_recent_hours_only(spark, scratch):
+    incoming = os.path.join(scratch, "in")
+    counted = HourlyViews(spark, os.path.join(scratch, "hours"), hours=3)
+    batches = [[(0, 1), (0, 1), (1, 2)], [(30, 1), (28, 1), (27, 1)], [(0, 1), (1, 3), (29, 2)], [(90, 5)]]
+
+    def run():
+        counted.start(landing.file_stream(spark, incoming, EVENT_SCHEMA, files_per_batch=1)).awaitTermination()
+
+    for i, batch in enumerate(batches):
+        drop_file(view_rows(spark, batch), incoming, f"f{i}", 1_000 * (i + 1))
+        if i != 1:  # two files wait for the third run, in batches of their own
+            run()
+        if i == 2:
+            state = counted.recent(last_commit(spark, counted.root))
+            assert sorted(r["hour"].hour for r in state.collect()) == [4, 5, 6]
+    want = hourly_views(view_rows(spark, sum(batches, [])))
+    assert sorted(counted.views().collect()) == sorted(want.collect())
+    # The same batch again, as after a failure before its checkpoint.
+    counted.update(view_rows(spark, batches[-1]), 3)
+    assert sorted(counted.views().collect()) == sorted(want.collect())
+
+
+def test_an_hour_includes_its_first_instant(spark):
+    times = ["2030-01-01 10:00:00", "2030-01-01 10:59:59", "2030-01-01 11:00:00", "1969-12-31 23:30:00", None]
+    found = hourly_views(events_from(spark, [(t, "view", 1, None, "Jan") for t in times]))
+    hours = {r["hour"].astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M"): r["views"] for r in found.collect()}
+    assert hours == {"2030-01-01 10:00": 2, "2030-01-01 11:00": 1, "1969-12-31 23:00": 1}
+
+
 def history_rows(spark):
     rows = []
     for day in (1, 2, 3):
@@ -133,8 +183,8 @@ def test_daily_jobs_on_empty_ratings(spark, scratch):
 
 
 def test_streams_with_no_input_yet(spark, scratch):
-    live = StreamingRatings(spark, os.path.join(scratch, "live"))
-    assert live.ratings().count() == 0
+    assert StreamingRatings(spark, os.path.join(scratch, "live")).ratings().count() == 0
+    assert HourlyViews(spark, os.path.join(scratch, "hours")).views().count() == 0
     assert counts.latest_counts(
         spark, os.path.join(scratch, "none"), ["user_id", "product_id"], "views", "user_id bigint, product_id bigint, views bigint, batch_id bigint"
     ).count() == 0
