@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoprec.llm.storage import stored
+
 KEEP, REROLE, DELETE, INSERT = "K", "R", "D", "I"
 COST = {KEEP: 0, REROLE: 2, DELETE: 3, INSERT: 2}
 CUT_OFF_COST = 1
@@ -154,6 +156,7 @@ def audit_conversations(
         F.coalesce(numbers, F.lit(0)).alias("gaps"), *map(count, FAULTS), F.count_if("illegal").alias("illegal"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", letter.alias("letter")))), lambda t: t["letter"]), "").alias("signature"),
     )
+    signed = stored(signed, "signatures")  # three steps need them, and none should read the texts again
     solved = solve_signatures(signed)
     return signed.join(solved, "signature").select(F.col("id").alias(id_col), "gaps", *FAULTS, "illegal", "cost", "audit")
 
