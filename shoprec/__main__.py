@@ -44,6 +44,7 @@ def main(argv=None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"])
     parser.add_argument("--out-root", help="folder for the models, tables and checkpoints that the job keeps")
+    parser.add_argument("--blocks", type=int, help="tasks that share the fit of a recommender; more for larger ratings")
     args = parser.parse_args(argv)
     job = jobs[args.job]
     kept = {}
@@ -51,6 +52,10 @@ def main(argv=None) -> None:
         if "out_root" not in inspect.signature(job).parameters:
             parser.error(f"{args.job} keeps no outputs of its own, so --out-root has no use")
         kept["out_root"] = args.out_root
+    if args.blocks:
+        if "blocks" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} fits no recommender, so --blocks has no use")
+        kept["blocks"] = args.blocks
     spark = SparkSession.builder.appName(f"shoprec-{args.job}").getOrCreate()
     ensure_checkpoint_dir(spark)
     result = job(spark, args.data_dir, **kept)

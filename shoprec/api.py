@@ -72,15 +72,10 @@ def train_recommender_system(
     settings = AlsSettings(rank=rank, max_iter=max_iter, reg_param=reg_param, seed=seed)
     if not tuning_grid:
         return als.fit_als(df_train, settings)
-    trials, models = tuning.run_grid(df_train, df_test, settings, keep_models=True)
-    best = tuning.best_of([tuple(r) for r in trials.select(*tuning.TRIAL_COLUMNS).collect()])
+    _, best = tuning.run_grid(df_train, df_test, settings, keep_best=True)
     if best is None:
         raise ValueError("no trial could be scored")
-    for number, fitted in models.items():
-        if number != best[0]:
-            fitted.userFactors.unpersist()
-            fitted.itemFactors.unpersist()
-    return models[best[0]]
+    return best
 
 
 def evaluate_recommender_system(df: DataFrame, model: ALSModel) -> float | None:

@@ -86,8 +86,7 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Usable ratings before the cut (train) and from the cut on (test)."""
-    labelled = split.time_split(split.usable(_ratings(spark, data_dir)), *TIME_CUT)
-    return split.side(labelled, "train"), split.side(labelled, "test")
+    return split.before_and_after(split.usable(_ratings(spark, data_dir)), *TIME_CUT)
 
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,19 @@
-"""Explicit-feedback ALS recommender: fit, factors, scoring, error and top-N lists.
+"""ALS recommender: fit, factors, scoring and error.
 
 Fitting is MLlib's distributed block ALS: user and item factors live in blocks spread
 over the executors and only factor blocks are shuffled between iterations.  Ratings
-are targets (``implicitPrefs`` stays off).  Every fit is seeded so reruns agree, and
+are targets, unless the settings ask for implicit preferences.  Every fit is seeded so reruns agree, and
 the block counts are explicit because they change the result.
 """
 
 from __future__ import annotations
 
+import json
 import secrets
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.operators.ids import cast_ids
@@ -22,6 +23,7 @@ DEFAULT_ITERATIONS = 10
 DEFAULT_REG_PARAM = 0.1
 DEFAULT_SEED = 42
 DEFAULT_BLOCKS = 10
+SETTINGS_FOLDER = "settings"
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,11 @@ class AlsSettings:
     max_iter: int = DEFAULT_ITERATIONS
     reg_param: float = DEFAULT_REG_PARAM
     seed: int = DEFAULT_SEED
-    # Factor blocks per side.  They change the result, so neither the machine nor the input sets them.
+    # Factor blocks per side: how many tasks share a fit.  They change the result a little, so the caller
+    # chooses them, and neither the machine nor the input does.
     blocks: int = DEFAULT_BLOCKS
+    # Implicit preferences: a rating says how sure it is that the user likes the product at all.
+    implicit: bool = False
     user_col: str = "user_id"
     item_col: str = "product_id"
     rating_col: str = "rating"
@@ -43,7 +48,7 @@ def als_estimator(settings: AlsSettings, cold_start: str = "nan") -> ALS:
         maxIter=settings.max_iter,
         regParam=settings.reg_param,
         seed=settings.seed,
-        implicitPrefs=False,
+        implicitPrefs=settings.implicit,
         userCol=settings.user_col,
         itemCol=settings.item_col,
         ratingCol=settings.rating_col,
@@ -66,6 +71,12 @@ def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings(), cold_start:
     return als_estimator(settings, cold_start).fit(training_frame(train, settings))
 
 
+def release(model: ALSModel) -> None:
+    """Free the cached factors of a model that is no longer needed."""
+    model.userFactors.unpersist()
+    model.itemFactors.unpersist()
+
+
 def factors(model: ALSModel) -> DataFrame:
     """User and item factors as rows ``side, id, features``."""
     users = model.userFactors.select(F.lit("user").alias("side"), F.col("id").cast("int").alias("id"), "features")
@@ -100,33 +111,28 @@ def rmse_value(model: ALSModel, rows: DataFrame, settings: AlsSettings = AlsSett
     return None if row is None else row["rmse"]
 
 
-def recommend_top(model: ALSModel, n: int = 10, settings: AlsSettings = AlsSettings()) -> DataFrame:
-    """For every user with factors, the ``n`` products with the highest predicted score.
-
-    MLlib scores users against items block by block and keeps a bounded top-``n`` per
-    user; the rows are then numbered by score, smaller product id first on ties.
-    """
-    recs = model.recommendForAllUsers(n)
-    flat = recs.select(F.col(settings.user_col).alias("user_id"), F.explode("recommendations").alias("_r")).select(
-        "user_id",
-        F.col(f"_r.{settings.item_col}").cast("int").alias("product_id"),
-        F.col("_r.rating").cast("float").alias("score"),
-    )
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id").asc())
-    return flat.select("user_id", F.row_number().over(order).cast("int").alias("rank"), "product_id", "score")
-
-
 def model_name(name: str | None = None) -> str:
     """The given name, or 'model_' and 8 random hex digits."""
     return name if name else f"model_{secrets.token_hex(4)}"
 
 
-def save_model(model: ALSModel, folder: str, name: str | None = None) -> str:
-    """Save under ``folder/name``, replacing an earlier model of that name; return the path."""
+def save_model(model: ALSModel, folder: str, name: str | None = None, settings: AlsSettings | None = None) -> str:
+    """Save under ``folder/name``, replacing an earlier model of that name; return the path.
+
+    The settings it was fitted with, if given, are kept beside it (:func:`load_settings`).
+    """
     path = f"{folder.rstrip('/')}/{model_name(name)}"
     model.write().overwrite().save(path)
+    if settings is not None:
+        kept = model.userFactors.sparkSession.createDataFrame([(json.dumps(asdict(settings)),)], "value string")
+        kept.coalesce(1).write.mode("overwrite").text(f"{path}/{SETTINGS_FOLDER}")
     return path
 
 
 def load_model(path: str) -> ALSModel:
     return ALSModel.load(path)
+
+
+def load_settings(spark: SparkSession, path: str) -> AlsSettings:
+    """The settings that the model under ``path`` was fitted with."""
+    return AlsSettings(**json.loads(spark.read.text(f"{path.rstrip('/')}/{SETTINGS_FOLDER}").first()[0]))

@@ -61,12 +61,15 @@ def train_test_split(
     return assign_split(df, (train_fraction, 1.0 - train_fraction), ("train", "test"), seed, key_columns)
 
 
-def time_split(df: DataFrame, year: int, month: int, day: int, time_col: str = "event_time") -> DataFrame:
-    """'train' before midnight UTC of the given date, 'test' from then on (null times dropped)."""
+def training_split(ratings: DataFrame, train_fraction: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The usable ratings as every tuning job splits them, so that equal seeds give equal trials."""
+    return train_test_split(usable(ratings).select("event_time", *USABLE), train_fraction, seed)
+
+
+def before_and_after(df: DataFrame, year: int, month: int, day: int, time_col: str = "event_time") -> tuple[DataFrame, DataFrame]:
+    """Rows before midnight UTC of the given date, and rows from then on; neither has those without a time."""
     cut = utc_instant(year, month, day)
-    return df.where(F.col(time_col).isNotNull()).withColumn(
-        "split", F.when(F.col(time_col) < cut, F.lit("train")).otherwise(F.lit("test"))
-    )
+    return df.where(F.col(time_col) < cut), df.where(F.col(time_col) >= cut)
 
 
 def side(split: DataFrame, label: str) -> DataFrame:

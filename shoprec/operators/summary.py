@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoprec.functions import utc_day
+from shoprec.functions import utc_day, utc_instant
 
 PREVIEW_ORDER = ["event_time", "user_id", "product_id", "rating", "category_id", "batch_file", "landed_at"]
 
@@ -36,8 +37,14 @@ def with_day(df: DataFrame, time_col: str = "event_time", name: str = "day") ->
 
 
 def day_slice(ratings: DataFrame, day, time_col: str = "event_time") -> DataFrame:
-    """The rows whose UTC day equals ``day`` (a ``date`` or ISO string), whatever file brought them."""
-    return ratings.where(utc_day(time_col) == F.lit(day).cast("date"))
+    """The rows whose UTC day equals ``day`` (a ``date`` or ISO string), whatever file brought them.
+
+    The filter is a range of times, which the scan can skip files and row groups by.
+    """
+    first = date.fromisoformat(day) if isinstance(day, str) else day
+    after = first + timedelta(days=1)
+    time = F.col(time_col)
+    return ratings.where((time >= utc_instant(first.year, first.month, first.day)) & (time < utc_instant(after.year, after.month, after.day)))
 
 
 def distinct_days(ratings: DataFrame, time_col: str = "event_time", order_col: str | None = None) -> DataFrame:

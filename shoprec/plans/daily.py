@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoprec.operators.model import AlsSettings, fit_als, rmse_report, rmse_value, save_model
+from shoprec.operators.model import AlsSettings, fit_als, release, rmse_report, rmse_value, save_model
 from shoprec.operators.split import train_test_split, usable
 from shoprec.operators.summary import with_day
 from shoprec.session import work_dir
 
 log = logging.getLogger(__name__)
 
+#: A day's ratings are few beside the whole history, and every block more is a task more in each step of a fit.
+DAY_SETTINGS = AlsSettings(blocks=2)
+
 REPORT_SCHEMA = (
     "day date, ratings bigint, users bigint, items bigint, train_rows bigint, "
     "test_rows bigint, rmse double, trained boolean"
@@ -84,10 +87,9 @@ def fit_day(
         return day, None, False
     test = day_rows.where(F.col("split") == "test")
     model = fit_als(train, settings)
-    save_model(model, model_root, f"day={day.isoformat()}")
+    save_model(model, model_root, f"day={day.isoformat()}", settings)
     rmse = rmse_value(model, test, settings)
-    model.userFactors.unpersist()
-    model.itemFactors.unpersist()
+    release(model)
     return day, rmse, True
 
 
@@ -97,7 +99,7 @@ def fit_days(
     schema: StructType,
     days: Iterable[date],
     model_root: str,
-    settings: AlsSettings = AlsSettings(),
+    settings: AlsSettings = DAY_SETTINGS,
     parallelism: int = 16,
 ) -> DataFrame:
     """Refit the given days from a day-partitioned split table of ``schema``; one metrics row per day.
@@ -146,7 +148,7 @@ def daily_training_backfill(
     spark: SparkSession,
     ratings: DataFrame,
     work_root: str,
-    settings: AlsSettings = AlsSettings(),
+    settings: AlsSettings = DAY_SETTINGS,
     train_fraction: float = 0.8,
     parallelism: int = 16,
 ) -> DataFrame:
@@ -176,7 +178,7 @@ def next_day_validation(
     spark: SparkSession,
     ratings: DataFrame,
     work_root: str,
-    settings: AlsSettings = AlsSettings(),
+    settings: AlsSettings = DAY_SETTINGS,
     parallelism: int = 16,
 ) -> DataFrame:
     """For every day with usable ratings: a fresh model fitted on all of that day's rows,
@@ -199,8 +201,7 @@ def next_day_validation(
         test = landed.where(F.col("day") == F.lit(following))
         model = fit_als(landed.where(F.col("day") == F.lit(day)), settings)
         report = rmse_report(model, test, settings).first()
-        model.userFactors.unpersist()
-        model.itemFactors.unpersist()
+        release(model)
         return day, following, n_train, sizes.get(following, 0), report["scored"], report["rmse"]
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -15,7 +15,7 @@ LANDED_PREFIX = "landed/"
 
 def matching_files(listing: DataFrame, pattern: str = LOG_FILE_PATTERN) -> DataFrame:
     """Listing rows whose whole path matches ``pattern`` (case counts)."""
-    return listing.where(F.col("path").rlike(f"^(?:{pattern})$"))
+    return listing.where(F.col("path").rlike(rf"\A(?:{pattern})\z"))
 
 
 def list_storage(spark: SparkSession, root: str) -> DataFrame:

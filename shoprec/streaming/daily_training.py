@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoprec.sources.missing import raise_unless_missing
 from shoprec.operators.model import AlsSettings
-from shoprec.plans.daily import REPORT_SCHEMA, day_counts, fit_days, report, side_counts, split_by_day, write_split_table
+from shoprec.plans.daily import DAY_SETTINGS, REPORT_SCHEMA, day_counts, fit_days, report, side_counts, split_by_day, write_split_table
 from shoprec.streaming.landing import file_stream, read_landed_days, start_day_landing
 from shoprec.schemas import RATING_HISTORY_SCHEMA
 
@@ -34,7 +34,7 @@ class DailyRetrainer:
         self,
         spark: SparkSession,
         root: str,
-        settings: AlsSettings = AlsSettings(),
+        settings: AlsSettings = DAY_SETTINGS,
         train_fraction: float = 0.8,
         parallelism: int = 16,
     ):

@@ -59,19 +59,20 @@ def test_best_trial_ties_nan_and_null(spark):
 def test_grid_order_and_every_rank_tried(spark, low_rank):
     assert tuning.grid()[0] == (1, 1.0, 5) and tuning.grid()[-1] == (12, 0.01, 100)
     labelled = split.train_test_split(low_rank)
-    trials, models = tuning.run_grid(
-        split.side(labelled, "train"), split.side(labelled, "test"), AlsSettings(blocks=2), [0.1], [2, 4], keep_models=True
+    trials, best = tuning.run_grid(
+        split.side(labelled, "train"), split.side(labelled, "test"), AlsSettings(blocks=2), [0.1], [2, 4], keep_best=True
     )
     rows = trials.orderBy("trial").collect()
     assert [r["rank"] for r in rows] == [2, 4]
     assert all(r["fit_seconds"] > 0 and r["score_seconds"] > 0 for r in rows)
-    assert {len(m.userFactors.first()["features"]) for m in models.values()} == {2, 4}
+    assert len(best.userFactors.first()["features"]) == tuning.best_trial(trials).first()["rank"]
 
 
 def test_saved_model_reads_back_and_predicts_the_same(spark, low_rank, scratch):
     fitted = model.fit_als(low_rank, AlsSettings(blocks=2))
     model.save_model(fitted, scratch, "model")
-    path = model.save_model(fitted, scratch, "model")
+    path = model.save_model(fitted, scratch, "model", AlsSettings(blocks=2))
+    assert model.load_settings(spark, path).blocks == 2
     stored = model.load_model(path)
     a = model.predict(fitted, low_rank).select("user_id", "product_id", "prediction")
     b = model.predict(stored, low_rank).select("user_id", "product_id", "prediction")
@@ -79,22 +80,6 @@ def test_saved_model_reads_back_and_predicts_the_same(spark, low_rank, scratch):
     assert model.model_name(None).startswith("model_") and len(model.model_name(None)) == 14
 
 
-def test_top_products_match_brute_force(spark, low_rank):
-    fitted = model.fit_als(low_rank, AlsSettings(blocks=2))
-    recs = model.recommend_top(fitted, 10).collect()
-    users = {r["id"]: r["features"] for r in fitted.userFactors.collect()}
-    items = {r["id"]: r["features"] for r in fitted.itemFactors.collect()}
-    for user in (0, 7, 39):
-        exact = sorted((sum(a * b for a, b in zip(users[user], f)) for f in items.values()), reverse=True)[:10]
-        mine = sorted((r for r in recs if r["user_id"] == user), key=lambda r: r["rank"])
-        assert [r["rank"] for r in mine] == list(range(1, 11))
-        assert len({r["product_id"] for r in mine}) == 10
-        scores = [r["score"] for r in mine]
-        assert scores == sorted(scores, reverse=True)
-        # Float32 scoring: compare the top-10 score values, not the order of near-ties.
-        assert all(abs(a - b) <= 1e-4 * max(1.0, abs(b)) for a, b in zip(scores, exact))
-
-
 def test_rmse_agrees_with_the_regression_evaluator(spark, low_rank):
     from pyspark.ml.evaluation import RegressionEvaluator
 
