@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoprec.jobs import events, history, ids, models, storage, streams
+from shoprec.jobs import events, history, ids, models, recommendations, storage, streams
 from shoprec.session import ensure_checkpoint_dir
 
-JOB_MODULES = [events, ids, history, models, storage, streams]
+JOB_MODULES = [events, ids, history, models, recommendations, storage, streams]
 
 
 def available_jobs() -> dict:

@@ -14,14 +14,17 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoprec.operators.model import AlsSettings, fit_als, release, rmse_report, rmse_value, save_model
+from shoprec.operators.model import AlsSettings, fit_als, load_model, release, rmse_report, rmse_value, save_model
 from shoprec.operators.split import train_test_split, usable
 from shoprec.operators.summary import with_day
+from shoprec.operators.top_products import top_by_factors, top_products
 from shoprec.session import work_dir
+from shoprec.sources.missing import raise_unless_missing
 
 log = logging.getLogger(__name__)
 
@@ -207,3 +210,31 @@ def next_day_validation(
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(run, sorted(sizes)))
     return spark.createDataFrame(results, NEXT_DAY_SCHEMA)
+
+
+DAY_LIST_SCHEMA = "day date, user_id int, rank int, product_id int, score float, tuned_rank int"
+
+
+def day_factors(spark: SparkSession, model_root: str, side: str) -> DataFrame:
+    """(model, id, features) of all stored day models in one table; ``model`` is the day.  ``side``: user or item."""
+    rows = spark.read.parquet(f"{model_root.rstrip('/')}/day=*/{side}Factors")
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"/day=(\d{4}-\d\d-\d\d)/", 1)
+    return rows.select(day.alias("model"), F.col("id").cast("int").alias("id"), "features")
+
+
+def recommend_from_days(spark: SparkSession, model_root: str, tuned_path: str | None, n: int = 10) -> DataFrame:
+    """The ``n`` best products of every user in each stored day model, with their rank in the tuned model's list.
+
+    All days are searched in one job.  ``model_root`` is where :func:`daily_training_backfill`
+    keeps its models; without one there are no lists, and without a tuned model no ranks.
+    """
+    try:
+        users, items = (day_factors(spark, model_root, side) for side in ("user", "item"))
+    except AnalysisException as error:
+        raise_unless_missing(error)
+        return spark.createDataFrame([], DAY_LIST_SCHEMA)
+    lists = top_by_factors(users, items, n).select(F.col("model").cast("date").alias("day"), "user_id", "rank", "product_id", "score")
+    if tuned_path is None:
+        return lists.withColumn("tuned_rank", F.lit(None).cast("int"))
+    tuned = top_products(load_model(tuned_path), n).select("user_id", "product_id", F.col("rank").alias("tuned_rank"))
+    return lists.join(tuned, ["user_id", "product_id"], "left").select("day", "user_id", "rank", "product_id", "score", "tuned_rank")
