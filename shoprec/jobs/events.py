@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec import tables
-from shoprec.operators import approx, quality, ratings
+from shoprec.operators import active_users, approx, quality, ratings
 from shoprec.session import apply_job_conf, output_dir
+from shoprec.sources.user_log import UserLog
 
 log = logging.getLogger(__name__)
 
@@ -116,6 +117,22 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFra
     return approx.approx_distinct_per_day(_events(spark, data_dir), "user_id")
 
 
+def event_log_by_user(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The log stored by user, month by month and the last one twice, read back with the part of every row."""
+    events = _events(spark, data_dir)
+    stored = UserLog(spark, output_dir(spark, "events-by-user", out_root))
+    months = sorted(r["source"] for r in events.select("source").distinct().collect())
+    for month in [*months, *months[-1:]]:
+        stored.load(events, month)
+    return stored.events_with_part()
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Per day, about how many users were active in the last 7 and 30 days, from stored day summaries."""
+    path = output_dir(spark, "active-users", out_root)
+    active_users.write_summaries(active_users.day_summaries(_events(spark, data_dir)), path)
+    return active_users.rolling_active_users(active_users.read_summaries(spark, path))
+
 
 # Answer SQL (DuckDB, tables as views under their names) stating what each job returns.
 

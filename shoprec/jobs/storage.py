@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoprec import tables
 from shoprec.operators.ids import purchase_offsets
+from shoprec.operators.model import AlsSettings
 from shoprec.operators.summary import distinct_days
-from shoprec.plans import monthly, training
+from shoprec.plans import daily, monthly, training
 from shoprec.schemas import MONTHLY_RATING_SCHEMA, RATING_HISTORY_SCHEMA
 from shoprec.session import apply_job_conf, output_dir
 from shoprec.sources import catalog, delimited, manifest
@@ -107,6 +108,25 @@ def upsert_month_ratings(spark: SparkSession, data_dir: str, out_root: str | Non
     return monthly.read_month_table(spark, table)
 
 
+def exports_to_ratings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The month files in ``exports/`` of the data folder to one ratings table whose ids mean the same in every month."""
+    _prepare(spark)
+    root = output_dir(spark, "merged-exports", out_root)
+    merged, missing = monthly.exports_to_ratings(spark, f"{data_dir.rstrip('/')}/exports", tables.month_manifest(spark, data_dir), root)
+    if missing:
+        log.warning("manifest names without a file: %s", missing)
+    return merged
+
+
+def daily_models_from_events(spark: SparkSession, data_dir: str, out_root: str | None = None, blocks: int = daily.DAY_SETTINGS.blocks) -> DataFrame:
+    """Rate and merge the listed months, then train a fresh model on each day's ratings."""
+    _prepare(spark)
+    root = output_dir(spark, "daily-from-events", out_root)
+    events, names = tables.shop_events(spark, data_dir), manifest.manifest_names(tables.month_manifest(spark, data_dir))
+    merged = monthly.merge_with_common_ids(spark, events, names, root)
+    return daily.daily_training_backfill(spark, merged, root, AlsSettings(blocks=blocks))
+
+
 def restore_raw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ratings with their shifted ids mapped back to raw ids through the month minima."""
     _prepare(spark)

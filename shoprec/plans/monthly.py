@@ -7,6 +7,7 @@ dynamic partition overwrite, so a rerun replaces exactly the months it processes
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from shoprec.operators.ids import purchase_offsets, shift_by_group_min
 from shoprec.operators.ratings import ratings_from_views
 from shoprec.operators.summary import with_day
-from shoprec.schemas import MONTHLY_RATING_SCHEMA, PURCHASE
+from shoprec.schemas import EVENT_SCHEMA, MONTHLY_RATING_SCHEMA, PURCHASE
 from shoprec.functions.columns import exact_type
+from shoprec.sources.catalog import list_storage
 from shoprec.sources.delimited import (
     RATING_TIME_FORMAT,
     read_by_source,
@@ -27,6 +29,7 @@ from shoprec.sources.delimited import (
     write_merged,
     writer,
 )
+from shoprec.sources.ingest import read_logs_with_source
 from shoprec.sources.manifest import manifest_names, names_without_data, select_sources
 
 ID_COLUMNS = ["product_id", "category_id", "user_id"]
@@ -83,9 +86,14 @@ def monthly_preprocess(
     return merged, missing
 
 
-def write_months(events: DataFrame, names: DataFrame, path: str) -> None:
+def raw_monthly_ratings(events: DataFrame) -> DataFrame:
+    """Per source: purchases rated by that source's views, under their raw ids."""
+    return ratings_from_views(events, by=["source"], keep=("event_time", *ID_COLUMNS)).select(*MONTHLY_COLUMNS)
+
+
+def write_months(events: DataFrame, names: DataFrame, path: str, rate: Callable[[DataFrame], DataFrame] = monthly_ratings) -> None:
     """Write the ratings of every named month to its folder, replacing all earlier rows of that month."""
-    ratings = monthly_ratings(events)
+    ratings = rate(events)
     write_by_source(ratings, path)
     # A month without purchases has no row that would replace its folder.
     bought = events.where(exact_type(PURCHASE)).select("source").distinct()
@@ -107,6 +115,50 @@ def merge_sources(spark: SparkSession, by_source: str, names: DataFrame, merged:
     return read_merged(spark, merged, MONTHLY_RATING_SCHEMA)
 
 
+def merge_with_common_ids(spark: SparkSession, events: DataFrame, names: DataFrame, out_root: str) -> DataFrame:
+    """Rate the named months and merge them under ids that mean the same in every month.
+
+    Months are kept with raw ids in ``by_source/``.  The merged table is made from them: each
+    id column starts at 0, as its minimum over all named months is subtracted, and the
+    minima go to ``minima/`` (see :func:`with_raw_ids`).  So a month that lowers a minimum
+    shifts all others too.  ``days/`` lists the days with ratings.  A rerun replaces all of it.
+    """
+    outputs = MonthlyOutputs.under(out_root)
+    write_months(select_sources(events, names), names, outputs.by_source, raw_monthly_ratings)
+    months = read_by_source(spark, outputs.by_source, MONTHLY_RATING_SCHEMA).join(F.broadcast(names), "source", "left_semi")
+    minima = months.agg(*(F.min(c).alias(c) for c in ID_COLUMNS))
+    lowest = minima.first()
+    spark.createDataFrame([lowest], minima.schema).coalesce(1).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/minima")
+    shifted = {c: (F.col(c) - F.lit(lowest[c])).cast("long") for c in ID_COLUMNS}
+    write_merged(months.withColumns(shifted).select(*MONTHLY_COLUMNS), outputs.merged)
+    merged = read_merged(spark, outputs.merged, MONTHLY_RATING_SCHEMA)
+    write_lines(day_list(merged), "day", outputs.days)
+    return merged
+
+
+def with_raw_ids(spark: SparkSession, merged: DataFrame, out_root: str) -> DataFrame:
+    """Ratings merged under ``out_root`` with the shop's own ids again."""
+    lowest = spark.read.parquet(f"{out_root.rstrip('/')}/minima").first()
+    return merged.withColumns({c: F.col(c) + F.lit(lowest[c]) for c in ID_COLUMNS})
+
+
+def exports_to_ratings(spark: SparkSession, exports: str, manifest: DataFrame, out_root: str) -> tuple[DataFrame, list[str]]:
+    """Merged ratings of the manifest's months from export files ``<month>.csv.gz`` in the folder ``exports``.
+
+    A row's month is its file's name, so the files need no source column.  Files of other
+    months are not read.  Also returns the names without a file.
+    """
+    files = list_storage(spark, exports).select(F.regexp_extract("path", r"([^/]+)\.csv\.gz\z", 1).alias("source"), "path")
+    found = manifest_names(manifest).join(files, "source", "left").select("source", "path").collect()  # one row a month
+    present = [r for r in found if r["path"] is not None]
+    if present:
+        events = read_logs_with_source(spark, [r["path"] for r in present])
+    else:
+        events = spark.createDataFrame([], EVENT_SCHEMA)
+    names = spark.createDataFrame([(r["source"],) for r in present], "source string")
+    return merge_with_common_ids(spark, events, names, out_root), sorted(r["source"] for r in found if r["path"] is None)
+
+
 def upsert_month_ratings(events: DataFrame, manifest: DataFrame, table: str) -> None:
     """Load the manifest's months into a source-partitioned table, replacing each month's rows."""
     names = manifest_names(manifest)
