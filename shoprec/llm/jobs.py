@@ -87,15 +87,15 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.with_licenses(load(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses")
 
 
-def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts with a toxicity label, without the fold of documents that is held out."""
-    docs = load(spark, data_dir, "documents").where(~held_out(4, 2)).select("doc_id", "text")
-    return docs.join(load(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+def fit_toxicity(spark: SparkSession, data_dir: str) -> toxicity.GatedNetwork:
+    """A model of the stored toxicity labels, without the fold of documents that is held out."""
+    labels = load(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out(4, 2))
+    return toxicity.fit_on_sample(load(spark, data_dir, "documents").select("doc_id", "text"), labels)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that one labelled document in four is held out from."""
-    network = toxicity.fit_on_sample(labelled_texts(spark, data_dir))
+    network = fit_toxicity(spark, data_dir)
     scored = toxicity.with_toxicity(load(spark, data_dir, "documents").select("doc_id", "text"), network, score_col="score")
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 

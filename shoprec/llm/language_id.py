@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoprec.llm.samples import labelled_sample
 from shoprec.llm.text_bytes import SPACE, byte_chunks
 
 LENGTH, STEP = 256, 252
@@ -147,20 +148,13 @@ def _train_step(net: ByteNetwork, texts: np.ndarray, y: np.ndarray, rate: float,
         weights -= (rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
 
 
-def fit_on_sample(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> ByteNetwork:
+def fit_on_sample(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> ByteNetwork:
     """Train on a repeatable sample of at most SAMPLE_PER_LANGUAGE texts of each language.
 
-    Rows without text or label, or with over SAMPLE_CHARS characters, are not sampled.
+    Rows without id, text or label, and texts with over SAMPLE_CHARS characters, are not sampled.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where(
-        F.col("label").isNotNull() & (F.length("text").between(1, SAMPLE_CHARS))
-    )
-    languages = sorted(r["label"] for r in rows.select("label").distinct().collect())
-    sample = [
-        r
-        for language in languages
-        for r in rows.where(F.col("label") == language).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_PER_LANGUAGE).collect()
-    ]
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    sample, _ = labelled_sample(rows.where("text != ''"), rows, SAMPLE_PER_LANGUAGE, SAMPLE_CHARS)
     return fit([r["text"] for r in sample], [r["label"] for r in sample])
 
 

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoprec.llm.samples import labelled_sample
 from shoprec.llm.text_bytes import byte_chunks
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 16, 4
 WORD_DIM, CHAR_DIM, HIDDEN = 8, 8, 8
 TRIGRAMS, SLOT_BITS = 8192, 17
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -312,20 +313,14 @@ def best_cut(logits: np.ndarray, labels: np.ndarray, clean_weight: float) -> flo
     return float((ordered[at] + ordered[min(at + 1, len(ordered) - 1)]) / 2)
 
 
-def fit_on_sample(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> GatedNetwork:
-    """Train on a repeatable sample of ``labelled``, at most SAMPLE_PER_LABEL texts of either label.
+def fit_on_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> GatedNetwork:
+    """Train on a repeatable sample of the texts in ``docs`` that ``labels`` names, at most SAMPLE_PER_LABEL of either label.
 
-    Rows without text or label, or with over SAMPLE_CHARS characters, are not sampled.
+    Texts with over SAMPLE_CHARS characters are not sampled.
     """
-    rows = labelled.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")
-    ).where(F.col("label").isin(0, 1) & (F.length("text") <= SAMPLE_CHARS))
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    sample = [
-        r
-        for label in (0, 1)
-        for r in rows.where(F.col("label") == label).orderBy(F.xxhash64("id", "text"), "id").limit(SAMPLE_PER_LABEL).collect()
-    ]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    named = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    sample, counts = labelled_sample(texts, named, SAMPLE_PER_LABEL, SAMPLE_CHARS)
     if not sample:
         return fit([], [0])
     clean = counts.get(0, 0)

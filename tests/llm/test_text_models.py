@@ -1,11 +1,14 @@
 """Trained models: accuracy on held-out texts, odd texts, and repeatability."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from shoprec.llm import language_id, toxicity
+from shoprec.llm.samples import labelled_sample
 from shoprec.llm.text_bytes import byte_chunks
 from tests.llm.rows import documents, prose
 
@@ -37,7 +40,7 @@ def test_toxicity_separates_held_out_texts_and_takes_odd_ones(spark):
 
 def test_toxicity_without_labels_or_rows(spark):
     nothing = documents(spark, []).selectExpr("doc_id", "text", "1 as toxic")
-    network = toxicity.fit_on_sample(nothing)
+    network = toxicity.fit_on_sample(nothing, nothing)
     assert toxicity.with_toxicity(documents(spark, ["a b"]), network).first()["toxicity"] < 0.3
 
 
@@ -88,3 +91,16 @@ def test_pair_tables_answer_like_the_filters():
     ]
     plain = language_id.softmax(np.maximum(np.hstack(pooled) + network.bias, 0) @ network.out + network.out_bias)
     assert np.allclose(plain, network.probabilities(text, network.tables()), atol=1e-4)
+
+
+def test_samples_are_bounded_repeatable_and_take_each_id_once(spark):
+    docs = spark.range(5000).select("id", F.when(F.col("id") % 50 != 0, F.concat(F.lit("text "), F.col("id"))).alias("text"))
+    docs = docs.unionByName(docs.where("id < 100")).unionByName(spark.createDataFrame([(None, "lost"), (7, "x" * 500)], "id long, text string"))
+    labels = docs.select("id", F.when(F.col("id") % 10 == 1, 1).when(F.col("id") % 10 < 9, 0).alias("label")).distinct()
+    rows, counts = labelled_sample(docs, labels, 200, 100)
+    assert counts == {0: 4000, 1: 500}
+    per_label = Counter(r["label"] for r in rows)
+    assert 150 <= per_label[0] <= 200 and 150 <= per_label[1] <= 200
+    assert len({r["id"] for r in rows}) == len(rows) and all(r["text"] == f"text {r['id']}" for r in rows)
+    assert labelled_sample(docs.repartition(7), labels, 200, 100)[0] == rows
+    assert labelled_sample(docs, labels.limit(0), 200, 100) == ([], {})
