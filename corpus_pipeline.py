@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.llm import decontamination, near_duplicates, personal_data, source_mixing, toxicity
-from shoprec.llm.jobs import TOXIC_FROM, labelled_texts
+from shoprec.llm.jobs import TOXIC_FROM, fit_toxicity
 from shoprec.llm.storage import stored
 from shoprec.tables import load
 
@@ -29,7 +29,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays under the threshold."""
-    network = toxicity.fit_on_sample(labelled_texts(spark, sf_dir))
+    network = fit_toxicity(spark, sf_dir)
     score = "_toxicity"
     return toxicity.with_toxicity(docs, network, score_col=score).where(F.col(score) < TOXIC_FROM).select(docs.columns)
 
