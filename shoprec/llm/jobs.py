@@ -51,8 +51,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document, with a digest of those found by their form."""
-    docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    listed = personal_data.with_spans(docs, personal_data.find_personal_data(docs))
+    listed = personal_data.document_spans(load(spark, data_dir, "documents").select("doc_id", "text"))
     spans = F.coalesce("spans", F.array().cast(listed.schema["spans"].dataType))
     by_form = F.filter(spans, lambda s: s["kind"].isin(*personal_data.PATTERNS))
     text = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -2,13 +2,16 @@
 
 Emails, network addresses, payment cards and phone numbers are found by their form.  Each
 is a protected entity.  A word that stands beside an entity discloses it in so far as the
-two are seen together: with n(t) uses of the word t in the corpus and n(t,e) of them within
-five words of the entity e, t reveals the share
+two are seen together: with n(t) texts in the corpus that use the word t, and n(t,e) that
+have it within five words of the entity e, t reveals the share
 
-    PMI(t; e) / IC(e) = 1 + ln(n(t,e) / n(t)) / IC(e)
+    PMI(t; e) / IC(e) = 1 + ln(d * n(t,e) / n(t)) / IC(e)
 
-of the entity's information content IC(e).  Beside that entity, words over the first
-threshold are generalised and words over the second are removed.
+of the entity's information content IC(e).  The discount d = (c - 1) / c for c different
+contexts takes off the one context that chance alone gives every rare word, so a word needs
+no fixed number of uses, but never convicts itself.  In documents that hold the entity,
+words over the first threshold are generalised and words over the second are removed,
+wherever they stand.
 """
 
 from __future__ import annotations
@@ -29,8 +32,6 @@ PATTERNS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 KINDS = [*PATTERNS, "generalised", "removed"]
 
 NEIGHBOURS = 5
-# A word has to stand in so many different contexts of an entity before it can disclose it.
-LEAST_CONTEXTS = 5
 GENERALISE, REMOVE = 0.9, 0.97
 
 SPACE_BESIDE = 120
@@ -85,73 +86,83 @@ def _matches(docs: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    so_far = Window.partitionBy("doc", "version", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    placed = _with_places(each, "kind")
+    return placed.where(_passes(F.col("kind"), F.col("match"))).select("doc", "version", "kind", "start", "end", "match", "before", "after")
+
+
+def _with_places(found: DataFrame, *keys: str) -> DataFrame:
+    """``found`` with start and end of each match: it comes ``gap`` characters after the one before, ``nth`` giving the order."""
+    so_far = Window.partitionBy("doc", "version", *keys).orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("match")).over(so_far)
-    return (
-        each.withColumn("end", end)
-        .withColumn("start", F.col("end") - F.length("match"))
-        .where(_passes(F.col("kind"), F.col("match")))
-        .select("doc", "version", "kind", "start", "end", "match", "before", "after")
-    )
+    return found.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
 
 
 def _neighbours(matches: DataFrame) -> DataFrame:
-    """(doc, version, entity, context, term, start, end): the words next to each entity."""
+    """(version, entity, context, term): the words next to each entity."""
     words = lambda c: F.regexp_extract_all(c, F.lit(WORD), F.lit(0))
-    gaps = lambda c: F.split(c, WORD, -1)
 
     def beside(side: str, nearest_last: bool) -> DataFrame:
-        c = F.col(side)
         n = F.size("words")
         # A word that the cut went through is no whole word.
-        whole = F.when(F.length(c) < SPACE_BESIDE, True).otherwise(F.col("nth") > 0 if nearest_last else F.col("nth") < n - 1)
+        whole = F.when(F.length(side) < SPACE_BESIDE, True).otherwise(F.col("nth") > 0 if nearest_last else F.col("nth") < n - 1)
         near = F.col("nth") >= n - NEIGHBOURS if nearest_last else F.col("nth") < NEIGHBOURS
-        up_to = F.aggregate(F.slice("gaps", F.lit(1), F.col("nth") + 1), F.lit(0), lambda a, g: a + F.length(g)) + F.aggregate(
-            F.slice("words", F.lit(1), F.col("nth")), F.lit(0), lambda a, w: a + F.length(w)
-        )
-        first = F.col("start") - F.length(c) if nearest_last else F.col("end")
         return (
-            matches.withColumn("words", words(c))
-            .withColumn("gaps", gaps(c))
+            matches.withColumn("words", words(F.col(side)))
             .select("*", F.posexplode("words").alias("nth", "word"))
             .where(whole & near)
-            .withColumn("from", first + up_to)
-            .select(
-                "doc", "version", F.struct("kind", "match").alias("entity"), F.xxhash64("before", "after").alias("context"),
-                lower_ascii(F.col("word")).alias("term"), F.col("from").alias("start"), (F.col("from") + F.length("word")).alias("end"),
-            )
+            .select("version", F.struct("kind", "match").alias("entity"), F.xxhash64("before", "after").alias("context"), lower_ascii(F.col("word")).alias("term"))
         )
 
     return beside("before", True).unionByName(beside("after", False)).where(~F.col("term").rlike("^[0-9]+$"))
 
 
-def _disclosing(docs: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """(doc, version, kind, start, end): words that reveal the entity beside them."""
+def revealing_terms(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """(entity, term, kind): words that disclose an entity, by how often the corpus has both together."""
+    neighbours = _neighbours(matches)
     together = (
         neighbours.groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= LEAST_CONTEXTS)
+        .agg(F.count_distinct("version").alias("together"), F.count_distinct("context").alias("contexts"))
+        .where(F.col("contexts") > 1)  # with one context the discount leaves nothing
     )
     together = stored(together, "together")
-    if together.isEmpty():
-        return neighbours.select("doc", "version", F.lit("removed").alias("kind"), "start", "end").limit(0)
-    terms = together.select("term").distinct()
     everywhere = (
-        prefilter(words_with_places(docs, "doc", "text"), F.col("term"), terms, F.col("term"))
+        prefilter(words_with_places(docs, "version", "text"), F.col("term"), together.select("term").distinct(), F.col("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("uses"))
+        .agg(F.count_distinct("version").alias("uses"))
     )
-    corpus = docs.agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("n")).first()["n"]
+    corpus = docs.agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("n")).first()["n"] or 1
     beside = neighbours.groupBy("entity").agg(F.count("*").alias("beside"))
-    disclosure = 1 + F.log(F.least(F.col("together") / F.col("uses"), F.lit(1.0))) / F.greatest(-F.log(F.col("beside") / F.lit(float(corpus))), F.lit(1e-9))
-    revealing = (
+    discount = (F.col("contexts") - 1) / F.col("contexts")
+    share = discount * F.least(F.col("together") / F.col("uses"), F.lit(1.0))
+    disclosure = 1 + F.log(share) / F.greatest(-F.log(F.col("beside") / F.lit(float(corpus))), F.lit(1e-9))
+    return (
         together.join(everywhere, "term")
         .join(beside, "entity")
         .withColumn("disclosure", disclosure)
         .where(F.col("disclosure") >= GENERALISE)
         .select("entity", "term", F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("generalised").alias("kind"))
     )
-    return neighbours.join(revealing, ["entity", "term"]).select("doc", "version", "kind", "start", "end").distinct()
+
+
+def _disclosing(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """(doc, version, kind, start, end): all words of a document that reveal an entity it holds."""
+    holds = matches.select("doc", "version", F.struct("kind", "match").alias("entity")).distinct()
+    terms = holds.join(revealing_terms(docs, matches), "entity").groupBy("doc", "version").agg(
+        F.collect_set("term").alias("terms"), F.collect_set(F.when(F.col("kind") == "removed", F.col("term"))).alias("removed")
+    )
+    terms = stored(terms.withColumnsRenamed({"doc": "of_doc", "version": "of_version"}), "disclosing")
+    letter = WORD[:-1]
+    some = prefilter(docs, F.col("version"), terms, F.col("of_version"))
+    joined = some.join(terms, some["doc"].eqNullSafe(terms["of_doc"]) & (some["version"] == terms["of_version"]))
+    # Words hold no sign that means anything in a pattern.
+    form = F.concat(F.lit(f"(?<!{letter})(?:"), F.array_join("terms", "|"), F.lit(f")(?!{letter})"))
+    found = joined.select("doc", "version", "removed", lower_ascii(F.col("text")).alias("text"), form.alias("form")).select(
+        "doc", "version", "removed",
+        F.posexplode(F.arrays_zip(F.regexp_extract_all("text", F.col("form"), F.lit(0)).alias("match"), F.split("text", F.col("form"), -1).alias("gap"))).alias("nth", "m"),
+    )
+    found = found.where(F.col("m.match").isNotNull()).select("doc", "version", "removed", "nth", "m.match", F.length("m.gap").alias("gap")).distinct()
+    kind = F.when(F.array_contains("removed", F.col("match")), "removed").otherwise("generalised")
+    return _with_places(found).select("doc", "version", kind.alias("kind"), "start", "end")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -164,26 +175,37 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     matches = stored(_matches(docs), "matches")
     own = matches.select("doc", "version", "kind", "start", "end")
     inside = own.select("doc", "version", F.col("start").alias("low"), F.col("end").alias("high"))
-    words = _disclosing(docs, _neighbours(matches))
+    words = _disclosing(docs, matches)
     same = words["doc"].eqNullSafe(inside["doc"]) & (words["version"] == inside["version"])
     # Parts of other personal data are covered already.
     words = words.join(inside, same & (words["start"] < inside["high"]) & (inside["low"] < words["end"]), "left_anti")
     return stored(own.unionByName(words), "spans")
 
 
-def with_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text", to: str = "spans") -> DataFrame:
-    """``docs`` with their spans as an array ordered by start and kind; null where there are none."""
+def _joined(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """``docs``, which has doc and version, with their spans as an array ordered by start and kind."""
     order = F.array_position(F.array(*(F.lit(k) for k in KINDS)), F.col("kind"))
-    lists = spans.groupBy("doc", "version").agg(F.sort_array(F.collect_list(F.struct("start", order.alias("order"), "kind", "end"))).alias(to))
-    docs = docs.drop(to)
-    same = docs[id_col].eqNullSafe(lists["doc"]) & (F.xxhash64(docs[text_col]) == lists["version"])
-    return docs.join(lists, same, "left").select(*(docs[c] for c in docs.columns), to)
+    lists = spans.groupBy("doc", "version").agg(F.sort_array(F.collect_list(F.struct("start", order.alias("order"), "kind", "end"))).alias("spans"))
+    same = docs["doc"].eqNullSafe(lists["doc"]) & (docs["version"] == lists["version"])
+    return docs.join(lists, same, how).select(*(docs[c] for c in docs.columns), "spans")
+
+
+def document_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: its id and an array of its spans, null where there are none.  Texts are not moved."""
+    keys = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"))
+    return _joined(keys, find_personal_data(docs, id_col, text_col), "left").select(F.col("doc").alias(id_col), "spans")
+
+
+def may_hold(text: Column) -> Column:
+    """Whether a text has a sign or a row of digits without which it holds no personal data.  Null has none."""
+    return F.coalesce(text.contains("@") | text.contains("+") | text.rlike(r"[0-9](?:[\x20-]?[0-9]){13}|[0-9]\.[0-9]+\.[0-9]+\.[0-9]"), F.lit(False))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data replaced by its kind in brackets and disclosing words generalised or removed.
 
-    Texts without personal data stay as they are, nulls too.
+    A word is generalised to what it is: a name, a code with digits, or a word.  Texts
+    without personal data stay as they are, nulls too, and are not moved.
     """
     spans = find_personal_data(docs, id_col, text_col)
     before = Window.partitionBy("doc", "version").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
@@ -193,15 +215,18 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         .where(F.col("end") > F.col("covered"))
         .select("doc", "version", "kind", F.greatest("start", "covered").alias("start"), "end")
     )
-    to = "_personal_spans"
-    listed = with_spans(docs, apart, id_col, text_col, to)
-    text = F.col(text_col)
+    columns = F.struct(*(F.col(c) for c in docs.columns)).alias("row")
+    some = docs.where(may_hold(F.col(text_col))).select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"), columns)
+    listed = _joined(some, apart, "left")
 
     def piece(span: Column, nth: Column) -> Column:
-        last_end = F.when(nth == 0, 0).otherwise(F.get(to, nth - 1)["end"])
-        mark = F.when(span["kind"] == "removed", "").when(span["kind"] == "generalised", "[WORD]").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        return F.concat(F.substring(text, last_end.cast("int") + 1, (span["start"] - last_end).cast("int")), mark)
-
-    rest = F.substring(text, F.element_at(to, -1)["end"].cast("int") + 1, F.length(text))
-    clean = F.when(F.col(to).isNull(), text).otherwise(F.concat(F.array_join(F.transform(to, piece), ""), rest))
-    return listed.withColumn(text_col, clean).select(docs.columns)
+        last_end = F.when(nth == 0, 0).otherwise(F.get("spans", nth - 1)["end"])
+        word = F.substring("text", span["start"].cast("int") + 1, (span["end"] - span["start"]).cast("int"))
+        broader = F.when(word.rlike("[0-9]"), "[CODE]").when(word.rlike(r"^\p{Lu}"), "[NAME]").otherwise("[WORD]")
+        mark = F.when(span["kind"] == "removed", "").when(span["kind"] == "generalised", broader).otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+        return F.concat(F.substring("text", last_end.cast("int") + 1, (span["start"] - last_end).cast("int")), mark)
+
+    rest = F.substring("text", F.element_at("spans", -1)["end"].cast("int") + 1, F.length("text"))
+    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("spans", piece), ""), rest))
+    cleaned = listed.select(*(clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
+    return docs.where(~may_hold(F.col(text_col))).unionByName(cleaned)

@@ -71,6 +71,18 @@ def test_words_that_give_an_entity_away(spark):
     assert all(clean[i] == texts[i] for i in range(8, 28))
 
 
+def test_a_name_seen_beside_one_email_in_four_documents(spark):
+    common = prose(0, 40)
+    texts = [f"{prose(i, 9)} Zorblat m.x@mail.example.com {prose(100 + i, 9)} {common} told ZORBLAT." for i in range(4)]
+    texts += [f"{prose(50, 30)} zorblats {common}", f"{prose(51, 9)} lonely q.q@mail.example.com {prose(52, 9)}", "zorblat elsewhere"]
+    texts += [prose(1000 + i, 100) for i in range(400)]
+    docs = documents(spark, texts + texts[:4]).withColumnRenamed("id", "spans")
+    clean = {r["doc_id"]: r["text"] for r in personal_data.sanitise(docs).collect()}
+    assert len(clean) == len(texts) + 4 and all("zorblat" not in clean[i].lower() and common in clean[i] for i in (0, 1, 2, 3, 407, 408, 409, 410))
+    # One context is no evidence, and documents without the entity are left alone.
+    assert "lonely [EMAIL]" in clean[5] and clean[4] == texts[4] and clean[6] == texts[6]
+
+
 def test_main_text_of_pages(spark):
     prose_block = "This is the first sentence of the story, and it goes on for a while."
     html = (
