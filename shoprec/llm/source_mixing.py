@@ -2,15 +2,20 @@
 
 Every source has a token target.  Of all ways to reweight the documents so that the targets
 hold, entropy balancing takes the one nearest to the corpus as it is (least relative entropy
-over tokens).  Its dual is convex with one multiplier for each constraint; documents get the
-exponentially tilted rate exp(multiplier of their source).  Newton's method solves the dual
-on the sources' token sums, which are all that gradient and curvature need.  Rates are then
-rounded to whole copies: a repeatable hash decides who gets the copy more, and a few
-documents of fitting size close what is still missing.
+over documents).  Its dual is convex with one multiplier for each constraint, and a document's
+rate is tilted exponentially by its tokens: exp(multiplier * size), up to the most copies
+allowed.  Each Newton step takes the sums over all documents that gradient and curvature need.
+
+Rates are then rounded to whole copies.  A repeatable hash decides who gets the copy more, one
+shift a source brings the sum to its target, and a few documents of fitting size close what
+is still missing.  So a document's copies follow from its own id, source and size and a few
+numbers for each source: whole documents never move.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +24,10 @@ from shoprec.llm.storage import stored
 TOKEN = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
-NEWTON_STEPS = 60
-SHARES = 4096
+#: Newton's method ends when every source is this close to its target; halving the bracket where a step leaves it bounds the steps.
+CLOSE_ENOUGH, NEWTON_STEPS = 1e-6, 100
+#: The shift of each source is found among so many values, so many times in a row.
+SHIFTS, SHIFT_ROUNDS = 16, 4
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -43,72 +50,160 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
     return leveled.withColumn("level", level).select("source", "source_size", F.least("most", F.col("level") * F.col("weight")).alias("target"))
 
 
-def tilt(source_size: Column, target: Column) -> Column:
-    """The multiplier at which the tilted tokens of a source meet its target, by Newton's method.
+@dataclass
+class SourcePlan:
+    """What decides the copies of a source's documents."""
+
+    source: str | None
+    source_size: int
+    target: float
+    tilt: float = 0.0
+    shift: float = 0.0
+
+
+PLAN_SCHEMA = "source string, source_size long, target double, tilt double, shift double"
+
+
+def _table(sizes: DataFrame, plans: list[SourcePlan]) -> DataFrame:
+    """One row a source."""
+    return F.broadcast(sizes.sparkSession.createDataFrame([(p.source, p.source_size, p.target, p.tilt, p.shift) for p in plans], PLAN_SCHEMA))
+
+
+def _planned(rows: DataFrame, plans: list[SourcePlan]) -> DataFrame:
+    plan = _table(rows, plans)
+    return rows.join(plan, rows["source"].eqNullSafe(plan["source"])).select(rows["*"], *(plan[c] for c in plan.columns if c != "source"))
 
-    Dual: source_size * exp(x) - target * x, with curvature source_size * exp(x).
+
+def rate(most: int) -> Column:
+    return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(most)))
+
+
+def balance(sizes: DataFrame, plans: list[SourcePlan], most: int) -> None:
+    """Set the tilt of every source so that its tilted tokens meet the target, by Newton's method.
+
+    Dual of a source: sum of exp(tilt * size) - tilt * target, with the tilted tokens less the
+    target as its slope.
     """
-    step = lambda x, _: x - (source_size * F.exp(x) - target) / (source_size * F.exp(x))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
+    # Documents of equal source and size have equal rates.
+    by_size = stored(sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "by-size")
+    brackets = {p.source: [-float("inf"), float("inf")] for p in plans}
+    waiting = []
+    for p in plans:
+        if p.target >= p.source_size * most * (1 - CLOSE_ENOUGH):
+            p.tilt = 1e6  # every document has the highest rate
+        elif p.target > 0:
+            waiting.append(p)
+    for _ in range(NEWTON_STEPS):
+        if not waiting:
+            break
+        tokens = F.col("n") * F.col("size") * rate(most)
+        curve = F.when(rate(most) < most, tokens * F.col("size")).otherwise(0.0)
+        sums = {r["source"]: r for r in _planned(by_size, waiting).groupBy("source").agg(F.sum(tokens).alias("tokens"), F.sum(curve).alias("curve")).collect()}
+        for p in waiting:
+            low, high = bracket = brackets[p.source]
+            over = sums[p.source]["tokens"] - p.target
+            bracket[over > 0] = p.tilt
+            low, high = bracket
+            step = p.tilt - over / sums[p.source]["curve"] if sums[p.source]["curve"] > 0 else float("nan")
+            if not low < step < high:
+                step = (low + high) / 2 if high - low < float("inf") else 2 * p.tilt
+            if abs(over) > CLOSE_ENOUGH * p.target:
+                p.tilt = step
+            else:
+                bracket[:] = [p.tilt, p.tilt]
+        waiting = [p for p in waiting if brackets[p.source][0] != brackets[p.source][1]]
+
+
+def copies(most: int, shift: Column | None = None) -> Column:
+    """Whole copies of a document; ``draw`` decides on the part of its rate that is no whole number."""
+    rounded = F.floor(rate(most) + F.col("draw") + (F.col("shift") if shift is None else shift))
+    return F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(rounded, F.lit(most)))).otherwise(0).cast("long")
+
+
+def settle(sizes: DataFrame, plans: list[SourcePlan], most: int) -> None:
+    """Set the shift of every source to the highest at which its copies stay within the target."""
+    width = 2.0
+    for p in plans:
+        p.shift = -1.0
+    for _ in range(SHIFT_ROUNDS):
+        width /= SHIFTS
+        sums = [F.sum(F.col("size") * copies(most, F.col("shift") + width * k)).alias(f"s{k}") for k in range(1, SHIFTS)]
+        found = {r["source"]: r for r in _planned(sizes, plans).groupBy("source").agg(*sums).collect()}
+        for p in plans:
+            p.shift += width * sum(found[p.source][f"s{k}"] <= p.target for k in range(1, SHIFTS))
+
+
+def closing(sizes: DataFrame, plans: list[SourcePlan], most: int) -> list[tuple[str, str]]:
+    """Ids and sources of a few documents that get a copy more: one of each order of magnitude, largest first, while they fit."""
+    planned = _planned(sizes, plans).withColumn("copies", copies(most))
+    taken = {r["source"]: r["taken"] for r in planned.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()}
+    gaps = [SourcePlan(p.source, p.source_size, p.target - taken[p.source]) for p in plans]
+    room = _table(sizes, gaps).select(F.col("source").alias("_of"), F.col("target").alias("gap"))
+    fitting = planned.join(room, planned["source"].eqNullSafe(room["_of"])).where((F.col("copies") < most) & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+    # A repeated id would get a copy for each of its rows.
+    once = fitting.where("id is not null").groupBy("source", "id").agg(F.max("size").alias("size"), F.count("*").alias("n")).where("n = 1")
+    one_each = once.groupBy("source", F.floor(F.log2("size") * 2).alias("magnitude")).agg(F.max(F.struct("size", "id")).alias("doc")).collect()
+    chosen, left = [], {g.source: g.target for g in gaps}
+    for r in sorted(one_each, key=lambda r: -r["doc"]["size"]):
+        if r["doc"]["size"] <= left[r["source"]]:
+            left[r["source"]] -= r["doc"]["size"]
+            chosen.append((str(r["doc"]["id"]), r["source"] or ""))
+    return chosen
+
+
+@dataclass
+class MixPlan:
+    """All that decides how often each document is taken: a few numbers for every source."""
+
+    sources: list[SourcePlan]
+    one_more: list[tuple[str, str]]
+    most: int
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (id, source, size, draw and others) with source_size, target, rate and copies."""
+        chosen = F.concat_ws("|", F.col("id").cast("string"), "source").isin([f"{i}|{s}" if s else i for i, s in self.one_more]) if self.one_more else F.lit(False)
+        total = copies(self.most) + F.when(F.coalesce(chosen, F.lit(False)) & (F.col("size") > 0), 1).otherwise(0)
+        planned = _planned(rows, self.sources).withColumn("rate", rate(self.most))
+        return planned.withColumn("copies", F.least(total, F.lit(self.most)).cast("long"))
+
+
+def _measured(seed: int, id_col: str, text_col: str, source_col: str) -> list[Column]:
+    size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(TOKEN)), F.lit(0)).cast("long")
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    return [F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"), draw.alias("draw")]
+
+
+def plan_mix(sizes: DataFrame, weights: tuple[float, ...], most: int) -> MixPlan:
+    """The plan for all documents in ``sizes`` (id, source, size, draw)."""
+    sources = [SourcePlan(*r) for r in source_targets(sizes, weights, most).collect()]
+    if not sources:
+        return MixPlan([], [], most)
+    balance(sizes, sources, most)
+    settle(sizes, sources, most)
+    return MixPlan(sources, closing(sizes, sources, most), most)
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 11,
         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row per document: id, source, size, source_size, target, rate and whole ``copies``.
+    """One row per row of ``docs``: id, source, size, source_size, target, rate and whole ``copies``.
+
+    Null and blank texts have size 0 and no copies.  Rows that repeat an id and a text get
+    equal copies.
+    """
+    sizes = stored(docs.select(*_measured(seed, id_col, text_col, source_col)), "sizes")
+    mixed = plan_mix(sizes, weights, most).apply(sizes)
+    return mixed.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "rate", "copies")
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 11,
+                    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with their words (``n_words``) and ``copies``.
 
-    Null and blank texts have size 0 and no copies.  Ids need not be unique, but rows that
-    repeat one get equal copies.
+    Copies follow from the row itself, so no text is moved.  Columns that already have the
+    new names are replaced.
     """
-    size = F.coalesce(F.regexp_count(text_col, F.lit(TOKEN)), F.lit(0)).cast("long")
-    share = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(SHARES)).cast("int")
-    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"), share.alias("share")), "sizes")
-    targets = source_targets(sizes, weights, most)
-    rate = F.when(F.col("target") > 0, F.exp(tilt(F.col("source_size"), F.col("target")))).otherwise(0.0)
-    plan = (
-        targets.withColumn("rate", F.least(rate, F.lit(float(most))))
-        .withColumn("whole", F.floor(F.col("rate") + 1e-9))
-        .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
-    )
-    plan = stored(plan, "plan")
-
-    # Shares of the hash get a copy more as long as their tokens fit what is missing.
-    by_share = sizes.groupBy("source", "share").agg(F.sum("size").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("source").orderBy("share"))
-    fitting = (
-        by_share.withColumn("so_far", so_far)
-        .join(plan, _same(by_share, plan))
-        .where(F.col("so_far") <= F.col("missing"))
-        .groupBy(plan["source"])
-        .agg(F.max("share").alias("last_share"), F.max("so_far").alias("filled"))
-    )
-    plan = plan.join(fitting, _same(plan, fitting), "left").select(
-        plan["*"], F.coalesce("last_share", F.lit(-1)).alias("last_share"), (F.col("missing") - F.coalesce("filled", F.lit(0))).alias("gap")
-    )
-    plan = stored(plan, "plan")
-    # The gap that is left is closed with one document of each order of magnitude, largest first.
-    left = sizes.join(plan.where(F.col("whole") < most), _same(sizes, plan)).where((F.col("share") > F.col("last_share")) & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-    one_each = left.groupBy(plan["source"], "gap", F.floor(F.log2("size") * 2).alias("magnitude")).agg(F.max(F.struct("size", "id")).alias("doc"))
-    largest_first = F.sort_array(F.collect_list("doc"), asc=False)
-    taken_ids = F.expr("cast(array() as array<string>)")
-    fill = lambda a, d: F.when(
-        d["size"] <= a["gap"], F.struct((a["gap"] - d["size"]).alias("gap"), F.array_append(a["ids"], d["id"].cast("string")).alias("ids"))
-    ).otherwise(a)
-    closing = (
-        one_each.groupBy("source", "gap")
-        .agg(largest_first.alias("docs"))
-        .select(F.explode(F.aggregate("docs", F.struct(F.col("gap").cast("double").alias("gap"), taken_ids.alias("ids")), fill)["ids"]).alias("closing_id"))
-        .distinct()
-    )
-    more = (F.col("share") <= F.col("last_share")) | F.col("closing_id").isNotNull()
-    return (
-        sizes.join(plan, _same(sizes, plan))
-        .join(closing, sizes["id"].cast("string") == F.col("closing_id"), "left")
-        .select(
-            F.col("id").alias(id_col), sizes["source"], "size", "source_size", "target", "rate",
-            F.when(F.col("size") == 0, 0).otherwise(F.col("whole") + F.when(more & (F.col("whole") < most), 1).otherwise(0)).cast("long").alias("copies"),
-        )
-    )
-
-
-def _same(left: DataFrame, right: DataFrame) -> Column:
-    return left["source"].eqNullSafe(right["source"])
+    measured = _measured(seed, id_col, text_col, source_col)
+    plan = plan_mix(stored(docs.select(*measured), "sizes"), weights, most)
+    kept = [c for c in docs.columns if c not in ("n_words", "copies")]
+    mixed = plan.apply(docs.select(F.struct(*kept).alias("row"), *measured)).where("copies > 0")
+    return mixed.select(*(F.col("row")[c].alias(c) for c in kept), F.col("size").alias("n_words"), "copies")

@@ -123,3 +123,20 @@ def test_mix_meets_targets(spark):
     assert abs(target.sum() - mixed["size"].sum()) < 1e-6 * target.sum()
     assert target["b"] == 3 * 150 and taken["b"] == 450 and ((taken - target).abs() < 51).all()
     assert source_mixing.mix(documents(spark, [])).count() == 0 and source_mixing.mix(documents(spark, [None])).first()["copies"] == 0
+
+
+def test_mix_tilts_documents_by_their_size(spark):
+    rng = random.Random(3)
+    texts = [(i, prose(i, rng.choice([5, 40, 300])), "cab"[i % 3] if i % 7 else "c") for i in range(900)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string").withColumn("copies", F.lit(9)).withColumn("row", F.lit(1))
+    mixed = source_mixing.mix(docs).toPandas()
+    for _, rows in mixed.groupby("source"):
+        rates = rows.groupby("size").rate.first().sort_index()
+        below = rows.source_size.iloc[0] > rows.target.iloc[0]
+        assert rates.is_monotonic_decreasing if below else rates.is_monotonic_increasing
+        assert len(set(rates)) == 3 and abs((rows.rate * rows["size"]).sum() / rows.target.iloc[0] - 1) < 1e-5
+        # What is taken stays under the target by less than the largest document.
+        assert 0 <= rows.target.iloc[0] - (rows["size"] * rows.copies).sum() < 300
+    taken = source_mixing.mixed_documents(docs)
+    assert taken.columns == ["doc_id", "text", "source", "row", "n_words", "copies"]
+    assert {(r["doc_id"], r["copies"]) for r in taken.collect()} == {(r.doc_id, r.copies) for r in mixed.itertuples() if r.copies}
