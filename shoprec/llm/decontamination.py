@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprec.llm.storage import prefilter, stored
+from shoprec.llm.storage import prefilter, stored, without_rows
 
 # Runs of ASCII letters and digits, and of all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -131,4 +131,4 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **columns:
     """``docs`` without the documents that hold a passage of a benchmark item."""
     id_col = columns.get("id_col", "doc_id")
     found = stored(phrase_matches(docs, benchmark, **columns).select(F.col("doc").alias(id_col)).distinct(), "contaminated")
-    return docs.join(found, id_col, "left_anti").select(docs.columns)
+    return without_rows(docs, found, id_col)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoprec.llm.storage import prefilter, stored
+from shoprec.llm.storage import prefilter, stored, without_rows
 from shoprec.llm.text_bytes import byte_chunks
 from shoprec.llm.toxicity import MIX, split_words
 
@@ -339,8 +339,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     return plain.select("id").join(shared, "id", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id."""
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefer: str | None = None) -> DataFrame:
+    """``docs`` with one document of each class: the one with the smallest id, or with the smallest ``prefer``, nulls last."""
     classes = near_duplicate_classes(docs, id_col, text_col)
-    surplus = stored(classes.where(F.col(id_col) != F.col("class_id")).select(F.col(id_col)).distinct(), "surplus")
-    return docs.join(surplus, id_col, "left_anti").select(docs.columns)
+    surplus = classes.where(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_id"), F.col("class_id").alias("_class")).distinct()
+    surplus = stored(surplus, "surplus")
+    if prefer is not None:
+        members = surplus.unionByName(surplus.select(F.col("_class").alias("_id"), "_class").distinct())
+        first = F.struct(F.col("_first").isNull().alias("none"), "_first", "_id")
+        ranked = members.join(docs.select(F.col(id_col).alias("_id"), F.col(prefer).alias("_first")), "_id").select("_id", "_class", first.alias("_rank"))
+        stays = ranked.groupBy("_class").agg(F.min("_rank")["_id"].alias("_id")).select("_id")
+        surplus = stored(members.join(stays, "_id", "left_anti"), "surplus")
+    return without_rows(docs, surplus.select(F.col("_id").alias(id_col)), id_col)
