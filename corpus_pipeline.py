@@ -10,39 +10,30 @@ from pyspark.sql import functions as F
 
 from shoprec.llm import decontamination, near_duplicates, personal_data, source_mixing, toxicity
 from shoprec.llm.jobs import TOXIC_FROM, fit_toxicity
-from shoprec.llm.storage import stored
+from shoprec.llm.storage import stored, with_row_key
 from shoprec.tables import load
 
 
-ROW = "_row"
-
-
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, as ids can be missing or repeated.
-
-    Rows are numbered by id, so that the smallest id still stands for its class.  The numbers
-    are written down, since a second reading could number the rows otherwise.
-    """
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64(*docs.columns))
-    return stored(ordered.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+#: A key for each row within a stage, as ids can be missing or repeated.
+ROW = "_row_of_stage"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays under the threshold."""
     network = fit_toxicity(spark, sf_dir)
-    score = "_toxicity"
+    score = "_toxicity_of_stage"
     return toxicity.with_toxicity(docs, network, score_col=score).where(F.col(score) < TOXIC_FROM).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every class of near duplicates."""
-    return near_duplicates.without_near_duplicates(with_row_key(docs), id_col=ROW).drop(ROW)
+    """One document of every class of near duplicates, the one with the smallest id."""
+    return near_duplicates.without_near_duplicates(with_row_key(docs, ROW), id_col=ROW, prefer="doc_id").drop(ROW)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     benchmark = load(spark, sf_dir, "benchmark").select("item_id", "text")
-    return decontamination.without_benchmark_passages(with_row_key(docs), benchmark, id_col=ROW).drop(ROW)
+    return decontamination.without_benchmark_passages(with_row_key(docs, ROW), benchmark, id_col=ROW).drop(ROW)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +43,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of the mix with the number of copies each is taken; those with none are left out."""
-    # Copies depend on id, source and size alone, so rows that share all three share one row of the mix.
-    mixed = source_mixing.mix(docs).where("copies > 0").select("doc_id", "source", "size", "copies").distinct()
-    n_words = F.regexp_count("text", F.lit(source_mixing.TOKEN)).cast("long")
-    sized = docs.withColumn("n_words", n_words)
-    same = sized["doc_id"].eqNullSafe(mixed["doc_id"]) & sized["source"].eqNullSafe(mixed["source"]) & (sized["n_words"] == mixed["size"])
-    return sized.join(mixed, same).select(*(sized[c] for c in sized.columns), "copies")
+    return source_mixing.mixed_documents(docs)
 
 
 STAGES = [
