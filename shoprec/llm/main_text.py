@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 # Elements whose content is never text of the page.
 SILENT = "script|style|title|textarea|select|noscript|template|svg|iframe|object|button"
 TAG = re.compile(
+    r"<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>|"  # without content
     rf"<!--.*?(?:-->|\Z)|<({SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*+>",
     re.IGNORECASE | re.DOTALL,
@@ -40,6 +41,8 @@ BOILERPLATE_LABELS = set(
     "copyright disclaimer disqus footer form header login masthead menu modal nav navbar navigation newsletter notice notices popup "
     "promo promotion related replies reply respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names that begin so tell how a part looks, not what it is: "no-sidebar".
+STATES = {"no", "not", "has", "with", "without", "hide", "hidden"}
 IN_CONTENT, IN_BOILERPLATE, LINKED, PROSE, SENTENCE, BIAS = 3.0, -5.0, -3.0, 0.5, 0.8, -1.0
 NEXT, SAME_CONTAINER, NESTED = 0.2, 0.3, 0.2
 
@@ -67,14 +70,34 @@ class Page:
     parents: list[int] = field(default_factory=lambda: [-1])
 
 
+def named_region(attributes: str) -> int:
+    """1 if the names an element goes by stand for content, -1 for boilerplate, else 0.
+
+    A name is judged as a whole: boilerplate beside the article is boilerplate ("main-nav"),
+    but the article's header belongs to it ("article-header").
+    """
+    found = 0
+    for m in LABEL.finditer(attributes):
+        for name in "".join(filter(None, m.groups())).lower().split():
+            words = re.findall("[a-z]+", name)
+            content = not CONTENT_LABELS.isdisjoint(words)
+            if words and words[0] not in STATES:
+                if not BOILERPLATE_LABELS.isdisjoint(w for w in words if not (content and w == "header")):
+                    return -1
+                found |= content
+    return int(found)
+
+
 def region_of(tag: str, attributes: str, outer: int) -> int:
     """Boilerplate stays boilerplate whatever is inside; an article's own header belongs to it."""
     if outer < 0:
         return outer
-    labels = {w for m in LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())} if attributes else set()
-    if tag in BOILERPLATE_TAGS and not (tag == "header" and outer > 0) or labels & BOILERPLATE_LABELS and tag not in ("body", "html") and not (tag in CONTENT_TAGS):
+    named = named_region(attributes) if attributes else 0
+    if tag in CONTENT_TAGS:
+        return 1
+    if tag in BOILERPLATE_TAGS and not (tag == "header" and (outer > 0 or named > 0)) or named < 0 and tag not in ("body", "html"):
         return -1
-    return 1 if tag in CONTENT_TAGS or labels & CONTENT_LABELS else outer
+    return 1 if named > 0 else outer
 
 
 def read_page(html: str) -> Page:
@@ -121,10 +144,10 @@ def read_page(html: str) -> Page:
     return page
 
 
-def preference(block: Block) -> float:
+def preference(block: Block, bias: float = BIAS) -> float:
     """How much likelier content is than boilerplate, as a logit."""
     words = block.text.count(" ") + 1
-    score = BIAS + PROSE * min(math.log2(1 + words), 6) + LINKED * block.linked
+    score = bias + PROSE * min(math.log2(1 + words), 6) + LINKED * block.linked
     score += SENTENCE * (block.text[-1] in ".!?…\"'”»")
     return score + (IN_CONTENT if block.region > 0 else IN_BOILERPLATE if block.region < 0 else 0)
 
@@ -194,7 +217,9 @@ def main_text(html: str | None) -> str:
     for node, parent in enumerate(page.parents):
         if parent >= 0:
             join(n + node, n + parent, NESTED)
-    content = minimum_cut([*map(preference, page.blocks), *[0.0] * len(page.parents)], edges)
+    # Where no part of a page is marked as its content, whatever isn't boilerplate is likelier to be.
+    bias = BIAS if any(b.region > 0 for b in page.blocks) else 0.0
+    content = minimum_cut([*(preference(b, bias) for b in page.blocks), *[0.0] * len(page.parents)], edges)
     return "\n\n".join(b.text for b, kept in zip(page.blocks, content) if kept)
 
 

@@ -140,3 +140,15 @@ def test_mix_tilts_documents_by_their_size(spark):
     taken = source_mixing.mixed_documents(docs)
     assert taken.columns == ["doc_id", "text", "source", "row", "n_words", "copies"]
     assert {(r["doc_id"], r["copies"]) for r in taken.collect()} == {(r.doc_id, r.copies) for r in mixed.itertuples() if r.copies}
+
+
+def test_main_text_of_ordinary_pages():
+    said = "This is a proper sentence of the story, and it goes on for a while."
+    pages = {
+        f'<body><div class="main no-sidebar"><p>{said}</p></div><div class="main-nav"><p>{said}</p></div></body>': said,
+        f'<div class="article-header"><h1>Head</h1></div><div class=article><p>{said}</p></div>': f"Head\n\n{said}",
+        f'<p>{said}</p><svg width="1"/><p>More: {said}</p><svg><text>x</text></svg>': f"{said}\n\nMore: {said}",
+        "<html><body><h1>Notes</h1><p>Back soon</p></body></html>": "Notes\n\nBack soon",
+        '<ul><li><a href="x">Home</a><li><a href="y">About us</a></ul><p>Back soon.</p>': "Back soon.",
+    }
+    assert {html: main_text.main_text(html) for html in pages} == pages
