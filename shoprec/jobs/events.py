@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoprec import tables
 from shoprec.operators import active_users, approx, quality, ratings
+from shoprec.operators.repeats import without_repeats
 from shoprec.session import apply_job_conf, output_dir
 from shoprec.sources.user_log import UserLog
 
@@ -117,6 +118,11 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFra
     return approx.approx_distinct_per_day(_events(spark, data_dir), "user_id")
 
 
+def remove_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without events that were logged twice, even where the repeat lost some values."""
+    return without_repeats(_events(spark, data_dir))
+
+
 def event_log_by_user(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The log stored by user, month by month and the last one twice, read back with the part of every row."""
     events = _events(spark, data_dir)

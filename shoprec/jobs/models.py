@@ -9,13 +9,14 @@ checkpoint folder.  ``blocks`` sets how many tasks share a fit; large ratings ne
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec import tables
-from shoprec.jobs.history import time_sides
-from shoprec.operators import model, split, tuning
+from shoprec.jobs.history import TIME_CUT, time_sides
+from shoprec.operators import evaluation, model, split, tuning
 from shoprec.operators.model import AlsSettings
 from shoprec.operators.top_products import top_products
 from shoprec.plans import daily, training
@@ -198,3 +199,30 @@ def daily_training_backfill(spark: SparkSession, data_dir: str, out_root: str |
     """A fresh untuned model per day of ratings, with per-day counts and error."""
     return daily.daily_training_backfill(spark, _ratings(spark, data_dir), output_dir(spark, "daily", out_root), _settings(blocks, daily.DAY_SETTINGS))
 
+
+
+WINDOW_SCHEMA = "training_window string, train_rows bigint, test_rows bigint, known_rows bigint, rmse double, mean_rmse double"
+
+
+def training_window_comparison(spark: SparkSession, data_dir: str, blocks: int | None = None) -> DataFrame:
+    """Errors on later ratings of models that learned from the last day, week, four weeks, or everything before."""
+    train, test = time_sides(spark, data_dir)
+    cut = date(*TIME_CUT)
+    rows = []
+    for days in (1, 7, 28, None):
+        since = train if days is None else split.before_and_after(train, *(cut - timedelta(days)).timetuple()[:3])[1]
+        found = evaluation.error_with_means(since, test, _settings(blocks))
+        rows.append(("all" if days is None else str(days), found["train_rows"], found["test_rows"], found["known_rows"], found["rmse"], found["mean_rmse"]))
+    return spark.createDataFrame(rows, WINDOW_SCHEMA)
+
+
+def model_promotion(spark: SparkSession, data_dir: str, out_root: str | None = None, blocks: int | None = None) -> DataFrame:
+    """Retrain with a week more of ratings, and replace the stored model only if the new one predicts the next days better."""
+    newer, trial = time_sides(spark, data_dir)
+    older, _ = split.before_and_after(newer, *(date(*TIME_CUT) - timedelta(7)).timetuple()[:3])
+    folder = output_dir(spark, "promotion", out_root)
+    settings = _settings(blocks)
+    first = _fit_or_none(older, settings)
+    if first is not None:
+        model.save_model(first, folder, "model", settings)
+    return training.promote(older, newer, trial, folder, "model", settings)

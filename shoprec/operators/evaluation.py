@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoprec.operators.model import AlsSettings, fit_als, predict, release
+
 PAIR = ["user_id", "product_id"]
 
 
@@ -52,3 +55,27 @@ def mean_rmse(train: DataFrame, scored_rows: DataFrame) -> DataFrame:
     global_mean = train.select(F.avg(F.col("rating").cast("double"))).scalar()
     err = F.pow(F.col("rating").cast("double") - global_mean, 2)
     return scored_rows.agg(F.sqrt(F.avg(err)).alias("mean_rmse"))
+
+
+def error_with_means(train: DataFrame, rows: DataFrame, settings: AlsSettings = AlsSettings(), model: ALSModel | None = None) -> dict:
+    """How well ratings in ``train`` predict ``rows``: train_rows, test_rows, known_rows, rmse and mean_rmse.
+
+    A row whose user or product has no train row gets the mean train rating, as a shop must
+    show something to newcomers too; ``known_rows`` counts the others.  ``mean_rmse`` is the
+    error of that mean alone.  Both are None without train or test rows.  ``model`` is one
+    fitted on ``train`` already.
+    """
+    totals = train.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("rating").cast("double")).alias("mean")).first()
+    if not totals["n"]:
+        return {"train_rows": 0, "test_rows": rows.count(), "known_rows": 0, "rmse": None, "mean_rmse": None}
+    fitted = model or fit_als(train, settings)
+    known = ~F.isnan("prediction")
+    actual = F.col("rating").cast("double")
+    guess = F.when(known, F.col("prediction").cast("double")).otherwise(totals["mean"])
+    found = predict(fitted, rows, settings).agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(known).alias("known_rows"),
+        F.sqrt(F.avg(F.pow(actual - guess, 2))).alias("rmse"), F.sqrt(F.avg(F.pow(actual - totals["mean"], 2))).alias("mean_rmse"),
+    ).first()
+    if model is None:
+        release(fitted)
+    return {"train_rows": totals["n"], **found.asDict()}
