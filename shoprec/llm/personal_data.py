@@ -2,8 +2,8 @@
 
 Emails, network addresses, payment cards and phone numbers are found by their form.  Each
 is a protected entity.  A word that stands beside an entity discloses it in so far as the
-two are seen together: with n(t) texts in the corpus that use the word t, and n(t,e) that
-have it within five words of the entity e, t reveals the share
+two are seen together: with n(t) documents in the corpus that use the word t, and n(t,e)
+that have it within five words of the entity e, t reveals the share
 
     PMI(t; e) / IC(e) = 1 + ln(d * n(t,e) / n(t)) / IC(e)
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoprec.llm.decontamination import WORD, lower_ascii, words_with_places
+from shoprec.llm.decontamination import WORD, lower_ascii
 from shoprec.llm.storage import prefilter, stored
 
 # The possessive forms match what greedy ones would, without going back in long texts. A match
@@ -98,7 +98,7 @@ def _with_places(found: DataFrame, *keys: str) -> DataFrame:
 
 
 def _neighbours(matches: DataFrame) -> DataFrame:
-    """(version, entity, context, term): the words next to each entity."""
+    """(doc, version, entity, context, term): the words next to each entity."""
     words = lambda c: F.regexp_extract_all(c, F.lit(WORD), F.lit(0))
 
     def beside(side: str, nearest_last: bool) -> DataFrame:
@@ -110,7 +110,7 @@ def _neighbours(matches: DataFrame) -> DataFrame:
             matches.withColumn("words", words(F.col(side)))
             .select("*", F.posexplode("words").alias("nth", "word"))
             .where(whole & near)
-            .select("version", F.struct("kind", "match").alias("entity"), F.xxhash64("before", "after").alias("context"), lower_ascii(F.col("word")).alias("term"))
+            .select("doc", "version", F.struct("kind", "match").alias("entity"), F.xxhash64("before", "after").alias("context"), lower_ascii(F.col("word")).alias("term"))
         )
 
     return beside("before", True).unionByName(beside("after", False)).where(~F.col("term").rlike("^[0-9]+$"))
@@ -121,15 +121,13 @@ def revealing_terms(docs: DataFrame, matches: DataFrame) -> DataFrame:
     neighbours = _neighbours(matches)
     together = (
         neighbours.groupBy("entity", "term")
-        .agg(F.count_distinct("version").alias("together"), F.count_distinct("context").alias("contexts"))
+        .agg(F.count_distinct(F.struct("doc", "version")).alias("together"), F.count_distinct("context").alias("contexts"))
         .where(F.col("contexts") > 1)  # with one context the discount leaves nothing
     )
     together = stored(together, "together")
-    everywhere = (
-        prefilter(words_with_places(docs, "version", "text"), F.col("term"), together.select("term").distinct(), F.col("term"))
-        .groupBy("term")
-        .agg(F.count_distinct("version").alias("uses"))
-    )
+    # Each document names a word once, so that documents are counted before anything is shuffled.
+    named = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(WORD), F.lit(0)))).alias("term"))
+    everywhere = prefilter(named, F.col("term"), together.select("term").distinct(), F.col("term")).groupBy("term").agg(F.count("*").alias("uses"))
     corpus = docs.agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("n")).first()["n"] or 1
     beside = neighbours.groupBy("entity").agg(F.count("*").alias("beside"))
     discount = (F.col("contexts") - 1) / F.col("contexts")
