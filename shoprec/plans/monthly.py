@@ -31,6 +31,7 @@ from shoprec.sources.delimited import (
 )
 from shoprec.sources.ingest import read_logs_with_source
 from shoprec.sources.manifest import manifest_names, names_without_data, select_sources
+from shoprec.sources.missing import exists
 
 ID_COLUMNS = ["product_id", "category_id", "user_id"]
 # Characters that partition folders carry as they are, besides letters and digits.
@@ -146,9 +147,11 @@ def exports_to_ratings(spark: SparkSession, exports: str, manifest: DataFrame, o
     """Merged ratings of the manifest's months from export files ``<month>.csv.gz`` in the folder ``exports``.
 
     A row's month is its file's name, so the files need no source column.  Files of other
-    months are not read.  Also returns the names without a file.
+    months are not read.  Also returns the names without a file, which are all of them if there
+    is no such folder.
     """
-    files = list_storage(spark, exports).select(F.regexp_extract("path", r"([^/]+)\.csv\.gz\z", 1).alias("source"), "path")
+    listing = list_storage(spark, exports) if exists(spark, exports) else spark.createDataFrame([], "path string")
+    files = listing.select(F.regexp_extract("path", r"([^/]+)\.csv\.gz\z", 1).alias("source"), "path")
     found = manifest_names(manifest).join(files, "source", "left").select("source", "path").collect()  # one row a month
     present = [r for r in found if r["path"] is not None]
     if present:

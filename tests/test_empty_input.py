@@ -13,6 +13,7 @@ ONE_ROW_REPORTS = {
     "cold_start_report",
     "pair_leakage_report",
     "mean_rating_baseline",
+    "ranking_quality",
     "rmse",
     "model_store",
     "pair_split_rmse",
@@ -21,6 +22,9 @@ ONE_ROW_REPORTS = {
     "events_to_model",
 }
 
+# Reports with the same rows for any input: a model, a training window or a trial each.
+FIXED_ROWS = {"model_promotion": 2, "training_window_comparison": 4, "als_grid_search": 12, "grid_trial_timings": 12}
+
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
@@ -40,5 +44,7 @@ def test_job_on_empty_tables(spark, empty_dir, name):
     rows = available_jobs()[name](spark, empty_dir).collect()
     if name in ONE_ROW_REPORTS:
         assert len(rows) == 1
-    elif name not in ("id_range_check", "split_sizes", "als_grid_search", "grid_trial_timings"):
+    elif name in FIXED_ROWS:
+        assert len(rows) == FIXED_ROWS[name]
+    elif name not in ("id_range_check", "split_sizes"):
         assert rows == []
