@@ -14,7 +14,8 @@ numbers for each source: whole documents never move.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ MOST_COPIES = 3
 #: Newton's method ends when every source is this close to its target; halving the bracket where a step leaves it bounds the steps.
 CLOSE_ENOUGH, NEWTON_STEPS = 1e-6, 100
 #: The shift of each source is found among so many values, so many times in a row.
-SHIFTS, SHIFT_ROUNDS = 16, 4
+SHIFTS, SHIFT_ROUNDS = 8, 5
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -61,17 +62,18 @@ class SourcePlan:
     shift: float = 0.0
 
 
-PLAN_SCHEMA = "source string, source_size long, target double, tilt double, shift double"
+PLAN_SCHEMA = "array<struct<source: string, source_size: long, target: double, tilt: double, shift: double, width: double>>"
 
 
-def _table(sizes: DataFrame, plans: list[SourcePlan]) -> DataFrame:
-    """One row a source."""
-    return F.broadcast(sizes.sparkSession.createDataFrame([(p.source, p.source_size, p.target, p.tilt, p.shift) for p in plans], PLAN_SCHEMA))
+def _table(sizes: DataFrame, plans: list[SourcePlan], width: float = 0.0) -> DataFrame:
+    """One row a source; ``width`` is that of the steps in which shifts are searched."""
+    rows = json.dumps([asdict(p) | {"width": width} for p in plans])
+    return F.broadcast(sizes.sparkSession.range(1).select(F.inline(F.from_json(F.lit(rows), PLAN_SCHEMA))))
 
 
-def _planned(rows: DataFrame, plans: list[SourcePlan]) -> DataFrame:
-    plan = _table(rows, plans)
-    return rows.join(plan, rows["source"].eqNullSafe(plan["source"])).select(rows["*"], *(plan[c] for c in plan.columns if c != "source"))
+def _planned(rows: DataFrame, plans: list[SourcePlan], width: float = 0.0) -> DataFrame:
+    plan = _table(rows, plans, width)
+    return rows.join(plan, rows["source"].eqNullSafe(plan["source"])).select(*(rows[c] for c in rows.columns), *(plan[c] for c in plan.columns if c != "source"))
 
 
 def rate(most: int) -> Column:
@@ -123,12 +125,12 @@ def copies(most: int, shift: Column | None = None) -> Column:
 def settle(sizes: DataFrame, plans: list[SourcePlan], most: int) -> None:
     """Set the shift of every source to the highest at which its copies stay within the target."""
     width = 2.0
+    sums = [F.sum(F.col("size") * copies(most, F.col("shift") + F.col("width") * k)).alias(f"s{k}") for k in range(1, SHIFTS)]
     for p in plans:
         p.shift = -1.0
     for _ in range(SHIFT_ROUNDS):
         width /= SHIFTS
-        sums = [F.sum(F.col("size") * copies(most, F.col("shift") + width * k)).alias(f"s{k}") for k in range(1, SHIFTS)]
-        found = {r["source"]: r for r in _planned(sizes, plans).groupBy("source").agg(*sums).collect()}
+        found = {r["source"]: r for r in _planned(sizes, plans, width).groupBy("source").agg(*sums).collect()}
         for p in plans:
             p.shift += width * sum(found[p.source][f"s{k}"] <= p.target for k in range(1, SHIFTS))
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shoprec.llm.decontamination import LOWER, UPPER
 from shoprec.llm.storage import stored
 
-DAMPING, TOLERANCE, MOST_STEPS = 0.85, 1e-4, 30
+# Scores are final once a step moves none by more than the tolerance.
+DAMPING, TOLERANCE = 0.85, 1e-4
 # A host is blocked once its distrust exceeds its trust as if over half of its pages were blocked.
 BLOCKED_PAGES = 0.5
 LINK = r"""(?i)\s(?:href|src|action)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'<>\s]++)"""
@@ -70,19 +71,19 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """(kind, host, score): PageRank of each kind over its own links, restarting at its seeds.
 
     links: (kind, host, to, share), seeds: (kind, host, seed).  What reaches a host without
-    links ends there.
+    links ends there.  All that a step moves is at most DAMPING times what the one before did,
+    so the steps come to an end on any graph.
     """
     start = stored(seeds.withColumn("score", F.col("seed") * (1 - DAMPING)), "seeds")
     scores = start.select("kind", "host", "score")
-    for _ in range(MOST_STEPS):
+    while True:
         passed = scores.join(links, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
         after = start.select("kind", "host", "score").union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         after = after.join(scores.withColumnRenamed("score", "was"), ["kind", "host"], "left")
         after = after.withColumn("moved", F.abs(F.col("score") - F.coalesce("was", F.lit(0.0)))).drop("was").checkpoint()
         scores = after.drop("moved")
-        if (after.agg(F.sum("moved").alias("moved")).first()["moved"] or 0) <= TOLERANCE:
-            break
-    return scores
+        if (after.agg(F.max("moved").alias("moved")).first()["moved"] or 0) <= TOLERANCE:
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

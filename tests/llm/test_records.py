@@ -50,6 +50,22 @@ def test_distrust_flows_against_links(spark):
 MADE_UP = "é mail x.y@mail.example.com, 10.0.0.255 or 10.0.0.256; card 4111 1111 1111 1111, call +1 (555) 010-0199."
 
 
+def test_scores_equal_a_plain_page_rank(spark):
+    rng = random.Random(5)
+    hosts = [f"h{i}" for i in range(40)]
+    out = {h: rng.sample([o for o in hosts if o != h], rng.randint(0, 5)) for h in hosts}
+    out |= {f"h{i}": [f"h{i + 1}"] for i in range(30, 39)} | {"h39": ["h30"]}  # a ring, where scores take long to settle
+    links = [("allow", h, o, 1 / len(to)) for h, to in out.items() for o in to]
+    seeds = {h: 1.0 for h in ("h3", "h30")}
+    scores = dict.fromkeys(hosts, 0.0)
+    for _ in range(300):
+        scores = {h: 0.15 * seeds.get(h, 0) + 0.85 * sum(scores[f] * s for _, f, o, s in links if o == h) for h in hosts}
+    found = url_filter.propagate(
+        spark.createDataFrame(links, "kind string, host string, to string, share double"), spark.createDataFrame([("allow", h, s) for h, s in seeds.items()], "kind string, host string, seed double")
+    )
+    assert all(abs(r["score"] - scores[r["host"]]) < 1e-3 for r in found.collect()) and found.count() == sum(s > 0 for s in scores.values())
+
+
 def test_personal_data_spans_and_replacement(spark):
     texts = [None, "", "nothing here", MADE_UP, "a" * 200_000 + "@", "1" * 100_000, "u@h" + ".x" * 20_000, "a@b.c_d@e.f"]
     found = {(r["doc"], r["kind"]): (r["start"], r["end"]) for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
