@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.operators.ids import cast_ids
+from shoprec.session import ensure_checkpoint_dir
 
 DEFAULT_RANK = 10
 DEFAULT_ITERATIONS = 10
@@ -35,6 +36,9 @@ class AlsSettings:
     # Factor blocks per side: how many tasks share a fit.  They change the result a little, so the caller
     # chooses them, and neither the machine nor the input does.
     blocks: int = DEFAULT_BLOCKS
+    # Iterations after which the factors are stored and the shuffle files that led to them are freed.  It does
+    # not change the result.  A small fit is faster with fewer stops.
+    checkpoint_every: int = 1
     # Implicit preferences: a rating says how sure it is that the user likes the product at all.
     implicit: bool = False
     user_col: str = "user_id"
@@ -54,6 +58,7 @@ def als_estimator(settings: AlsSettings, cold_start: str = "nan") -> ALS:
         ratingCol=settings.rating_col,
         numUserBlocks=settings.blocks,
         numItemBlocks=settings.blocks,
+        checkpointInterval=settings.checkpoint_every,
         coldStartStrategy=cold_start,
         nonnegative=False,
     )
@@ -68,6 +73,7 @@ def training_frame(ratings: DataFrame, settings: AlsSettings = AlsSettings()) ->
 
 def fit_als(train: DataFrame, settings: AlsSettings = AlsSettings(), cold_start: str = "nan") -> ALSModel:
     """Fit ALS on usable rows of ``train`` (an empty train set raises in MLlib)."""
+    ensure_checkpoint_dir(train.sparkSession)
     return als_estimator(settings, cold_start).fit(training_frame(train, settings))
 
 

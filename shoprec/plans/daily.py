@@ -29,7 +29,7 @@ from shoprec.sources.missing import raise_unless_missing
 log = logging.getLogger(__name__)
 
 #: A day's ratings are few beside the whole history, and every block more is a task more in each step of a fit.
-DAY_SETTINGS = AlsSettings(blocks=2)
+DAY_SETTINGS = AlsSettings(blocks=2, checkpoint_every=10)
 
 REPORT_SCHEMA = (
     "day date, ratings bigint, users bigint, items bigint, train_rows bigint, "

@@ -1,4 +1,8 @@
 import math
+import os
+import tempfile
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +94,19 @@ def test_rmse_agrees_with_the_regression_evaluator(spark, low_rank):
     scored = model.predict(fitted, test, drop_cold=True)
     theirs = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(scored)
     assert abs(mine - theirs) < 1e-9
+
+
+def test_shuffle_files_do_not_add_up_over_the_iterations(spark, low_rank):
+    disk = Path(os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir()))
+    shuffle_files = lambda: set(disk.glob("blockmgr-*/*/shuffle_*.data"))
+
+    def left_by_a_fit(iterations):
+        before = shuffle_files()
+        fitted = model.fit_als(low_rank, AlsSettings(blocks=2, max_iter=iterations))
+        time.sleep(2)  # files are removed in the background
+        left = shuffle_files() - before
+        model.release(fitted)
+        return len(left)
+
+    few = left_by_a_fit(2)
+    assert 0 < few >= left_by_a_fit(10)
