@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 
 from shoprec.session import work_dir
 
-#: About 100 MB with ten factors a product.
-SLICE_PRODUCTS = 1 << 20
+#: About 35 MB with ten factors a product, in every Python process of an executor.
+SLICE_PRODUCTS = 1 << 19
 BLOCK_PRODUCTS = 4096
 USERS_AT_ONCE = 256
 NOTHING = np.iinfo(np.int64).min
@@ -49,7 +49,10 @@ def read_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Slice:
-    """Products of one model, longest vectors first; ``by_id`` lists their places in the order of their ids."""
+    """Products of one model, longest vectors first; ``by_id`` lists their places in the order of their ids.
+
+    Vectors are kept as the 32-bit floats that models store, and multiplied as 64-bit ones.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -60,7 +63,7 @@ class Slice:
     def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Slice:
         lengths = np.linalg.norm(vectors, axis=1)
         order = np.argsort(-lengths, kind="stable")
-        return cls(ids[order], vectors[order], lengths[order], np.argsort(ids[order]))
+        return cls(ids[order], vectors[order].astype(np.float32), lengths[order], np.argsort(ids[order]))
 
     def places(self, ids: np.ndarray) -> np.ndarray:
         """Where those of ``ids`` that are in this slice stand."""
@@ -79,7 +82,7 @@ class Slice:
             left = np.flatnonzero(bound >= best.min(axis=1))
             if not len(left):
                 break
-            keys = rank_keys(users[left] @ self.vectors[start:end].T, self.ids[start:end])
+            keys = rank_keys(users[left] @ self.vectors[start:end].T.astype(float), self.ids[start:end])
             scored += keys.size
             for row, user in enumerate(left):
                 taken = places[user]

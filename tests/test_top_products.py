@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoprec.operators.top_products import rank_keys, read_keys, top_by_factors
+from shoprec.operators.top_products import SLICE_PRODUCTS, Slice, rank_keys, read_keys, top_by_factors
 
 SCHEMA = "model string, id int, features array<float>"
 
@@ -55,3 +55,8 @@ def test_keys_order_like_score_then_smaller_id():
     scores, ids = read_keys(keys)
     assert ids.tolist() == [p[1] for p in pairs] and np.array_equal(scores, np.array([p[0] for p in pairs], np.float32))
     assert rank_keys(np.array([-0.0]), np.array([1])) == rank_keys(np.array([0.0]), np.array([1]))
+
+
+def test_a_slice_takes_little_memory():
+    whole = Slice.of(np.arange(SLICE_PRODUCTS), np.ones((SLICE_PRODUCTS, 10)))
+    assert sum(array.nbytes for array in vars(whole).values()) < 40e6
