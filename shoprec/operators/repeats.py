@@ -20,16 +20,16 @@ def without_repeats(events: DataFrame, time_col: str = "event_time") -> DataFram
     if they are exactly the same text or number; NaN equals NaN.
     """
     values = [c for c in events.columns if c != time_col]
-    timed = events.where(F.col(time_col).isNotNull()).distinct()
+    # Rows move once, to those of the same instant; every step after that finds them together.
+    timed = events.where(F.col(time_col).isNotNull()).repartition(time_col).distinct()
     # Which values a row lacks, as bits.
     missing = reduce(Column.bitwiseOR, (F.when(F.col(c).isNull(), 1 << i).otherwise(0).cast("long") for i, c in enumerate(values)))
     marked = timed.withColumn("_missing", missing)
-    # Only instants with more than one row can have repeats.
-    busy = marked.groupBy(time_col).agg(F.count(F.lit(1)).alias("_n"), F.collect_set("_missing").alias("_gaps")).where("_n > 1")
-    together = marked.join(busy, time_col)
-    fuller = together.select("*", F.explode(F.filter("_gaps", lambda g: (g != F.col("_missing")) & (g.bitwiseAND(F.col("_missing")) == F.col("_missing")))).alias("_gap"))
+    gaps = marked.groupBy(time_col).agg(F.collect_set("_missing").alias("_gaps"))
+    own = F.col("_missing")
+    larger = F.filter("_gaps", lambda g: (g != own) & (g.bitwiseAND(own) == own))
+    looks = marked.join(gaps, time_col).select("*", F.explode(F.concat(F.array(own), larger)).alias("_gap"))
     blanked = [F.when(F.col("_gap").bitwiseAND(F.lit(1 << i)) == 0, F.col(c)).alias(c) for i, c in enumerate(values)]
-    looks = fuller.select(time_col, *blanked).distinct()
-    same = reduce(Column.__and__, (marked[c].eqNullSafe(looks[c]) for c in values), marked[time_col] == looks[time_col])
-    kept = marked.join(looks, same, "left_anti").select(events.columns)
+    looks = looks.select(time_col, *blanked, (F.col("_gap") == own).alias("_itself"))
+    kept = looks.groupBy(*events.columns).agg(F.every("_itself").alias("_fullest")).where("_fullest").select(events.columns)
     return kept.unionByName(events.where(F.col(time_col).isNull()))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -36,6 +37,12 @@ def test_repeats_equal_comparing_all_pairs(spark):
     assert without_repeats(spark.createDataFrame([], COLUMNS)).count() == 0
 
 
+def test_events_move_once_to_find_their_repeats(spark, capsys):
+    without_repeats(spark.createDataFrame([], COLUMNS)).explain()
+    moved = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    assert {re.sub(r"#\d+", "", keys) for keys in moved} == {"event_time"}
+
+
 def test_removing_repeats_twice_changes_nothing(spark, data_root):
     once = event_jobs.remove_repeated_events(spark, os.path.join(data_root, "odd")).persist()
     again = without_repeats(once)
