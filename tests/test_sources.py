@@ -64,6 +64,20 @@ def test_gzip_logs_land_by_source_and_relanding_replaces(spark, scratch):
     assert got == ["Feb", "Jan"]
 
 
+def test_one_large_gzip_log_is_landed_by_several_writers(spark, scratch):
+    rows = "".join(f"2030-01-01 10:00:00 UTC,view,{i},9,,,1.0,{i * i},s{i},Jan\n" for i in range(3000))
+    jan = write(os.path.join(scratch, "Jan.csv.gz"), HEADER + "\n" + rows, compress=True)
+    landed = os.path.join(scratch, "landed")
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joined, "false")  # so few rows would be put together again
+    try:
+        ingest.land_logs(spark, [jan], landed)
+    finally:
+        spark.conf.set(joined, "true")
+    assert len([f for f in os.listdir(os.path.join(landed, "source=Jan")) if f.startswith("part-")]) > 1
+    assert ingest.read_landed(spark, landed).distinct().count() == 3000
+
+
 def test_merged_table_has_one_header_and_appends_on_request(spark, scratch):
     events = edge_events(spark).select("event_time", "product_id", "category_id", "user_id", F.lit(1).alias("rating"))
     path = os.path.join(scratch, "merged")
