@@ -27,7 +27,7 @@ from shoprec.session import work_dir
 
 #: About 35 MB with ten factors a product, in every Python process of an executor.
 SLICE_PRODUCTS = 1 << 19
-BLOCK_PRODUCTS = 4096
+FIRST_PRODUCTS, BLOCK_PRODUCTS = 256, 4096
 USERS_AT_ONCE = 256
 NOTHING = np.iinfo(np.int64).min
 ID_MAX = (1 << 31) - 1
@@ -65,62 +65,126 @@ class Slice:
         order = np.argsort(-lengths, kind="stable")
         return cls(ids[order], vectors[order].astype(np.float32), lengths[order], np.argsort(ids[order]))
 
-    def places(self, ids: np.ndarray) -> np.ndarray:
-        """Where those of ``ids`` that are in this slice stand."""
+    def places(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``ids`` are in this slice, and where they stand."""
         near = self.by_id[np.minimum(np.searchsorted(self.ids, ids, sorter=self.by_id), len(self.ids) - 1)]
-        return near[self.ids[near] == ids]
+        found = np.flatnonzero(self.ids[near] == ids)
+        return found, near[found]
 
-    def search(self, users: np.ndarray, best: np.ndarray, excluded: list[np.ndarray]) -> int:
-        """Improve ``best``, the keys of each user's list so far; return how many pairs were scored."""
-        scored = 0
+    def search(self, users: np.ndarray, best: np.ndarray, excluded: tuple[np.ndarray, np.ndarray]) -> int:
+        """Improve ``best``, the keys of each user's list so far; return how many pairs were scored.
+
+        ``excluded``: rows of ``users``, and a product id that each of them should not get.  Pairs are scored with
+        32-bit floats first, and again with 64-bit ones if they can enter a list by that.
+        """
+        scored, n = 0, best.shape[1]
         reach = np.linalg.norm(users, axis=1)
-        places = [self.places(ids) for ids in excluded]
-        for start in range(0, len(self.ids), BLOCK_PRODUCTS):
-            end = min(start + BLOCK_PRODUCTS, len(self.ids))
+        rough_users = users.astype(np.float32)
+        found, places = self.places(excluded[1])
+        rows = excluded[0][found]
+        scored += self._search_by_id(np.flatnonzero(reach == 0), best, rows, places)
+        end = 0
+        while end < len(self.ids):
+            # A few products fill the lists, so that most of the others can't enter them.
+            start, end = end, min(end + (BLOCK_PRODUCTS if end else FIRST_PRODUCTS), len(self.ids))
             # A little more than the bound, as lengths and scores are rounded.
             bound = rank_keys(reach * self.lengths[start] * (1 + 1e-6) + 1e-30, np.zeros(1))
-            left = np.flatnonzero(bound >= best.min(axis=1))
+            worst = best.min(axis=1)
+            able = (bound >= worst) & (reach > 0)
+            left = np.flatnonzero(able)
             if not len(left):
                 break
-            keys = rank_keys(users[left] @ self.vectors[start:end].T.astype(float), self.ids[start:end])
-            scored += keys.size
-            for row, user in enumerate(left):
-                taken = places[user]
-                if len(taken):
-                    keys[row, taken[(taken >= start) & (taken < end)] - start] = NOTHING
-            n = best.shape[1]
-            both = np.hstack((best[left], keys))
-            best[left] = np.partition(both, both.shape[1] - n, axis=1)[:, -n:]
+            vectors = self.vectors[start:end]
+            rough = rough_users[left] @ vectors.T
+            scored += rough.size
+            here = np.flatnonzero((places >= start) & (places < end) & able[rows])
+            taken = np.searchsorted(left, rows[here]) * (end - start) + places[here] - start
+            rough.ravel()[taken] = -np.inf
+            rounding = reach[left] * self.lengths[start] * (users.shape[1] + 8) * 2.0**-23 + 1e-30
+            least = np.where(worst[left] == NOTHING, -np.inf, read_keys(worst[left])[0])
+            if end - start > n and np.any(worst[left] == NOTHING):
+                least = np.maximum(least, np.partition(rough, -n, axis=1)[:, -n] - rounding)
+            high = ~(rough < (least - rounding).astype(np.float32)[:, None])
+            high.ravel()[taken] = False
+            pairs = np.flatnonzero(high)
+            user, product = np.divmod(pairs, end - start)
+            if len(pairs) * 8 > high.size:
+                scores = (users[left] @ vectors.T.astype(float)).ravel()[pairs]
+            else:
+                scores = np.einsum("ij,ij->i", users[left[user]], vectors[product].astype(float))
+            keys = rank_keys(scores, self.ids[start + product])
+            order = np.lexsort((~keys, user))
+            user, keys = user[order], keys[order]
+            place = np.arange(len(user)) - np.searchsorted(user, user)
+            first = place < n
+            entering = np.full((len(left), n), NOTHING)
+            entering[user[first], place[first]] = keys[first]
+            best[left] = np.partition(np.hstack((best[left], entering)), n, axis=1)[:, n:]
         return scored
 
+    def _search_by_id(self, users: np.ndarray, best: np.ndarray, rows: np.ndarray, places: np.ndarray) -> int:
+        """The same for ``users`` that are 0, who score every product alike: those with the smallest ids win."""
+        if not len(users):
+            return 0
+        n = best.shape[1]
+        most_taken = np.bincount(rows, minlength=len(best))[users].max()
+        ids = self.ids[self.by_id[: n + most_taken]]
+        keys = np.tile(rank_keys(np.zeros(len(ids)), ids), (len(best), 1))
+        near = np.minimum(np.searchsorted(ids, self.ids[places]), len(ids) - 1)
+        here = ids[near] == self.ids[places]
+        keys[rows[here], near[here]] = NOTHING
+        best[users] = np.partition(np.hstack((best[users], keys[users])), len(ids), axis=1)[:, len(ids) :]
+        return len(users) * len(ids)
+
+
+def _by_model(models: pa.Array) -> dict[str, np.ndarray]:
+    """The rows of each model."""
+    encoded = models.dictionary_encode()
+    codes = encoded.indices.to_numpy(zero_copy_only=False)
+    order = np.argsort(codes, kind="stable")
+    ends = np.searchsorted(codes[order], np.arange(len(encoded.dictionary) + 1))
+    return {model: order[ends[i] : ends[i + 1]] for i, model in enumerate(encoded.dictionary.to_pylist())}
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of the same length as rows."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
 
 def _search_batches(slices: dict[str, Slice]):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            models = np.array(batch.column("model").to_pylist(), object)
-            best = np.array(batch.column("best").to_pylist(), np.int64).reshape(len(models), -1)
+            if not batch.num_rows:
+                continue
+            best = _matrix(batch.column("best")).copy()
             scored = batch.column("scored").to_numpy(zero_copy_only=False).copy()
-            for model in set(models) & slices.keys():
-                rows = np.flatnonzero(models == model)
+            for model, rows in _by_model(batch.column("model")).items():
+                if model not in slices:
+                    continue
                 for i in range(0, len(rows), USERS_AT_ONCE):
                     part = rows[i : i + USERS_AT_ONCE]
                     here = batch.take(pa.array(part))
-                    users = np.array(here.column("features").to_pylist(), float)
-                    excluded = [np.array(e or [], np.int64) for e in here.column("excluded").to_pylist()]
+                    users = _matrix(here.column("features")).astype(float)
+                    lists = here.column("excluded")
+                    excluded = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy().astype(np.int64)
                     found = best[part]
                     scored[part] += slices[model].search(users, found, excluded) // len(part)
                     best[part] = found
-            columns = [*(batch.column(c) for c in ("model", "id", "features", "excluded")), pa.array(list(best), pa.list_(pa.int64())), pa.array(scored)]
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(best) + 1) * best.shape[1], pa.int32()), pa.array(best.ravel()))
+            columns = [*(batch.column(c) for c in ("model", "id", "features", "excluded")), lists, pa.array(scored)]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
     return search
 
 
 def _slices(rows: pa.Table) -> dict[str, Slice]:
-    models = np.array(rows.column("model").to_pylist(), object)
-    ids = rows.column("id").to_numpy().astype(np.int64)
-    vectors = rows.column("features").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(ids), -1) if len(ids) else None
-    return {model: Slice.of(ids[models == model], vectors[models == model]) for model in set(models)}
+    rows = rows.combine_chunks()
+    slices = {}
+    for batch in rows.to_batches():
+        ids = batch.column("id").to_numpy().astype(np.int64)
+        for model, here in _by_model(batch.column("model")).items():
+            slices[model] = Slice.of(ids[here], _matrix(batch.column("features").take(pa.array(here))).astype(float))
+    return slices
 
 
 def top_by_factors(users: DataFrame, products: DataFrame, n: int = 10, excluded: DataFrame | None = None, slice_products: int = SLICE_PRODUCTS) -> DataFrame:

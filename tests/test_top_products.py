@@ -60,3 +60,14 @@ def test_keys_order_like_score_then_smaller_id():
 def test_a_slice_takes_little_memory():
     whole = Slice.of(np.arange(SLICE_PRODUCTS), np.ones((SLICE_PRODUCTS, 10)))
     assert sum(array.nbytes for array in vars(whole).values()) < 40e6
+
+
+def test_users_who_score_all_products_alike_get_the_smallest_ids(spark):
+    rng = np.random.default_rng(8)
+    users, products = [("a", i, [0.0] * 4) for i in range(3)], factors(spark, rng, "a", 3000)
+    smallest = sorted(i for _, i, _ in products)
+    excluded = {(1, i) for i in smallest[:15:2]}
+    pairs = spark.createDataFrame(sorted(excluded), "user_id int, product_id int")
+    found = top_by_factors(spark.createDataFrame(users, SCHEMA), spark.createDataFrame(products, SCHEMA), 10, pairs)
+    assert sorted(tuple(r)[:5] for r in found.collect()) == by_scoring_all(users, products, 10, excluded)
+    assert found.agg(F.max("scored")).first()[0] < 100
