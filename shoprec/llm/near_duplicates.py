@@ -41,6 +41,8 @@ PLACE_BITS = np.uint64(24)
 # Texts are only aligned if so many of their smallest shingles agree; a pair of similarity 0.8
 # has 26 of 32 in the mean, and fewer than 15 with a chance of 2 in a million.
 LEAST_AGREEING = 15
+# Bits that say of which shingles a text has an odd number, by hash.
+PARITY_BITS = 1024
 # Each turn has so many times the texts of the one before.
 TURN_GROWTH = 8
 # Texts of one sketch that a task compares with the texts whose turn it is.
@@ -110,6 +112,22 @@ def order_sketches(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray,
     return keys, outline
 
 
+def parities(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A table (text, PARITY_BITS / 64): each shingle turns one bit of its text over.
+
+    Two texts differ in at least as many shingles as bits, so this never rules out a similar pair.
+    """
+    ends = np.append(begins[1:], len(hashes))
+    places = (hashes >> np.uint64(64 - PARITY_BITS.bit_length() + 1)).astype(np.int64)
+    found = []
+    for i in range(0, len(begins), 1024):
+        n = min(1024, len(begins) - i)
+        text = np.repeat(np.arange(n), (ends - begins)[i : i + n])
+        counts = np.bincount(text * PARITY_BITS + places[begins[i] : ends[i + n - 1]], minlength=n * PARITY_BITS)
+        found.append(np.packbits((counts & 1).astype(bool)).view(np.int64).reshape(n, -1))
+    return np.concatenate(found)
+
+
 def short_text_keys(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text, hash) of the smallest shingles of every text of up to SHORT.
 
@@ -148,7 +166,9 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ends = np.searchsorted(of_text, np.arange(len(rows) + 1))
             keys = np.insert(keys.ravel(), np.repeat(np.arange(1, len(rows) + 1) * SKETCHES, np.diff(ends)), single)
             ends += np.arange(len(rows) + 1) * SKETCHES
-            outline_ends = np.arange(len(rows) + 1) * (SKETCHES // 8)
+            sizes = np.diff(np.append(begins, len(hashes)))
+            outline = np.hstack((outline.view(np.int64), parities(hashes, begins), sizes[:, None]))
+            outline_ends = np.arange(len(rows) + 1) * outline.shape[1]
             lists = [
                 pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values.view(np.int64).ravel()))
                 for at, values in ((ends, keys), (outline_ends, outline))
@@ -238,8 +258,18 @@ def connected(links: DataFrame) -> DataFrame:
         labels = labels.join(roots, "component").select("id", F.col("root").alias("component"))
 
 
+def _may_be_similar(left: str, right: str) -> Column:
+    """Whether two outlines allow for a similar pair: smallest shingles, eight bytes in each long, then parities and the text's size."""
+    first, size = SKETCHES // 8, SKETCHES // 8 + PARITY_BITS // 64
+    apart = F.lit(0)
+    for i in range(first, size):
+        apart = apart + F.bit_count(F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i))))
+    most_apart = (F.get(left, F.lit(size)) + F.get(right, F.lit(size))) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    return (_differing(left, right) <= SKETCHES - LEAST_AGREEING) & (apart <= most_apart)
+
+
 def _differing(left: str, right: str) -> Column:
-    """How many bytes differ between two outlines, which hold eight in each long."""
+    """How many of their texts' smallest shingles differ between two outlines."""
     total = F.lit(0)
     for i in range(SKETCHES // 8):
         bits = F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))
@@ -277,7 +307,7 @@ def _components(plain: DataFrame, sketches: DataFrame, id_type: T.DataType) -> D
     waiting = stored(waiting, "waiting")
     last = waiting.agg(F.max("turn")).first()[0]
     links = parts = None
-    agree = (F.col("part") != F.col("hub_part")) & (_differing("outline", "hub_outline") <= SKETCHES - LEAST_AGREEING)
+    agree = (F.col("part") != F.col("hub_part")) & _may_be_similar("outline", "hub_outline")
     as_hub = [F.col("id").alias("hub"), F.col("outline").alias("hub_outline"), F.col("part").alias("hub_part")]
     for now in range(0 if last is None else last + 1):
         if now == 0:

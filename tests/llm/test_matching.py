@@ -60,6 +60,19 @@ def test_near_duplicates_join_every_pair_of_a_large_group(spark):
     assert classes == brute_force_classes(texts)
 
 
+def test_only_texts_that_may_be_similar_are_aligned(spark):
+    # Copies with made-up words put in: every 70th word, or so many that the copies are too different.
+    base = prose(11, 400)
+    texts = [base, edited(base, 70), *(edited(base, every).replace("changed", f"new{every}") for every in (23, 29, 31))]
+    rows = documents(spark, texts).select("doc_id", "text").toArrow().to_batches()
+    outlines = [(r["id"], r["outline"]) for batch in near_duplicates._sketch_batches(iter(rows)) for r in batch.to_pylist()]
+    table = spark.createDataFrame(outlines, "id long, outline array<long>")
+    pairs = table.crossJoin(table.selectExpr("id hub", "outline hub_outline")).where("id < hub").where(near_duplicates._may_be_similar("outline", "hub_outline"))
+    sets = [shingles(t) for t in texts]
+    similar = {(a, b) for b in range(len(texts)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert {(r["id"], r["hub"]) for r in pairs.collect()} == similar == {(0, 1)}
+
+
 def test_near_duplicates_of_a_few_words(spark):
     texts = []
     for g in range(100):
