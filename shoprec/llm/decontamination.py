@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from shoprec.llm.storage import prefilter, stored, without_rows
 
-# Runs of ASCII letters and digits, and of all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters and digits, and of all characters beyond ASCII.  The others are listed one by one:
+# Java looks single characters up in a table, but tries ranges one after another.
+WORD = "[^" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WINDOW = 10
 

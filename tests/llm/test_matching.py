@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 from shoprec.llm import decontamination, license_scan, near_duplicates
 from tests.llm.rows import documents, prose
@@ -129,3 +130,12 @@ def test_whole_license_notices_and_their_later_parts(spark):
     for i, (name, text) in enumerate(whole + later):
         assert [(n["license"], n["coverage"]) for n in found[i]] == [(name, 1.0)]
         assert texts[i][found[i][0]["start"] : found[i][0]["end"]] == text.rstrip(".>/")
+
+
+def test_words_are_letters_digits_and_all_beyond_ascii(spark):
+    text = "".join(map(chr, range(128))) + " x\u00e9\u4e00\U0001f600-9"
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc long, text string")
+    words = [r["term"] for r in decontamination.words_with_places(docs, "doc", "text").orderBy("place").collect()]
+    assert words == ["0123456789", string.ascii_lowercase, string.ascii_lowercase, "x\u00e9\u4e00\U0001f600", "9"]
+    # Java tests ranges one after another for every character, and looks listed ones up.
+    assert "-" not in decontamination.WORD
