@@ -11,14 +11,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.operators.ids import purchase_offsets, shift_by_group_min
 from shoprec.operators.ratings import ratings_from_views
 from shoprec.operators.summary import with_day
-from shoprec.schemas import EVENT_SCHEMA, MONTHLY_RATING_SCHEMA, PURCHASE
-from shoprec.functions.columns import exact_type
+from shoprec.schemas import EVENT_SCHEMA, MONTHLY_RATING_SCHEMA
 from shoprec.sources.catalog import list_storage
 from shoprec.sources.delimited import (
     RATING_TIME_FORMAT,
@@ -95,11 +94,12 @@ def raw_monthly_ratings(events: DataFrame) -> DataFrame:
 def write_months(events: DataFrame, names: DataFrame, path: str, rate: Callable[[DataFrame], DataFrame] = monthly_ratings) -> None:
     """Write the ratings of every named month to its folder, replacing all earlier rows of that month."""
     ratings = rate(events)
-    write_by_source(ratings, path)
+    # The months with ratings are noted during the write, as looking for them would read all events again.
+    written = Observation()
+    write_by_source(ratings.observe(written, F.collect_set("source").alias("months")), path)
     # A month without purchases has no row that would replace its folder.
-    bought = events.where(exact_type(PURCHASE)).select("source").distinct()
-    for row in names.join(bought, "source", "left_anti").collect():
-        writer(ratings.drop("source").limit(0), timestamp_format=RATING_TIME_FORMAT).mode("overwrite").csv(f"{path}/source={quote(row['source'], safe=UNESCAPED)}")
+    for month in {row["source"] for row in names.collect()} - set(written.get["months"]):
+        writer(ratings.drop("source").limit(0), timestamp_format=RATING_TIME_FORMAT).mode("overwrite").csv(f"{path}/source={quote(month, safe=UNESCAPED)}")
 
 
 def merge_sources(spark: SparkSession, by_source: str, names: DataFrame, merged: str, mode: str = "overwrite") -> DataFrame:

@@ -1,5 +1,6 @@
 """The log stored by user, day summaries of users, and months merged under common ids."""
 
+import gzip
 import os
 from datetime import date
 
@@ -107,6 +108,42 @@ def test_exports_merge_under_common_ids_after_any_reload(spark, scratch):
     assert nothing.count() == 0 and missing == ["Jul"]
 
 
+def test_exports_are_read_for_purchases_and_views_only(spark, scratch, monkeypatch):
+    export(spark, [("2030-01-05 10:00:00", kind, 50, 900, None) for kind in ("view", "view", "purchase", "cart")], f"{scratch}/exports", "Jan")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    read = monthly.read_logs_with_source
+    monkeypatch.setattr(monthly, "read_logs_with_source", lambda *a: (events := read(*a)).mapInArrow(counted, events.schema))
+    merged, _ = monthly.exports_to_ratings(spark, f"{scratch}/exports", spark.createDataFrame([("Jan",)], ["source"]), f"{scratch}/out")
+    assert [r["rating"] for r in merged.collect()] == [2]
+    assert rows_read.value == 2 * 4
+
+
+def test_exports_with_gaps_and_repeats(spark, scratch):
+    os.makedirs(f"{scratch}/exports")
+    # Made up for the test: a view with an unreadable time and category, which no rating needs.
+    lines = [
+        "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session",
+        "never,view,50,none,,,,900,",
+        "2030-01-05 10:00:00 UTC,view,50,7,,,,,",
+        *["2030-01-05 11:00:00 UTC,purchase,50,7,,,,900,"] * 2,
+        "2030-01-05 12:00:00 UTC,purchase,50,,,,,,",
+        ",purchase,,9,,,,901,",
+        "2030-01-05 13:00:00 UTC,,51,7,,,,900,",
+        "2030-01-05 13:00:00 UTC,View,50,7,,,,900,",
+    ]
+    with gzip.open(f"{scratch}/exports/Jan.csv.gz", "wt") as file:
+        file.write("\n".join(lines) + "\n")
+    merged, _ = monthly.exports_to_ratings(spark, f"{scratch}/exports", spark.createDataFrame([("Jan",)], ["source"]), f"{scratch}/out")
+    found = [(r["event_time"] is None, r["product_id"], r["category_id"], r["user_id"], r["rating"]) for r in merged.collect()]
+    assert sorted(found, key=str) == [(False, 0, 0, 0, 1), (False, 0, 0, 0, 1), (False, 0, None, None, 0), (True, None, 2, 1, 0)]
+
+
 def test_day_models_from_events(spark, data_root, scratch):
     small = os.path.join(data_root, "sf0.001")
     report = {r["day"]: r for r in storage_jobs.daily_models_from_events(spark, small, scratch).collect()}
