@@ -355,8 +355,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     lists = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("keys", "outline")]
     sketches = stored(plain.mapInArrow(_sketch_batches, T.StructType([T.StructField("id", id_type), *longs, *lists])), "sketches")
 
-    copies = sketches.groupBy("copy_a", "copy_b").agg(F.min("id").alias("first"))
-    first_of = stored(sketches.select("id", "copy_a", "copy_b").join(copies, ["copy_a", "copy_b"]).groupBy("id").agg(F.min("first").alias("first")), "copies")
+    # Groups of copies are stored, as Spark divides a large one among tasks only if the join reads both sides as they are.
+    groups = sketches.groupBy("copy_a", "copy_b").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = sketches.select("id", "copy_a", "copy_b").join(stored(groups, "groups"), ["copy_a", "copy_b"], "left")
+    first_of = stored(copies.groupBy("id").agg(F.min(F.coalesce("first", "id")).alias("first")), "copies")
     different = sketches.join(first_of.where("id != first").select("id"), "id", "left_anti")
     parts = _components(plain, different.select("id", "keys", "outline"), id_type)
 

@@ -139,3 +139,32 @@ def test_words_are_letters_digits_and_all_beyond_ascii(spark):
     assert words == ["0123456789", string.ascii_lowercase, string.ascii_lowercase, "x\u00e9\u4e00\U0001f600", "9"]
     # Java tests ranges one after another for every character, and looks listed ones up.
     assert "-" not in decontamination.WORD
+
+
+def test_tasks_share_a_large_group_of_copies(spark, monkeypatch):
+    plans = {}
+
+    def kept(df, name, store=near_duplicates.stored):
+        if name == "copies":
+            df.collect()
+            plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", kept)
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k) for k in small}
+    rows = [(i, "the same few words in every copy" if i < 3000 else f"text number {i}") for i in range(3300)] + [(3299, "text number 3298"), (4000, None), (4001, "")]
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+        found = near_duplicates.near_duplicate_classes(docs).distinct().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "skew=true" in plans["copies"]
+    expected = {i: 0 if i < 3000 else i for i in [*range(3300), 4000, 4001]} | {3299: 3298}
+    assert {r["doc_id"]: r["class_id"] for r in found} == expected
